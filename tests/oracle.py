@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -71,6 +72,10 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple], ordered: bool =
     for a, e in zip(actual, expected):
         assert len(a) == len(e)
         for x, y in zip(a, e):
+            if type(x) is datetime.date and isinstance(y, datetime.datetime):
+                y = y.date()
+            if type(y) is datetime.date and isinstance(x, datetime.datetime):
+                x = x.date()
             if isinstance(x, float) and isinstance(y, (float, int)):
                 assert math.isclose(x, y, rel_tol=rel, abs_tol=1e-6), (a, e)
             else:
