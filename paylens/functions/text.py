@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 # Leading or trailing white space of any kind (Unicode aware).
@@ -35,7 +36,7 @@ def _canonical(text: str | None) -> str | None:
     return "CARTAO_CREDITO" if plain == "CARTAO" else plain
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def canonical_method_udf(methods: pd.Series) -> pd.Series:
     return methods.map(_canonical)
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from paylens.schemas import PAYMENTS_SCHEMA
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def _epoch_ntz():
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def read_payment_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -28,10 +29,10 @@ def wall_clock_instant(ntz: Column | str) -> Column:
     the session time zone.
     """
     c = F.col(ntz) if isinstance(ntz, str) else ntz
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, c))
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_ntz(), c))
 
 
 def instant_wall_clock(ts: Column | str) -> Column:
     """Inverse of :func:`wall_clock_instant`."""
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_add("MICROSECOND", F.unix_micros(c), _EPOCH_NTZ)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(c), _epoch_ntz())
