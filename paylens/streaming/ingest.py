@@ -21,10 +21,10 @@ from paylens.sources.landing import LINE_COLUMNS, PAYMENTS_KIND, payment_line_re
 
 def landing_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Lines of landing files arriving in ``folder``: source_file, line_no, line."""
-    reader = spark.readStream.option("wholetext", True)
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.text(folder).select(
+    files = reader.text(folder, wholetext=True).select(
         F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+)$", 1).alias("source_file"),
         F.regexp_replace("value", r"\r?\n$", "").alias("text"),
         F.length("value").alias("size"),
