@@ -2,7 +2,7 @@
 
 import pytest
 
-from paylens.plans import customers, orders, payments, quality, report, revenue, states
+from paylens.plans import customers, orders, payments, quality, report, revenue, states, steps
 from tests.oracle import assert_matches_sql
 
 CASES = [
@@ -45,6 +45,15 @@ CASES = [
     (states.fraud_share_by_state_at, states.FRAUD_SHARE_BY_STATE_SQL),
     (states.method_mix_by_state_at, states.METHOD_MIX_BY_STATE_SQL),
     (states.decline_rate_by_state_month_at, states.DECLINE_RATE_BY_STATE_MONTH_SQL),
+    (steps.join_orders_payments_at, steps.JOIN_ORDERS_PAYMENTS_SQL),
+    (steps.project_joined_columns_at, steps.PROJECT_JOINED_COLUMNS_SQL),
+    (steps.extract_fraud_flag_at, steps.EXTRACT_FRAUD_FLAG_SQL),
+    (steps.filter_legitimate_declines_at, steps.FILTER_LEGITIMATE_DECLINES_SQL),
+    (steps.drop_flags_at, steps.DROP_FLAGS_SQL),
+    (steps.filter_order_year_at, steps.FILTER_ORDER_YEAR_SQL),
+    (steps.sort_report_at, steps.SORT_REPORT_SQL),
+    (steps.order_year_at, steps.ORDER_YEAR_SQL),
+    (steps.decline_truth_table_at, steps.DECLINE_TRUTH_TABLE_SQL),
 ]
 
 
