@@ -120,9 +120,10 @@ def customer_decline_streaks(orders: DataFrame, payments: DataFrame, **numbering
     """Longest run of consecutive legitimately declined steps per customer.
 
     A step is one processing time of a customer (all pairs at that time); it
-    is a decline step when every pair at it is a legitimate decline. Runs are
-    found with two numberings (gaps and islands): within a run of decline
-    steps, step number minus decline-step number is constant.
+    is a decline step when every pair at it is a legitimate decline. Steps are
+    numbered per customer with a running count of the non-decline steps so
+    far; decline steps that share that count form one run (gaps and islands).
+    The numbering splits customers with very many steps over several tasks.
     """
     owners = orders.where(F.col("customer_id").isNotNull() & F.col("order_id").isNotNull()).select(
         "order_id", "customer_id"
@@ -132,17 +133,22 @@ def customer_decline_streaks(orders: DataFrame, payments: DataFrame, **numbering
     ).agg(F.bool_and(F.coalesce(is_legit_decline(), F.lit(False))).alias("all_legit"))
     steps = owners.join(per_time, "order_id").groupBy("customer_id", "processed_at").agg(
         F.bool_and("all_legit").alias("decline_step")
+    ).withColumn("other_step", (~F.col("decline_step")).cast("int"))
+    numbered = number_rows(
+        steps,
+        "customer_id",
+        "processed_at",
+        number_col="step_no",
+        count_col="steps",
+        running_sums={"others_so_far": "other_step"},
+        **numbering,
     )
-    numbered = number_rows(steps, "customer_id", "processed_at", number_col="step_no", count_col="steps", **numbering)
-    declined = number_rows(
-        numbered.where(F.col("decline_step")), "customer_id", "processed_at", number_col="decline_no", count_col="decline_steps", **numbering
-    )
-    runs = declined.groupBy("customer_id", (F.col("step_no") - F.col("decline_no")).alias("island")).agg(
-        F.count(F.lit(1)).alias("run"), F.first("steps").alias("steps"), F.first("decline_steps").alias("decline_steps")
+    runs = numbered.where(F.col("decline_step")).groupBy("customer_id", "others_so_far").agg(
+        F.count(F.lit(1)).alias("run"), F.first("steps").alias("steps")
     )
     return runs.groupBy("customer_id").agg(
         F.max("run").cast("bigint").alias("longest_streak"),
-        F.first("decline_steps").cast("bigint").alias("decline_steps"),
+        F.sum("run").cast("bigint").alias("decline_steps"),
         F.first("steps").cast("bigint").alias("steps"),
     )
 

@@ -78,3 +78,21 @@ def test_exact_quantiles_two_group_columns_with_nulls(spark):
     out = exact_quantiles(df, ["a", "b"], "v", {"m": 0.5}).collect()
     assert len(out) == 6
     assert {r.m for r in out} == {3.0}
+
+
+@pytest.mark.parametrize("hot_rows", [1_000_000, 20])
+def test_running_sums(spark, hot_rows):
+    rows = [(k, t, float(t.second % 3 == 0)) for k, t, _ in rows_with_hot_key() if t is not None and k is not None]
+    rows = list({(k, t): (k, t, v) for k, t, v in rows}.values())  # unique times per key
+    df = spark.createDataFrame(rows, SCHEMA)
+    out = number_rows(df, "key", "t", hot_rows=hot_rows, buckets=8, running_sums={"acc": "v"}).collect()
+    by_key = {}
+    for k, t, v in rows:
+        by_key.setdefault(k, []).append((t, v))
+    expected = {}
+    for k, items in by_key.items():
+        total = 0.0
+        for i, (t, v) in enumerate(sorted(items)):
+            total += v
+            expected[(k, t)] = (i + 1, total)
+    assert {(r.key, r.t): (r.row_no, r.acc) for r in out} == expected

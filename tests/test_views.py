@@ -102,3 +102,11 @@ def test_sketches_within_bounds(spark, request, folder_name):
     heavy = {r.order_id: r.approx_attempts for r in sketches.approx_heavy_orders_at(spark, folder).collect()}
     assert {k for k, c in counts.items() if c >= 0.01 * n} <= set(heavy)
     assert all(counts[k] >= 0.005 * n and abs(v - counts[k]) <= 0.005 * n for k, v in heavy.items())
+
+
+def test_decline_streaks_with_split_customers(spark, small):
+    from paylens.plans.customers import CUSTOMER_DECLINE_STREAKS_SQL, customer_decline_streaks
+    from tests.oracle import assert_matches_sql
+
+    df = customer_decline_streaks(read_orders(spark, small), read_payments(spark, small), hot_rows=5, buckets=4)
+    assert_matches_sql(df, CUSTOMER_DECLINE_STREAKS_SQL, small)
