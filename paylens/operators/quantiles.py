@@ -16,9 +16,9 @@ i.e. the value at rank ceil(q * n) -- is found by position instead:
    partition and the id of the row holding it;
 4. join those few ids back to the tagged rows.
 
-Steps 2 and 4 read the same range exchange, which Spark reuses, so the data is
-shuffled once. Ties hold equal values, so which tied row sits at a position
-does not change the answer.
+The tagged rows are checkpointed to the shared checkpoint folder, so the data
+is shuffled and sorted once and steps 2 and 4 see the same ids. Ties hold
+equal values, so which tied row sits at a position does not change the answer.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paylens.session import checkpoint_root
+
 
 def exact_quantiles(
     df: DataFrame,
@@ -38,10 +40,14 @@ def exact_quantiles(
     *,
     partitions: int | None = None,
     count_col: str = "n",
+    sum_col: str = "sum",
 ) -> DataFrame:
-    """One row per group with ``count_col`` (non-null values) and one column per quantile.
+    """One row per group: ``count_col`` and ``sum_col`` of the non-null values, and one column per quantile.
 
-    Null values are ignored. Groups without non-null values do not appear.
+    Null values are ignored; groups without non-null values do not appear. A
+    quantile of 0 gives the minimum and 1 the maximum. Meant for few groups
+    (per method, per outcome): the wanted positions, one row per group and
+    quantile, are broadcast.
     """
     if not groups:
         raise ValueError("exact_quantiles needs at least one group column")
@@ -50,20 +56,25 @@ def exact_quantiles(
     groups = list(groups)
     vals = df.select(*groups, F.col(value).alias("__v")).where(F.col("__v").isNotNull())
     order = [F.asc_nulls_first(g) for g in groups] + [F.asc("__v")]
+    checkpoint_root(spark)
+    # Checkpointed: both uses below see the same ids, the values are sorted
+    # once, and a lost executor cannot re-deal ids to tied rows.
     tagged = (
         vals.repartitionByRange(parts, *order)
         .sortWithinPartitions(*order)
         .withColumn("__pid", F.spark_partition_id())
         .withColumn("__id", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
     )
     slices = tagged.groupBy(*groups, "__pid").agg(
-        F.count(F.lit(1)).alias("__rows"), F.min("__id").alias("__first_id")
+        F.count(F.lit(1)).alias("__rows"), F.min("__id").alias("__first_id"), F.sum("__v").alias("__sum")
     )
     by_group = Window.partitionBy(*groups)
     slices = slices.select(
         *groups,
         "__rows",
         "__first_id",
+        "__sum",
         (F.sum("__rows").over(by_group.orderBy("__pid")) - F.col("__rows")).alias("__before"),
         F.sum("__rows").over(by_group).alias("__n"),
     )
@@ -77,17 +88,24 @@ def exact_quantiles(
             (F.col("__first_id") + F.col("__rank") - F.col("__before") - F.lit(1)).alias("__target"),
         )
     )
-    picked = tagged.join(targets, tagged["__id"] == targets["__target"]).select(*groups, "__name", "__v")
+    # One row per (group, quantile): broadcast, so the sorted rows are filtered
+    # in place instead of being shuffled again.
+    picked = tagged.join(F.broadcast(targets), tagged["__id"] == targets["__target"]).select(*groups, "__name", "__v")
     values = picked.groupBy(*groups).agg(
         *[F.max(F.when(F.col("__name") == k, F.col("__v"))).alias(k) for k in quantiles]
     )
-    counts = slices.groupBy(*groups).agg(F.sum("__rows").alias(count_col))
+    counts = slices.groupBy(*groups).agg(F.sum("__rows").alias(count_col), F.sum("__sum").alias(sum_col))
     keys = [counts[g].eqNullSafe(values[g]) for g in groups]
     cond = keys[0]
     for k in keys[1:]:
         cond = cond & k
     joined = counts.join(values, cond, "left")
-    return joined.select(*[counts[g] for g in groups], counts[count_col].cast("bigint").alias(count_col), *[values[k] for k in quantiles])
+    return joined.select(
+        *[counts[g] for g in groups],
+        counts[count_col].cast("bigint").alias(count_col),
+        counts[sum_col],
+        *[values[k] for k in quantiles],
+    )
 
 
 def rank_of(q: float, n: int) -> int:

@@ -73,22 +73,28 @@ FROM payment_attempts GROUP BY payment_method
 def fraud_score_by_outcome(payments: DataFrame) -> DataFrame:
     """Score statistics per (approved, is_fraud) combination, nulls as their own values.
 
-    The median and 90th percentile are exact (rank ceil(q n)), computed with the
-    distributed quantile operator rather than an in-memory percentile.
+    The median and 90th percentile are exact (rank ceil(q n)). All statistics
+    come from one range-partitioned sort (the distributed quantile operator)
+    rather than an in-memory percentile.
     """
     scored = payments.where(F.col("fraud_check.score").isNotNull()).select(
         "approved", F.col("fraud_check.is_fraud").alias("is_fraud"), F.col("fraud_check.score").alias("score")
     )
-    stats = scored.groupBy("approved", "is_fraud").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.min("score").alias("min_score"),
-        F.max("score").alias("max_score"),
-        F.avg("score").alias("avg_score"),
+    qs = exact_quantiles(
+        scored,
+        ["approved", "is_fraud"],
+        "score",
+        {"min_score": 0.0, "max_score": 1.0, "p50_score": 0.5, "p90_score": 0.9},
     )
-    qs = exact_quantiles(scored, ["approved", "is_fraud"], "score", {"p50_score": 0.5, "p90_score": 0.9})
-    cond = stats["approved"].eqNullSafe(qs["approved"]) & stats["is_fraud"].eqNullSafe(qs["is_fraud"])
-    return stats.join(qs, cond, "left").select(
-        stats["approved"], stats["is_fraud"], "rows", "min_score", "max_score", "avg_score", "p50_score", "p90_score"
+    return qs.select(
+        "approved",
+        "is_fraud",
+        F.col("n").alias("rows"),
+        "min_score",
+        "max_score",
+        (F.col("sum") / F.col("n")).alias("avg_score"),
+        "p50_score",
+        "p90_score",
     )
 
 

@@ -237,22 +237,28 @@ WHERE p.processed_at < o.created_at
 
 
 def processing_delay_stats(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """Per payment method: delay from order creation to processing (seconds), exact p50 and p95."""
+    """Per payment method: delay from order creation to processing (seconds), exact p50 and p95.
+
+    Every statistic comes from one range-partitioned sort of the delays (the
+    exact-quantile operator): count, sum, and the values at the wanted ranks.
+    """
     pairs = _pairs(
         orders.where(F.col("created_at").isNotNull()),
         payments.where(F.col("processed_at").isNotNull()),
         ["created_at"],
         ["payment_method", "processed_at"],
     ).select("payment_method", seconds_between("processed_at", "created_at").alias("delay"))
-    stats = pairs.groupBy("payment_method").agg(
-        F.count(F.lit(1)).alias("pairs"),
-        F.min("delay").alias("min_delay"),
-        F.max("delay").alias("max_delay"),
-        F.avg("delay").alias("avg_delay"),
+    qs = exact_quantiles(
+        pairs, ["payment_method"], "delay", {"min_delay": 0.0, "max_delay": 1.0, "p50_delay": 0.5, "p95_delay": 0.95}
     )
-    qs = exact_quantiles(pairs, ["payment_method"], "delay", {"p50_delay": 0.5, "p95_delay": 0.95})
-    return stats.join(qs, stats["payment_method"].eqNullSafe(qs["payment_method"]), "left").select(
-        stats["payment_method"], "pairs", "min_delay", "max_delay", "avg_delay", "p50_delay", "p95_delay"
+    return qs.select(
+        "payment_method",
+        F.col("n").alias("pairs"),
+        "min_delay",
+        "max_delay",
+        (F.col("sum") / F.col("n")).alias("avg_delay"),
+        "p50_delay",
+        "p95_delay",
     )
 
 
