@@ -33,12 +33,13 @@ JOINED_COLUMNS = [
 ]
 
 
-def attach_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
+def attach_payments(orders: DataFrame, payments: DataFrame, extra_payment_columns: tuple[str, ...] = ()) -> DataFrame:
     """Pair every order row with every payment row of exactly the same order_id.
 
     Inner join: repeated rows on either side multiply, null and unmatched ids
     drop out. The fraud flag is lifted out of its struct (a null struct gives a
-    null flag). The order side's copy of the key is kept.
+    null flag). The order side's copy of the key is kept. ``extra_payment_columns``
+    are carried after the seven joined columns.
 
     No broadcast hint: both inputs grow with the data, so Spark chooses between
     broadcast-hash and sort-merge from statistics, and adaptive execution splits
@@ -52,8 +53,9 @@ def attach_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
         "amount",
         "approved",
         F.col("fraud_check.is_fraud").alias("is_fraud"),
+        *extra_payment_columns,
     )
-    return o.join(p, "order_id", "inner").select(*JOINED_COLUMNS)
+    return o.join(p, "order_id", "inner").select(*JOINED_COLUMNS, *extra_payment_columns)
 
 
 def legitimate_declines(joined: DataFrame) -> DataFrame:
@@ -85,7 +87,9 @@ def created_in_year(df: DataFrame, year: int, column: str = "created_at") -> Dat
 REPORT_ORDER = ["state", "payment_method", "created_at"]
 
 
-def in_report_order(df: DataFrame, tie_breakers: tuple[str, ...] = ("order_id", "amount")) -> DataFrame:
+def in_report_order(
+    df: DataFrame, tie_breakers: tuple[str, ...] = ("order_id", "amount", "processed_at")
+) -> DataFrame:
     """Global ascending sort by state, payment method and creation time.
 
     Nulls first, strings by binary comparison. Extra tie-breaker columns that

@@ -30,21 +30,26 @@ from paylens.sinks import write_report
 from paylens.sources.tables import read_orders, read_payments
 
 
+def decline_report_rows(orders: DataFrame, payments: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+    """The report's pairs, unsorted, with the payment's ``processed_at`` kept for ordering ties."""
+    return (
+        attach_payments(orders, payments, ("processed_at",))
+        .transform(legitimate_declines)
+        .transform(without_flags)
+        .transform(created_in(year))
+    )
+
+
 def decline_report(orders: DataFrame, payments: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """Every order-payment pair with a legitimate decline, orders created in ``year``.
 
     Columns: order_id, state, created_at from the order; payment_method and
     amount from the payment, unchanged. Sorted by state, payment_method,
-    created_at (nulls first); ties are ordered by order_id and amount.
+    created_at (nulls first); ties are ordered by order_id, amount and the
+    payment's processing time, so that the many attempts of one hot order are
+    spread over several range partitions instead of one sort task.
     """
-    return (
-        attach_payments(orders, payments)
-        .transform(legitimate_declines)
-        .transform(without_flags)
-        .transform(created_in(year))
-        .transform(in_report_order)
-        .select(*REPORT_COLUMNS)
-    )
+    return decline_report_rows(orders, payments, year).transform(in_report_order).select(*REPORT_COLUMNS)
 
 
 def decline_report_at(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -176,8 +181,11 @@ def decline_report_partitioned(
     replacing any earlier output including stale partitions. The rows of each
     file are sorted by payment method and creation time.
     """
+    # Sorted on the whole report key: the range partitioner splits a large
+    # state (and a hot order within it) over several tasks, each writing
+    # sorted files into the state's folder.
     report = decline_report(orders, payments, year)
-    write_report(report, path, partition_by=["state"], sort_within=["payment_method", "created_at"])
+    write_report(report, path, partition_by=["state"])
     return read_report(report.sparkSession, path)
 
 
@@ -198,12 +206,15 @@ WHERE p.approved = false AND p.fraud_check.is_fraud = false
 
 
 def decline_report_all_years(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """Legitimate-decline pairs of every year, with ``year`` of order creation."""
-    return (
-        attach_payments(orders.where(F.col("created_at").isNotNull()), payments)
+    """Legitimate-decline pairs of every year, with ``year`` of order creation, sorted by year then as the report."""
+    rows = (
+        attach_payments(orders.where(F.col("created_at").isNotNull()), payments, ("processed_at",))
         .transform(legitimate_declines)
         .transform(without_flags)
-        .select(*REPORT_COLUMNS, F.year("created_at").cast("int").alias("year"))
+        .withColumn("year", F.year("created_at").cast("int"))
+    )
+    return rows.orderBy(F.col("year"), *[F.asc_nulls_first(c) for c in ("state", "payment_method", "created_at", "order_id", "amount", "processed_at")]).select(
+        *REPORT_COLUMNS, "year"
     )
 
 
@@ -214,7 +225,7 @@ def decline_report_history(orders: DataFrame, payments: DataFrame, path: str) ->
     The output folder is replaced. Returns the written table read back.
     """
     rows = decline_report_all_years(orders, payments)
-    write_report(rows, path, partition_by=["year"], sort_within=["state", "payment_method", "created_at"])
+    write_report(rows, path, partition_by=["year"])
     return read_report(rows.sparkSession, path, partition_column="year")
 
 

@@ -102,7 +102,7 @@ def sort_report_at(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -
 SORT_REPORT_SQL = """
 SELECT o.order_id, o.state, p.payment_method, p.amount, o.created_at,
        row_number() OVER (ORDER BY o.state NULLS FIRST, p.payment_method NULLS FIRST, o.created_at NULLS FIRST,
-                                   o.order_id NULLS FIRST, p.amount NULLS FIRST) AS position
+                                   o.order_id NULLS FIRST, p.amount NULLS FIRST, p.processed_at NULLS FIRST) AS position
 FROM purchase_orders o JOIN payment_attempts p ON o.order_id = p.order_id
 WHERE p.approved = false AND p.fraud_check.is_fraud = false AND year(o.created_at) = 2025
 """
