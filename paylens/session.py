@@ -40,3 +40,25 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/paylens/{name}/{uuid.uuid4().hex}"
+
+
+# Settings for running the library on a large cluster (tens of terabytes).
+# They are suggestions for the session builder or spark-submit; the library
+# never changes a running session's settings on its own.
+CLUSTER_SETTINGS = {
+    # Adaptive execution: join strategy at run time, coalescing of small
+    # shuffle partitions and splitting of skewed join partitions.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # Many initial shuffle partitions; adaptive execution merges them down.
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.files.maxPartitionBytes": "512m",
+    # Parquet timestamps as INT64 micros keep min/max statistics for pruning.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Streaming state on local disk of each executor, checkpointed remotely.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}

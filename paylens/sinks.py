@@ -2,8 +2,8 @@
 
 ``write_report`` replaces the target folder. With ``partition_by`` the table is
 split into one folder per value (readers prune partitions by filtering on the
-column); the dynamic-overwrite setting is pinned to ``static`` for the write so
-that stale partitions of an earlier run are removed too.
+column); the write always overwrites statically, so stale partitions of an
+earlier run are removed too, whatever the session's default mode is.
 """
 
 from __future__ import annotations
@@ -49,13 +49,9 @@ def write_report(
     if source_names:
         out = with_source_names(out)
         partition_by = [SOURCE_NAMES.get(c, c) for c in partition_by]
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
-    try:
-        writer = out.write.mode("overwrite").option("compression", compression)
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    # Static overwrite replaces the whole folder, stale partitions included,
+    # whatever the session's default is.
+    writer = out.write.mode("overwrite").option("compression", compression).option("partitionOverwriteMode", "static")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
