@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from paylens.functions.predicates import is_legit_decline, month_start
 from paylens.operators.numbering import number_rows
-from paylens.operators.weighted import order_weights, pair_count, pair_sum, payment_totals
+from paylens.operators.weighted import pair_count, pair_sum, payment_totals
 from paylens.sources.tables import read_orders, read_payments
 
 

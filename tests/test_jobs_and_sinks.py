@@ -8,7 +8,6 @@ import subprocess
 import sys
 
 import pytest
-from pyspark.sql import functions as F
 
 from paylens.plans.jobs import (
     JobSettings,

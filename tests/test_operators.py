@@ -5,7 +5,6 @@ import math
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from paylens.operators.numbering import number_rows
 from paylens.operators.quantiles import exact_quantiles

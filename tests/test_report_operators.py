@@ -5,7 +5,6 @@ import datetime as dt
 import io
 
 import pytest
-from pyspark.sql import functions as F
 
 from paylens.operators.pairs import (
     JOINED_COLUMNS,

@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from paylens.plans.report import decline_report, read_report
 from paylens.schemas import ORDERS_SCHEMA, PAYMENTS_SCHEMA

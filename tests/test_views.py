@@ -5,7 +5,6 @@ import math
 
 import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from paylens.plans import orders, payments, quality, sketches
 from paylens.sources.tables import read_orders, read_payments
