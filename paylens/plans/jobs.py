@@ -105,15 +105,21 @@ def _read_sources(spark: SparkSession, settings: JobSettings) -> tuple[DataFrame
     return orders.persist(StorageLevel.MEMORY_AND_DISK), payments.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _source_counts(records: DataFrame, name: str, bad: F.Column | None = None) -> dict:
+def _counts(records: DataFrame, name: str, bad: F.Column | None = None) -> DataFrame:
     bad = F.col("problem").isNotNull() if bad is None else bad
-    row = records.agg(
+    return records.agg(
+        F.lit(name).alias("source"),
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("role") == "data").alias("data_lines"),
         F.count_if(bad).alias("quarantined"),
         F.count_if((F.col("role") == "data") & ~bad).alias("parsed"),
-    ).first()
-    return {"source": name, **row.asDict()}
+    )
+
+
+def _source_counts(orders: DataFrame, payments: DataFrame, order_bad: F.Column | None = None) -> list[dict]:
+    """Lines read, data lines, set-aside and parsed records of both sources, in one action."""
+    rows = _counts(orders, "orders", order_bad).unionByName(_counts(payments, "payments")).collect()
+    return sorted((r.asDict() for r in rows), key=lambda c: c["source"])
 
 
 def _log_sources(counts: list[dict]) -> None:
@@ -142,7 +148,7 @@ def run_decline_report_job(spark: SparkSession, settings: JobSettings) -> dict:
     """Fail-fast job. Raises ``MalformedInputError`` (writing nothing) on any malformed line."""
     orders, payments = _read_sources(spark, settings)
     try:
-        counts = [_source_counts(orders, "orders"), _source_counts(payments, "payments")]
+        counts = _source_counts(orders, payments)
         bad = sum(c["quarantined"] for c in counts)
         if bad:
             first = (
@@ -197,7 +203,7 @@ def run_decline_report_job_with_quarantine(spark: SparkSession, settings: JobSet
                 *LINE_COLUMNS, F.lit(PAYMENTS_KIND).alias("kind"), F.col("problem").alias("reason")
             )
         )
-        counts = [_source_counts(orders, "orders", order_bad), _source_counts(payments, "payments")]
+        counts = _source_counts(orders, payments, order_bad)
         _log_sources(counts)
         o = orders.where((F.col("role") == "data") & ~order_bad).select(*ORDER_COLUMNS)
         p = _valid_payments(payments)
