@@ -73,7 +73,9 @@ def approx_heavy_orders(
     The sketch keeps ``max_items`` counters; its estimates err by a small
     fraction of N (well under ``min_share / 4`` for the default), so ids are
     kept when their estimate reaches three quarters of the threshold: every id
-    at the threshold is listed and no id under half of it is.
+    at the threshold is listed and no id under half of it is. At most
+    ``2 / min_share`` ids can hold half the threshold each, so asking the
+    sketch for that many candidates loses none.
     """
     top = max(1, int(1 / (min_share / 2)))
     sketch = payments.where(F.col("order_id").isNotNull()).agg(
