@@ -41,13 +41,14 @@ def exact_quantiles(
     partitions: int | None = None,
     count_col: str = "n",
     sum_col: str = "sum",
+    broadcast_rows: int = 1_000_000,
 ) -> DataFrame:
     """One row per group: ``count_col`` and ``sum_col`` of the non-null values, and one column per quantile.
 
     Null values are ignored; groups without non-null values do not appear. A
-    quantile of 0 gives the minimum and 1 the maximum. Meant for few groups
-    (per method, per outcome): the wanted positions, one row per group and
-    quantile, are broadcast.
+    quantile of 0 gives the minimum and 1 the maximum. The wanted positions,
+    one row per group and quantile, are broadcast when there are at most
+    ``broadcast_rows`` of them (counted first), and shuffle-joined otherwise.
     """
     if not groups:
         raise ValueError("exact_quantiles needs at least one group column")
@@ -66,8 +67,11 @@ def exact_quantiles(
         .withColumn("__id", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    slices = tagged.groupBy(*groups, "__pid").agg(
-        F.count(F.lit(1)).alias("__rows"), F.min("__id").alias("__first_id"), F.sum("__v").alias("__sum")
+    # At most partitions + groups rows; materialised so that its size is known.
+    slices = (
+        tagged.groupBy(*groups, "__pid")
+        .agg(F.count(F.lit(1)).alias("__rows"), F.min("__id").alias("__first_id"), F.sum("__v").alias("__sum"))
+        .checkpoint(eager=True)
     )
     by_group = Window.partitionBy(*groups)
     slices = slices.select(
@@ -88,9 +92,12 @@ def exact_quantiles(
             (F.col("__first_id") + F.col("__rank") - F.col("__before") - F.lit(1)).alias("__target"),
         )
     )
-    # One row per (group, quantile): broadcast, so the sorted rows are filtered
-    # in place instead of being shuffled again.
-    picked = tagged.join(F.broadcast(targets), tagged["__id"] == targets["__target"]).select(*groups, "__name", "__v")
+    # One row per (group, quantile). Up to ``broadcast_rows`` of them are
+    # broadcast, so the sorted rows are filtered in place; beyond that the ids
+    # are joined with a shuffle.
+    group_count = slices.select(*groups).distinct().count()
+    wanted_ids = F.broadcast(targets) if group_count * len(quantiles) <= broadcast_rows else targets
+    picked = tagged.join(wanted_ids, tagged["__id"] == targets["__target"]).select(*groups, "__name", "__v")
     values = picked.groupBy(*groups).agg(
         *[F.max(F.when(F.col("__name") == k, F.col("__v"))).alias(k) for k in quantiles]
     )

@@ -95,3 +95,11 @@ def test_running_sums(spark, hot_rows):
             total += v
             expected[(k, t)] = (i + 1, total)
     assert {(r.key, r.t): (r.row_no, r.acc) for r in out} == expected
+
+
+def test_exact_quantiles_without_broadcast(spark):
+    rows = rows_with_hot_key()
+    df = spark.createDataFrame(rows, SCHEMA)
+    a = {r.key: tuple(r) for r in exact_quantiles(df, ["key"], "v", {"m": 0.5}).collect()}
+    b = {r.key: tuple(r) for r in exact_quantiles(df, ["key"], "v", {"m": 0.5}, broadcast_rows=0).collect()}
+    assert a == b
