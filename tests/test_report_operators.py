@@ -187,6 +187,9 @@ def test_year_bounds_reach_the_scan(spark, small):
     assert "GreaterThanOrEqual(created_at,2025-01-01T00:00)" in plan
     assert "LessThan(created_at,2026-01-01T00:00)" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+    physical = plan.split("\n\n")[0]
+    assert physical.count("Scan parquet") == 2
+    assert physical.count("Join") == 1
 
 
 def test_empty_inputs_give_empty_report(spark):
