@@ -117,14 +117,21 @@ SELECT 4, 'year_filtered', count(*) FROM j WHERE approved = false AND is_fraud =
 """
 
 
-def source_row_counts(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """Records read from each input: one row for ``orders``, one for ``payments``.
+def source_counts(**tables: DataFrame) -> DataFrame:
+    """Records per named input table: one row (source, rows) per keyword argument.
 
     On Parquet, Spark answers a bare count from file metadata.
     """
-    return orders.agg(F.lit("orders").alias("source"), F.count(F.lit(1)).alias("rows")).unionByName(
-        payments.agg(F.lit("payments").alias("source"), F.count(F.lit(1)).alias("rows"))
-    )
+    parts = [df.agg(F.lit(name).alias("source"), F.count(F.lit(1)).alias("rows")) for name, df in tables.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def source_row_counts(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Records read from each input: one row for ``orders``, one for ``payments``."""
+    return source_counts(orders=orders, payments=payments)
 
 
 def source_row_counts_at(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,14 +145,24 @@ SELECT 'payments', count(*) FROM payment_attempts
 """
 
 
-def _is_empty(df: DataFrame, name: str) -> DataFrame:
-    # limit(1) stops each scan at its first row; a row of nulls still counts.
-    return df.limit(1).agg(F.lit(name).alias("source"), (F.count(F.lit(1)) == 0).alias("is_empty"))
+def empty_sources(**tables: DataFrame) -> DataFrame:
+    """Whether each named input holds no rows at all: one row (source, is_empty) per keyword argument.
+
+    ``limit(1)`` stops each scan at its first row; a row of nulls still counts.
+    """
+    parts = [
+        df.limit(1).agg(F.lit(name).alias("source"), (F.count(F.lit(1)) == 0).alias("is_empty"))
+        for name, df in tables.items()
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def source_empty_check(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Flag each input that holds no rows at all, so a job can warn before replacing output."""
-    return _is_empty(orders, "orders").unionByName(_is_empty(payments, "payments"))
+    return empty_sources(orders=orders, payments=payments)
 
 
 def source_empty_check_at(spark: SparkSession, folder: str) -> DataFrame:

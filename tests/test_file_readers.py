@@ -75,3 +75,26 @@ def test_payments_json_fails_fast(spark, tmp_dir):
 def test_missing_path_is_an_error(spark, tmp_dir):
     with pytest.raises(AnalysisException):
         read_orders_csv(spark, f"{tmp_dir}/absent")
+
+
+def test_default_read_checks_only_what_the_query_reads(spark, tmp_dir):
+    # Made-up files for the test: a bad price and a ragged row, in columns the report does not read.
+    write_gz(
+        f"{tmp_dir}/pedidos/a.csv.gz",
+        [HEADER, "o1;Caneca;10,50;2;2024-01-01T10:00:00;SP;1", "o2;Mesa;1.00;1;2024-01-01T10:00:00;RJ"],
+    )
+    df = read_orders_csv(spark, f"{tmp_dir}/pedidos")
+    assert sorted(r.order_id for r in df.select("order_id", "state").collect()) == ["o1", "o2"]
+    with pytest.raises(Exception):
+        validate(df)
+
+
+def test_gzip_without_suffix_is_an_error(spark, tmp_dir):
+    write_gz(f"{tmp_dir}/pagamentos/a.json", ['{"id_pedido": "o1", "status": false}'])
+    with pytest.raises(Exception):
+        validate(read_payments_json(spark, f"{tmp_dir}/pagamentos"))
+
+
+def test_empty_folder_and_header_only_file_give_no_rows(spark, tmp_dir):
+    write_gz(f"{tmp_dir}/pedidos/a.csv.gz", [HEADER])
+    assert read_orders_csv(spark, f"{tmp_dir}/pedidos").count() == 0
