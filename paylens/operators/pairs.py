@@ -93,9 +93,11 @@ def in_report_order(
     """Global ascending sort by state, payment method and creation time.
 
     Nulls first, strings by binary comparison. Extra tie-breaker columns that
-    are present make the order deterministic and let the range partitioner
-    split a large group of equal keys (one hot order) over several tasks.
+    are present let the range partitioner split a large group of equal keys
+    (one hot order) over several tasks.
     """
     keys = [F.asc_nulls_first(c) for c in REPORT_ORDER]
     keys += [F.asc_nulls_first(c) for c in tie_breakers if c in df.columns]
-    return df.orderBy(*keys)
+    # Last, a seeded random key: identical rows (re-delivered copies) are
+    # spread over range partitions too. Only the order among ties depends on it.
+    return df.orderBy(*keys, F.rand(11))

@@ -29,7 +29,7 @@ import sys
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens import DEFAULT_YEAR
@@ -186,11 +186,18 @@ def run_decline_report_job_with_quarantine(spark: SparkSession, settings: JobSet
     orders, payments = _read_sources(spark, settings)
     try:
         if settings.csv_header:
-            # A file's lines are one bounded group (one landing file).
-            header_ok = F.max(F.when(F.col("line_no") == 1, F.col("is_expected_header"))).over(
-                Window.partitionBy("source_file")
+            # Files whose first line is not the expected header, joined back by
+            # name: a join (split by adaptive execution if one file is huge)
+            # rather than a window that would hold a whole file in one task.
+            bad_files = (
+                orders.where((F.col("line_no") == 1) & ~F.col("is_expected_header"))
+                .select("source_file")
+                .distinct()
+                .withColumn("bad_header", F.lit(True))
             )
-            orders = orders.withColumn("file_ok", F.coalesce(header_ok, F.lit(False)))
+            orders = orders.join(bad_files, "source_file", "left").withColumn(
+                "file_ok", F.col("bad_header").isNull()
+            ).drop("bad_header")
         else:
             orders = orders.withColumn("file_ok", F.lit(True))
         order_bad = ~F.col("file_ok") | F.col("problem").isNotNull()

@@ -103,3 +103,19 @@ def test_exact_quantiles_without_broadcast(spark):
     a = {r.key: tuple(r) for r in exact_quantiles(df, ["key"], "v", {"m": 0.5}).collect()}
     b = {r.key: tuple(r) for r in exact_quantiles(df, ["key"], "v", {"m": 0.5}, broadcast_rows=0).collect()}
     assert a == b
+
+
+def test_numbering_splits_a_hot_group_of_copies(spark):
+    base = dt.datetime(2025, 3, 14)
+    # One key whose rows are mostly copies of a single row, plus a few others.
+    rows = [("hot", base, 1.0)] * 300 + [("hot", base + dt.timedelta(seconds=i), 2.0) for i in range(1, 40)]
+    rows += [("hot", None, 3.0)] * 5 + [("cold", base, 1.0)] * 3
+    df = spark.createDataFrame(rows, SCHEMA)
+    out = number_rows(df, "key", "t", hot_rows=10, buckets=8, running_sums={"acc": "v"}).collect()
+    hot = sorted((r for r in out if r.key == "hot"), key=lambda r: r.row_no)
+    assert [r.row_no for r in hot] == list(range(1, 345))
+    assert [r.t for r in hot[:300]] == [base] * 300
+    assert [r.t for r in hot[300:339]] == [base + dt.timedelta(seconds=i) for i in range(1, 40)]
+    assert all(r.t is None for r in hot[339:])
+    assert hot[-1].acc == 300 * 1.0 + 39 * 2.0 + 5 * 3.0
+    assert sorted(r.row_no for r in out if r.key == "cold") == [1, 2, 3]
