@@ -144,12 +144,12 @@ NULL_FIELD_PROFILE_SQL = "\nUNION ALL\n".join(
 def invalid_state_orders(orders: DataFrame, states: DataFrame) -> DataFrame:
     """Order rows whose state is missing or not a state code, with a cleaned code when recoverable.
 
-    The lookup holds the 27 state codes (a fixed, unique list), so it is
-    broadcast.
+    No broadcast hint: the lookup of state codes is small, and Spark broadcasts
+    it from its measured size.
     """
-    codes = F.broadcast(states.select(F.col("state_code")).distinct())
+    codes = states.select(F.col("state_code")).distinct()
     invalid = orders.select("order_id", "state").join(codes, F.col("state") == F.col("state_code"), "left_anti")
-    fixes = F.broadcast(states.select(F.col("state_code").alias("fixed")).distinct())
+    fixes = states.select(F.col("state_code").alias("fixed")).distinct()
     hinted = invalid.join(fixes, cleaned_state("state") == F.col("fixed"), "left")
     return hinted.select(
         "order_id",
