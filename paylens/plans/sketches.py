@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from paylens import DEFAULT_YEAR
 from paylens.functions.predicates import in_year, is_legit_decline
-from paylens.operators.weighted import order_weights, payment_totals
+from paylens.operators.weighted import order_weights
 from paylens.sources.tables import read_orders, read_payments
 
 
@@ -41,16 +41,18 @@ def approx_declined_amount_quantiles(
     """Approximate median, 90th and 99th percentile of legitimately declined amounts per method.
 
     Over the decline-report pairs with a known amount; ``pairs`` is exact. The
-    quantile summary errs by at most ``pairs / accuracy`` ranks. Payments are
-    reduced to (order, method, amount) counts first and each distinct amount is
-    repeated once per pair only when fed to the summary.
+    quantile summary errs by at most ``pairs / accuracy`` ranks and is merged
+    across tasks (map-side partial summaries).
     """
     o = order_weights(orders.where(in_year("created_at", year)))
-    p = payment_totals(payments.where(is_legit_decline() & F.col("amount").isNotNull()), ["payment_method", "amount"])
-    pairs = o.join(p, "order_id").select(
-        "payment_method", "amount", (F.col("order_rows") * F.col("payment_rows")).alias("w")
+    p = payments.where(is_legit_decline() & F.col("amount").isNotNull()).select("order_id", "payment_method", "amount")
+    # Payment rows stay rows (no pre-aggregation to be re-exploded in one task):
+    # the join spreads a hot order's rows over tasks, and each payment row is
+    # repeated once per order row of its id.
+    pairs = o.join(p, "order_id")
+    expanded = pairs.select(
+        "payment_method", "amount", F.explode(F.array_repeat(F.lit(1), F.col("order_rows").cast("int"))).alias("one")
     )
-    expanded = pairs.select("payment_method", "amount", F.explode(F.array_repeat(F.lit(1), F.col("w").cast("int"))).alias("one"))
     q = F.percentile_approx("amount", [0.5, 0.9, 0.99], accuracy)
     return expanded.groupBy("payment_method").agg(F.count(F.lit(1)).alias("pairs"), q.alias("q")).select(
         "payment_method",
