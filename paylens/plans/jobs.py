@@ -62,6 +62,9 @@ class JobSettings:
     year: int = DEFAULT_YEAR
     quarantine_path: str | None = None
     counts_path: str | None = None
+    # Read each landing file as one value (one pass; files under 2 GB). Set to
+    # False for very large or uncompressed files, read in parallel blocks.
+    whole_files: bool = True
 
     @classmethod
     def from_dict(cls, d: dict) -> "JobSettings":
@@ -70,7 +73,7 @@ class JobSettings:
         Keys: ``paths.pedidos`` (orders folder), ``paths.pagamentos`` (payments
         folder), ``paths.output``, optional ``paths.quarantine`` and
         ``paths.counts``; ``file_options.pedidos_csv.header`` and ``.sep``;
-        ``year``. Missing required keys raise ``KeyError``.
+        ``year``; ``whole_files``. Missing required keys raise ``KeyError``.
         """
         paths = d["paths"]
         csv_opts = d.get("file_options", {}).get("pedidos_csv", {})
@@ -83,6 +86,7 @@ class JobSettings:
             year=int(d.get("year", DEFAULT_YEAR)),
             quarantine_path=paths.get("quarantine"),
             counts_path=paths.get("counts"),
+            whole_files=bool(d.get("whole_files", True)),
         )
 
     @classmethod
@@ -98,9 +102,11 @@ class JobSettings:
 
 def _read_sources(spark: SparkSession, settings: JobSettings) -> tuple[DataFrame, DataFrame]:
     orders = order_line_records(
-        read_landing_lines(spark, settings.orders_path), header=settings.csv_header, sep=settings.csv_sep
+        read_landing_lines(spark, settings.orders_path, whole_files=settings.whole_files),
+        header=settings.csv_header,
+        sep=settings.csv_sep,
     )
-    payments = payment_line_records(read_landing_lines(spark, settings.payments_path))
+    payments = payment_line_records(read_landing_lines(spark, settings.payments_path, whole_files=settings.whole_files))
     # Parsed once, used by the validation pass, the stage counts and the write.
     return orders.persist(StorageLevel.MEMORY_AND_DISK), payments.persist(StorageLevel.MEMORY_AND_DISK)
 

@@ -10,7 +10,7 @@ table of lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paylens.functions.landing import (
@@ -29,15 +29,33 @@ PAYMENTS_KIND = "payments_json"
 LINE_COLUMNS = ["source_file", "line_no", "line"]
 
 
-def read_landing_lines(spark: SparkSession, path: str) -> DataFrame:
+def _source_name(path_col: str = "_metadata.file_path"):
+    return F.regexp_extract(F.col(path_col), r"([^/]+/[^/]+)$", 1)
+
+
+def read_landing_lines(spark: SparkSession, path: str, *, whole_files: bool = True) -> DataFrame:
     """Every line of every file under ``path``: source_file, line_no (1-based), line.
 
     ``source_file`` is the file's folder name and file name (``pedidos/part-1.csv.gz``).
     The codec follows the file suffix. A final line terminator does not start
     an extra line; an empty file has no lines. A missing path is an error.
+
+    With ``whole_files`` (the default, one pass) each file is read as one text
+    value and split into numbered lines; a file must then stay under Spark's
+    2 GB string limit, which suits landing files (gzip, one task per file
+    anyway). With ``whole_files=False`` lines are read one per row, so large
+    and splittable files are read in parallel blocks; line numbers come from a
+    per-block count table in a second, light pass (see :func:`number_file_lines`).
     """
+    if not whole_files:
+        rows = spark.read.text(path).select(
+            _source_name().alias("source_file"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.col("value").alias("line"),
+        )
+        return number_file_lines(rows)
     files = spark.read.text(path, wholetext=True).select(
-        F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+)$", 1).alias("source_file"),
+        _source_name().alias("source_file"),
         F.regexp_replace("value", r"\r?\n$", "").alias("text"),
         F.length("value").alias("size"),
     )
@@ -48,6 +66,35 @@ def read_landing_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.select("source_file", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
 
 
+def number_file_lines(rows: DataFrame) -> DataFrame:
+    """Number the lines of text rows read one per row, with their file and block start.
+
+    Rows of one block (a file split) are consecutive within one partition and
+    in file order, so ``monotonically_increasing_id`` counts them. A table of
+    one row per block (its row count and first id) gives, by running sums over
+    the blocks of a file, the number of lines before each block. The text
+    source reads the same files into the same partitions on every pass, so
+    both passes see the same ids.
+    """
+    tagged = rows.withColumn("__id", F.monotonically_increasing_id())
+    blocks = tagged.groupBy("source_file", "block").agg(
+        F.count(F.lit(1)).alias("__rows"), F.min("__id").alias("__first")
+    )
+    before = Window.partitionBy("source_file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select(
+        F.col("source_file").alias("__file"),
+        F.col("block").alias("__block"),
+        "__first",
+        F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__before"),
+    )
+    joined = tagged.join(offsets, (F.col("source_file") == F.col("__file")) & (F.col("block") == F.col("__block")))
+    return joined.select(
+        "source_file",
+        (F.col("__before") + F.col("__id") - F.col("__first") + 1).cast("bigint").alias("line_no"),
+        "line",
+    )
+
+
 def order_line_records(lines: DataFrame, *, header: bool = True, sep: str = ";") -> DataFrame:
     """Classify and parse order CSV lines.
 

@@ -141,3 +141,22 @@ def test_profile_matches_line_counts(spark, small):
     expected = {r[0]: tuple(r[1:]) for r in con.execute(LANDING_FILE_PROFILE_LINES_SQL).fetchall()}
     got = {r.source_file: (r.kind, r.lines, r.header_ok, r.data_lines) for r in landing_file_profile_at(spark, small).collect()}
     assert got == expected
+
+
+def test_line_numbers_from_blocks_match_whole_files(spark, tmp_dir):
+    # Made-up landing files for the test: a gzip file, a plain file split into
+    # many small blocks, an empty file and one with blank and CRLF lines.
+    write_gz(f"{tmp_dir}/pedidos/part-1.csv.gz", "h\nl2\n\nl4\n")
+    write_gz(f"{tmp_dir}/pedidos/part-2.csv.gz", "")
+    write_gz(f"{tmp_dir}/pedidos/part-3.csv.gz", "h\r\nonly")
+    with open(f"{tmp_dir}/pedidos/part-4.csv", "w", encoding="utf-8") as fh:
+        fh.write("\n".join(f"row {i:04d} " + "x" * (i % 17) for i in range(1, 401)) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    try:
+        blocks = sorted(tuple(r) for r in read_landing_lines(spark, f"{tmp_dir}/pedidos", whole_files=False).collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    whole = sorted(tuple(r) for r in read_landing_lines(spark, f"{tmp_dir}/pedidos").collect())
+    assert blocks == whole
+    assert len([r for r in whole if r[0] == "pedidos/part-4.csv"]) == 400
+    assert ("pedidos/part-4.csv", 400, "row 0400 " + "x" * (400 % 17)) in whole
