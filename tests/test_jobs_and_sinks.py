@@ -1,5 +1,6 @@
 """Parquet sinks and the configured batch jobs over gzip landing files built by the tests."""
 
+import dataclasses
 import datetime as dt
 import gzip
 import json
@@ -126,8 +127,9 @@ def test_settings_file_and_exit_codes(spark, tmp_dir):
     assert read_report(spark, ok.output_path).count() == 2
 
 
-def test_quarantine_job(spark, tmp_dir):
-    s = landing(tmp_dir, bad_payment=True, bad_header=True)
+@pytest.mark.parametrize("whole_files", [True, False])
+def test_quarantine_job(spark, tmp_dir, whole_files):
+    s = dataclasses.replace(landing(tmp_dir, bad_payment=True, bad_header=True), whole_files=whole_files)
     result = run_decline_report_job_with_quarantine(spark, s)
     rows = read_report(spark, s.output_path).collect()
     assert [r.order_id for r in rows] == ["a2", "a1"]
