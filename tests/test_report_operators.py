@@ -45,7 +45,7 @@ def joined_df(spark, rows):
     return spark.createDataFrame(rows, schema)
 
 
-# The reference's own join case: two shared ids, one payment and one order unmatched.
+# Two shared ids, one payment without an order and one order without a payment.
 def test_join_keeps_shared_ids(spark):
     o = orders_df(
         spark,
