@@ -1,7 +1,9 @@
 """Column expressions used across the library.
 
-All of them are built from ``pyspark.sql.functions`` so they stay inside the
-JVM and whole-stage code generation.
+They are built from ``pyspark.sql.functions`` so they stay inside the JVM and
+whole-stage code generation; the one exception is ``canonical_method`` (Unicode
+decomposition has no built-in), an Arrow-batched pandas UDF meant for the few
+distinct spellings of a method, not for every payment row.
 """
 
 from paylens.functions.predicates import (
@@ -10,6 +12,7 @@ from paylens.functions.predicates import (
     is_legit_decline,
     month_start,
     seconds_between,
+    wall_clock_micros,
     year_bounds,
 )
 from paylens.functions.text import canonical_method, cleaned_state
@@ -22,5 +25,6 @@ __all__ = [
     "is_legit_decline",
     "month_start",
     "seconds_between",
+    "wall_clock_micros",
     "year_bounds",
 ]

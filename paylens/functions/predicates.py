@@ -51,6 +51,32 @@ def month_start(ts) -> Column:
     return F.trunc(F.to_date(_col(ts)), "month")
 
 
+def interval_micros(interval) -> Column:
+    """A day-to-second interval as whole microseconds (BIGINT)."""
+    iv = _col(interval)
+    whole = (
+        F.extract(F.lit("DAY"), iv).cast("long") * 86_400
+        + F.extract(F.lit("HOUR"), iv).cast("long") * 3_600
+        + F.extract(F.lit("MINUTE"), iv).cast("long") * 60
+    )
+    return (whole * 1_000_000 + F.extract(F.lit("SECOND"), iv) * 1_000_000).cast("long")
+
+
+def wall_clock_micros(ts) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a TIMESTAMP_NTZ, on the wall clock.
+
+    Computed from the NTZ interval, so it does not depend on the session time
+    zone (casting NTZ to TIMESTAMP would, and would shift across daylight
+    saving changes).
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return interval_micros(_col(ts) - epoch)
+
+
 def seconds_between(later, earlier) -> Column:
-    """``later - earlier`` in seconds as a double with microsecond precision."""
-    return F.timestamp_diff("MICROSECOND", _col(earlier), _col(later)) / F.lit(1_000_000.0)
+    """``later - earlier`` in seconds, as a double with microsecond precision.
+
+    The wall-clock difference of two TIMESTAMP_NTZ values, whatever the
+    session time zone.
+    """
+    return interval_micros(_col(later) - _col(earlier)) / F.lit(1_000_000.0)

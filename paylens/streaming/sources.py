@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paylens.functions.predicates import wall_clock_micros
 from paylens.schemas import PAYMENTS_SCHEMA
 
 def _epoch_ntz():
@@ -29,7 +30,7 @@ def wall_clock_instant(ntz: Column | str) -> Column:
     the session time zone.
     """
     c = F.col(ntz) if isinstance(ntz, str) else ntz
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_ntz(), c))
+    return F.timestamp_micros(wall_clock_micros(c))
 
 
 def instant_wall_clock(ts: Column | str) -> Column:

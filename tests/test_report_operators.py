@@ -199,3 +199,20 @@ def test_empty_inputs_give_empty_report(spark):
     assert {r.stage: r.rows for r in stage_row_counts(o, p).collect()} == {
         "joined": 0, "declined": 0, "flags_dropped": 0, "year_filtered": 0
     }
+
+
+def test_time_differences_ignore_the_session_time_zone(spark):
+    from paylens.functions.predicates import seconds_between, wall_clock_micros
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        # A daylight-saving change happens between these wall-clock times in that zone.
+        df = spark.createDataFrame(
+            [(dt.datetime(2025, 3, 30, 2, 30), dt.datetime(2025, 3, 30, 3, 15))], "a timestamp_ntz, b timestamp_ntz"
+        )
+        r = df.select(seconds_between("b", "a").alias("s"), wall_clock_micros("a").alias("m")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert r.s == 2700.0
+    assert r.m == int((dt.datetime(2025, 3, 30, 2, 30) - dt.datetime(1970, 1, 1)).total_seconds()) * 1_000_000
