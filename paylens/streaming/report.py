@@ -1,9 +1,8 @@
 """The decline report and its per-state totals, kept current as payments stream in.
 
-Each arriving payment is joined to the static orders table (a stream-static
-inner join, re-evaluated per micro-batch against the current orders) and
-filtered exactly as in the batch report. Late payments are kept: there is no
-watermark, nothing is dropped.
+Each arriving payment is joined to the static orders table (re-evaluated per
+micro-batch against the current orders) and filtered exactly as in the batch
+report. Late payments are kept: there is no watermark, nothing is dropped.
 """
 
 from __future__ import annotations
@@ -35,21 +34,34 @@ def start_decline_report_stream(
     *,
     available_now: bool = True,
     processing_time: str | None = None,
+    broadcast_rows: int = 5_000_000,
 ) -> StreamingQuery:
-    """Append report rows to a Parquet table at ``output_path``.
-
-    The file sink commits each micro-batch in its own log, so after a restart
-    from ``checkpoint_path`` no row is lost or written twice; readers of the
-    table see committed batches only.
+    """Append report rows of every micro-batch to a Parquet table at ``output_path``.
+
+    Each micro-batch is handled as a batch job: its legitimate declines are
+    counted, and when there are at most ``broadcast_rows`` of them they are
+    broadcast to the (year-filtered) orders, so the large static table is
+    scanned but not shuffled; a larger batch is joined with a shuffle. The
+    batch's rows replace the folder ``batch_id=<n>``, so a batch replayed after
+    a restart from ``checkpoint_path`` rewrites the same rows: none lost, none
+    written twice.
     """
-    writer = (
-        decline_rows(payment_stream, orders, year)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint_path)
-        .outputMode("append")
-    )
+    o = orders.where(in_year("created_at", year) & F.col("order_id").isNotNull()).select("order_id", "state", "created_at")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        declines = batch.where(is_legit_decline() & F.col("order_id").isNotNull()).select(
+            "order_id", "payment_method", "amount"
+        ).persist()
+        try:
+            side = F.broadcast(declines) if declines.count() <= broadcast_rows else declines
+            rows = side.join(o, "order_id").select(*REPORT_COLUMNS)
+            rows.write.mode("overwrite").parquet(f"{output_path}/batch_id={batch_id}")
+        finally:
+            declines.unpersist()
+
+    writer = payment_stream.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(write_batch)
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=available_now)
-    return writer.start(output_path)
+    return writer.start()
 
 
 def running_totals_by_state(payment_stream: DataFrame, orders: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:

@@ -96,3 +96,23 @@ def test_landing_ingest_exactly_once(spark, tmp_dir):
     ]
     q = spark.read.parquet(f"{tmp_dir}/quarantine").collect()
     assert [(r.source_file, r.line_no, r.line) for r in q] == [("pagamentos/part-0.json.gz", 2, "{broken")]
+
+
+def test_streaming_report_replayed_batch_is_not_written_twice(spark, tmp_dir):
+    import os
+
+    o = orders(spark)
+    first, _ = batches()
+    src = f"{tmp_dir}/source"
+    spark.createDataFrame(first, PAYMENTS_SCHEMA).coalesce(1).write.parquet(src)
+    start = lambda: start_decline_report_stream(read_payment_stream(spark, src, 1), o, f"{tmp_dir}/out", f"{tmp_dir}/ck")
+    start().awaitTermination()
+    before = sorted(map(str, read_report(spark, f"{tmp_dir}/out").collect()))
+    # Simulate a crash after the batch was written but before it was committed.
+    last = max(int(n) for n in os.listdir(f"{tmp_dir}/ck/commits") if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(f"{tmp_dir}/ck/commits/{name}"):
+            os.remove(f"{tmp_dir}/ck/commits/{name}")
+    start().awaitTermination()
+    assert sorted(map(str, read_report(spark, f"{tmp_dir}/out").collect())) == before
+    assert len(before) == 5
