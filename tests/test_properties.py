@@ -55,3 +55,27 @@ def test_report_and_totals_match_brute_force(spark, orders, payments):
         known = [a for a in amounts if a is not None]
         assert totals[key][0] == len(amounts)
         assert totals[key][1] == (sum(known) if known else None)
+
+
+KEYS = st.sampled_from(["k1", "k2", None])
+SECONDS = st.one_of(st.none(), st.integers(min_value=0, max_value=5))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(KEYS, SECONDS), min_size=1, max_size=40), st.sampled_from([1, 3, 1_000_000]))
+def test_numbering_is_a_valid_ordering(spark, rows, hot_rows):
+    from paylens.operators.numbering import number_rows
+
+    base = dt.datetime(2025, 1, 1)
+    data = [(k, None if s is None else base + dt.timedelta(seconds=s)) for k, s in rows]
+    df = spark.createDataFrame(data, "key string, t timestamp_ntz")
+    out = number_rows(df, "key", "t", hot_rows=hot_rows, buckets=4).collect()
+    groups = collections.defaultdict(list)
+    for r in out:
+        groups[r.key].append(r)
+    assert collections.Counter(r.key for r in out) == collections.Counter(k for k, _ in data)
+    for rs in groups.values():
+        rs.sort(key=lambda r: r.row_no)
+        assert [r.row_no for r in rs] == list(range(1, len(rs) + 1))
+        known = [r.t for r in rs if r.t is not None]
+        assert known == sorted(known) and all(r.t is None for r in rs[len(known):])
