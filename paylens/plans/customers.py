@@ -141,6 +141,7 @@ def customer_decline_streaks(orders: DataFrame, payments: DataFrame, **numbering
         number_col="step_no",
         count_col="steps",
         running_sums={"others_so_far": "other_step"},
+        materialize=True,
         **numbering,
     )
     runs = numbered.where(F.col("decline_step")).groupBy("customer_id", "others_so_far").agg(
