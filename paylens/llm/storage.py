@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
@@ -32,7 +35,7 @@ def shared_folder(spark: SparkSession, name: str) -> str:
     return uri
 
 
-def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 1_000_000) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows with at most ``max_bytes`` in ``column`` (one row at least)."""
     start, size = 0, 0
     lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()
@@ -43,3 +46,27 @@ def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 4_000_000) -> It
         size += length
     if start < batch.num_rows:
         yield batch.slice(start)
+
+
+def write_array(folder: str, name: str, values: np.ndarray) -> str:
+    """Write an array's bytes to ``folder``; returns the file's URI."""
+    files, path = fs.FileSystem.from_uri(folder)
+    with files.open_output_stream(f"{path}/{name}") as out:
+        out.write(np.ascontiguousarray(values).view(np.uint8))
+    return f"{folder}/{name}"
+
+
+def mapped(uri: str, dtype: str) -> np.ndarray:
+    """An array file as mapped memory, so that all workers of a machine share its pages.
+
+    A file on mounted storage is mapped where it is. One in an object store is first
+    fetched to an unnamed local file, which goes away with the mapping.
+    """
+    files, path = fs.FileSystem.from_uri(uri)
+    if isinstance(files, fs.LocalFileSystem):
+        return np.memmap(path, dtype, "r") if os.path.getsize(path) else np.empty(0, dtype)
+    with tempfile.TemporaryFile() as local, files.open_input_stream(path) as source:
+        while piece := source.read(1 << 24):
+            local.write(piece)
+        local.flush()
+        return np.memmap(local, dtype, "r") if local.tell() else np.empty(0, dtype)
