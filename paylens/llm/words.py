@@ -35,6 +35,8 @@ _VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 _VALUES[65:91] = _VALUES[97:123]
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: ASCII characters other than letters and digits, for callers that take words without punctuation.
+_SIGN = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
 _scale = {"up": _powers(_BASE, BLOCK), "down": _powers(_INVERSE, BLOCK)}
 
 
@@ -73,14 +75,17 @@ def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mix((sums[ends] - sums[starts]) * _scale["down"][starts])
 
 
-def scan(texts: Sequence[str | None]) -> Words:
-    """The words of ``texts``; a null text has none."""
+def scan(texts: Sequence[str | None], punctuation: bool = True) -> Words:
+    """The words of ``texts``; a null text has none.
+
+    Without ``punctuation``, ASCII signs and controls separate words as spaces do.
+    """
     raw = [(t or "").encode("utf-8", "replace") for t in texts]
     offsets = np.zeros(len(raw) + 1, np.int64)
     np.cumsum([len(t) + 1 for t in raw], out=offsets[1:])
     data = np.frombuffer(b"\n".join(raw) + b"\n" * bool(raw), np.uint8)
     blank = np.ones(len(data) + 1, bool)
-    blank[1:] = _SPACE[data]
+    blank[1:] = (_SPACE if punctuation else _SIGN)[data]
     turns = np.flatnonzero(blank[1:] != blank[:-1])
     starts, ends = turns[::2], turns[1::2]
     hashes = np.empty(len(starts), np.uint64)
