@@ -153,3 +153,17 @@ def toxicity_scores_at(spark: SparkSession, folder: str) -> DataFrame:
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     scores = score(docs, fit(docs, labels.where(fold() != 0)))
     return scores.select("doc_id", (fold() == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def without_toxic(docs: DataFrame, classifier: Classifier, text_column: str = "text", threshold: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` whose text scores below ``threshold``, with all their columns."""
+    scored = "__toxicity_text"
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, scored):
+                found = features(part.column(scored).to_pylist(), classifier.words, classifier.evidence)
+                odds = found @ classifier.weights + classifier.intercept
+                yield part.drop_columns(scored).filter(pa.array(odds < np.log(threshold / (1 - threshold))))
+
+    return docs.withColumn(scored, F.col(text_column)).mapInArrow(kept, docs.schema)
