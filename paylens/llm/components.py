@@ -39,8 +39,7 @@ def components(edges: DataFrame, left: str, right: str) -> DataFrame:
         both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
         low = saved(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("low")), "component-minima")
         large = both.where("v > u").join(low, "u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
-        large = saved(large, "component-edges")
-        least = saved(large.groupBy("u").agg(F.min("v").alias("low")), "component-minima")
+        least = large.groupBy("u").agg(F.min("v").alias("low"))
         small = large.join(least, "u").where("v != low").select(F.col("v").alias("u"), F.col("low").alias("v"))
         e = saved(small.unionByName(least.withColumnRenamed("low", "v")).distinct(), "component-edges")
         before, now = now, _fingerprint(e)
