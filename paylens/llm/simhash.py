@@ -114,9 +114,10 @@ def _parts(correlation: np.ndarray, m: int) -> list[list[int]]:
 
 def plan_parts(n: int, together: np.ndarray, max_bits: int) -> list[tuple[list[int], int]]:
     """Parts of the bits, each with the differing bits it is searched for; parts not searched are left out."""
-    p = np.diag(together) / max(n, 1)
+    n = max(n, 1)  # keys must have a cost in an empty table too
+    p = np.diag(together) / n
     spread = np.sqrt(np.clip(p * (1 - p), 1e-9, None))
-    correlation = np.abs(together / max(n, 1) - np.outer(p, p)) / np.outer(spread, spread)
+    correlation = np.abs(together / n - np.outer(p, p)) / np.outer(spread, spread)
     best: tuple[float, list] = (math.inf, [])
     for m in range(1, max_bits + 2):
         total = max_bits - m + 1

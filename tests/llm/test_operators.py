@@ -91,7 +91,7 @@ def test_simhash_against_all_pairs(docs, texts, empty):
 
 def test_pigeonhole_parts_cover_the_distance():
     together = np.full((64, 64), 250.0) + np.eye(64) * 250
-    for n in (1000, 10**7, 10**10):
+    for n in (0, 1000, 10**7, 10**10):
         parts = simhash.plan_parts(n, together * n / 1000, 4)
         assert sum(t + 1 for _, t in parts) == 5  # one more than the distance: some part must match
         bits = [b for part, _ in parts for b in part]
