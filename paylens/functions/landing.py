@@ -11,9 +11,10 @@ double-quoted field may hold it); a non-empty field 3 is a decimal number with
 ``.`` as point; 4 and 7 are whole numbers that fit 64 bits; 5 is a time
 ``yyyy-MM-ddTHH:mm:ss``. Empty fields are null.
 
-JSON rules: the line is one complete JSON object, and every present, non-null
-declared field has the right kind. Numbers in string fields, missing fields
-and extra fields are accepted.
+JSON rules: the line is exactly one complete JSON object, and every present,
+non-null declared field has the right kind. Numbers in string fields, missing
+fields and extra fields are accepted. A processing time holds a full date and time
+of day; an offset after it is accepted and left out, the clock time stays as written.
 """
 
 from __future__ import annotations
@@ -25,10 +26,11 @@ from pyspark.sql import types as T
 from paylens.schemas import PAYMENT_FILE_FIELDS, PAYMENT_FILE_SCHEMA
 
 CSV_FIELDS = 7
-_QUOTED = r'"[^"]*"'
+CORRUPT = "_corrupt_record"
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 _WHOLE = r"^[+-]?[0-9]+$"
-_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-5][0-9])$"
+_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_ISO_TIME = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)(Z|[+-][0-9]{2}:?[0-9]{2})?$"
 _BLANK = r"^\s*$"
 
 
@@ -40,37 +42,27 @@ def is_blank(line: Column) -> Column:
 # ---------------------------------------------------------------------- CSV
 
 
-def csv_field_count(line: Column, sep: str = ";") -> Column:
-    """Number of fields: separators outside double-quoted sections, plus one."""
-    unquoted = F.regexp_replace(line, _QUOTED, "")
-    return F.length(unquoted) - F.length(F.replace(unquoted, F.lit(sep), F.lit(""))) + F.lit(1)
-
-
 def csv_fields(line: Column, sep: str = ";") -> Column:
-    """The 7 fields as strings (quotes removed, empty -> null), via Spark's CSV parser."""
-    schema = ", ".join(f"f{i} string" for i in range(1, CSV_FIELDS + 1))
-    return F.from_csv(line, schema, {"sep": sep, "mode": "PERMISSIVE"})
-
-
-def _time_parts(text: Column) -> list[Column]:
-    return [F.regexp_extract(text, _TIME, i).cast("int") for i in range(1, 7)]
+    """The 7 fields as strings (quotes removed, empty -> null), and the line itself if it has more or fewer."""
+    schema = ", ".join(f"f{i} string" for i in range(1, CSV_FIELDS + 1)) + f", {CORRUPT} string"
+    # A doubled quote stands for one; a backslash is an ordinary character.
+    return F.from_csv(line, schema, {"sep": sep, "escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
 
 
 def parse_csv_time(text: Column) -> Column:
     """``yyyy-MM-ddTHH:mm:ss`` to TIMESTAMP_NTZ (null if the text or the date is invalid)."""
-    y, mo, d, h, mi, s = _time_parts(text)
-    return F.when(text.rlike(_TIME), F.try_make_timestamp_ntz(y, mo, d, h, mi, s))
+    return F.when(text.rlike(_TIME), text.try_cast("timestamp_ntz"))
 
 
 def _bad_whole(f: Column) -> Column:
     return f.isNotNull() & (~f.rlike(_WHOLE) | f.try_cast("bigint").isNull())
 
 
-def csv_problem(line: Column, fields: Column, sep: str = ";") -> Column:
+def csv_problem(fields: Column) -> Column:
     """Why a CSV data line is malformed, or null when it is valid."""
     f3, f4, f5, f7 = (fields.getField(f"f{i}") for i in (3, 4, 5, 7))
     return (
-        F.when(csv_field_count(line, sep) != CSV_FIELDS, F.lit("field_count"))
+        F.when(fields.getField(CORRUPT).isNotNull(), F.lit("field_count"))
         .when(f3.isNotNull() & ~f3.rlike(_DECIMAL), F.lit("bad_unit_price"))
         .when(_bad_whole(f4), F.lit("bad_quantity"))
         .when(f5.isNotNull() & parse_csv_time(f5).isNull(), F.lit("bad_created_at"))
@@ -94,22 +86,40 @@ def csv_order_columns(fields: Column) -> list[Column]:
 
 # --------------------------------------------------------------------- JSON
 
-CORRUPT = "_corrupt_record"
-_JSON_SCHEMA = T.StructType(list(PAYMENT_FILE_SCHEMA.fields) + [T.StructField(CORRUPT, T.StringType())])
+# The processing time is read as text, because the parser takes a bare year for a time.
+_JSON_SCHEMA = T.StructType(
+    [T.StructField(f.name, T.StringType()) if f.name == "data_processamento" else f for f in PAYMENT_FILE_SCHEMA.fields]
+    + [T.StructField(CORRUPT, T.StringType())]
+)
+_JSON_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": CORRUPT,
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
 
 
 def json_record(line: Column) -> Column:
     """The line parsed by the declared payment schema, fields bound by exact name."""
-    return F.from_json(line, _JSON_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    return F.from_json(line, _JSON_SCHEMA, _JSON_OPTIONS)
+
+
+def parse_iso_time(text: Column) -> Column:
+    """An ISO date and time as TIMESTAMP_NTZ, its offset left out (null if the text is no such time)."""
+    return F.regexp_extract(text, _ISO_TIME, 1).try_cast("timestamp_ntz")
 
 
 def json_problem(line: Column, record: Column) -> Column:
     """Why a JSON data line is malformed, or null when it is valid."""
     text = F.trim(line)
+    time = record.getField("data_processamento")
+    # Within brackets, a second object or trailing text makes another length or no array.
+    alone = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1
     return (
         F.when(~(text.startswith("{") & text.endswith("}")), F.lit("not_an_object"))
-        .when(record.isNull() | F.json_object_keys(line).isNull(), F.lit("invalid_json"))
+        .when(record.isNull() | ~F.coalesce(alone, F.lit(False)), F.lit("invalid_json"))
         .when(record.getField(CORRUPT).isNotNull(), F.lit("bad_field_type"))
+        .when(time.isNotNull() & parse_iso_time(time).isNull(), F.lit("bad_field_type"))
     )
 
 
@@ -121,7 +131,7 @@ def json_payment_columns(record: Column) -> list[Column]:
         record.getField("forma_pagamento").alias("payment_method"),
         record.getField("valor_pagamento").alias("amount"),
         record.getField("status").alias("approved"),
-        record.getField("data_processamento").alias("processed_at"),
+        parse_iso_time(record.getField("data_processamento")).alias("processed_at"),
         F.when(
             fraud.isNotNull(),
             F.struct(fraud.getField("fraude").alias("is_fraud"), fraud.getField("score").alias("score")),

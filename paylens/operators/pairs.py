@@ -98,6 +98,6 @@ def in_report_order(
     """
     keys = [F.asc_nulls_first(c) for c in REPORT_ORDER]
     keys += [F.asc_nulls_first(c) for c in tie_breakers if c in df.columns]
-    # Last, a seeded random key: identical rows (re-delivered copies) are
-    # spread over range partitions too. Only the order among ties depends on it.
-    return df.orderBy(*keys, F.rand(11))
+    # Every key is a value of the row, so a task that runs again after a lost
+    # executor sends each row to the same place.
+    return df.orderBy(*keys)

@@ -191,28 +191,17 @@ def _pairs(orders: DataFrame, payments: DataFrame, order_cols, payment_cols) ->
 def amount_mismatch(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Pairs whose payment amount differs from unit price x quantity (rounded to cents) by more than half a cent.
 
-    Both sides are first reduced to distinct (order, price, quantity) and
-    (order, amount) rows with their copy counts, so the retries of a hot order
-    (mostly the same amount) cross the join as a few rows; each mismatching
-    combination is then repeated once per pair it stands for.
+    Every pair is a row of the result, so the rows are joined as they are and adaptive
+    execution splits a hot order over tasks.
     """
-    o = orders.where(
-        F.col("order_id").isNotNull() & F.col("unit_price").isNotNull() & F.col("quantity").isNotNull()
-    ).groupBy("order_id", "unit_price", "quantity").agg(F.count(F.lit(1)).alias("k"))
-    p = payments.where(F.col("order_id").isNotNull() & F.col("amount").isNotNull()).groupBy("order_id", "amount").agg(
-        F.count(F.lit(1)).alias("c")
-    )
-    expected = F.round(F.col("unit_price") * F.col("quantity"), 2)
-    mismatched = (
-        o.join(p, "order_id")
-        .withColumn("expected", expected)
+    priced = orders.where(F.col("unit_price").isNotNull() & F.col("quantity").isNotNull())
+    pairs = _pairs(priced, payments.where(F.col("amount").isNotNull()), ["unit_price", "quantity"], ["amount"])
+    return (
+        pairs.withColumn("expected", F.round(F.col("unit_price") * F.col("quantity"), 2))
         .withColumn("diff", F.col("amount") - F.col("expected"))
         .where(F.abs(F.col("diff")) > 0.005)
+        .select("order_id", "unit_price", "quantity", "expected", "amount", "diff")
     )
-    return mismatched.select(
-        "order_id", "unit_price", "quantity", "expected", "amount", "diff",
-        F.explode(F.array_repeat(F.lit(1), (F.col("k") * F.col("c")).cast("int"))).alias("_pair"),
-    ).drop("_pair")
 
 
 def amount_mismatch_at(spark: SparkSession, folder: str) -> DataFrame:

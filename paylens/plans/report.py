@@ -201,6 +201,8 @@ def decline_report_partitioned(
     # Sorted on the whole report key: the range partitioner splits a large
     # state (and a hot order within it) over several tasks, each writing
     # sorted files into the state's folder.
+    # An empty state lands in the null folder, so it must sort as null.
+    orders = orders.withColumn("state", F.when(F.col("state") != "", F.col("state")))
     report = decline_report(orders, payments, year)
     write_report(report, path, partition_by=["state"])
     return read_report(report.sparkSession, path)

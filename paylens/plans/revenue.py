@@ -36,10 +36,11 @@ def legit_pairs_by(
     One row per (order_id, *order_keys, *payment_keys) with ``order_rows``,
     ``payment_rows`` and ``amount_sum`` (sum of the payments' amounts, null
     when all are null). Aggregate with :func:`pair_count` and
-    ``pair_sum("amount_sum")``.
+    ``pair_sum("amount_sum")``. ``exact_sum`` is the same sum in decimals, which
+    does not depend on the order of adding: rank on that one.
     """
     o = order_weights(_year_orders(orders, year), order_keys)
-    p = payment_totals(payments.where(is_legit_decline()), payment_keys, amount_sum=F.sum("amount"))
+    p = payment_totals(payments.where(is_legit_decline()), payment_keys, amount_sum=F.sum("amount"), exact_sum=F.sum(F.col("amount").try_cast("decimal(28,6)")))
     return o.join(p, "order_id")
 
 
@@ -168,7 +169,11 @@ def method_rank_within_state(orders: DataFrame, payments: DataFrame, year: int =
     """Dense rank of payment methods within each state by declined amount, with its share."""
     base = legit_pairs_by(orders, payments, ["state"], ["payment_method"], year).groupBy(
         "state", "payment_method"
-    ).agg(pair_count().alias("pairs"), F.coalesce(pair_sum("amount_sum"), F.lit(0.0)).alias("declined_amount"))
+    ).agg(
+        pair_count().alias("pairs"),
+        F.coalesce(pair_sum("amount_sum"), F.lit(0.0)).alias("declined_amount"),
+        F.coalesce(pair_sum("exact_sum"), F.lit(0)).alias("exact"),
+    )
     # The window runs over the aggregated (state, method) table: a few rows per state.
     by_state = Window.partitionBy("state")
     total = F.sum("declined_amount").over(by_state)
@@ -177,7 +182,7 @@ def method_rank_within_state(orders: DataFrame, payments: DataFrame, year: int =
         "payment_method",
         F.col("pairs").cast("bigint"),
         "declined_amount",
-        F.dense_rank().over(by_state.orderBy(F.desc("declined_amount"))).cast("int").alias("rank"),
+        F.dense_rank().over(by_state.orderBy(F.desc("exact"))).cast("int").alias("rank"),
         F.when(total != 0, F.col("declined_amount") / total).alias("share_of_state"),
     )
 
@@ -285,11 +290,13 @@ def top_products_lost_revenue(
 ) -> DataFrame:
     """The ``top`` products by declined amount (ties: product text ascending, null first)."""
     by_product = legit_pairs_by(orders, payments, ["product"], [], year).groupBy("product").agg(
-        F.coalesce(pair_sum("amount_sum"), F.lit(0.0)).alias("declined_amount"), pair_count().alias("pairs")
+        F.coalesce(pair_sum("amount_sum"), F.lit(0.0)).alias("declined_amount"),
+        F.coalesce(pair_sum("exact_sum"), F.lit(0)).alias("exact"),
+        pair_count().alias("pairs"),
     )
     # orderBy + limit plans a per-partition top-k merged in one small step.
-    best = by_product.orderBy(F.desc("declined_amount"), F.asc_nulls_first("product")).limit(top)
-    rank = F.row_number().over(Window.orderBy(F.desc("declined_amount"), F.asc_nulls_first("product")))
+    best = by_product.orderBy(F.desc("exact"), F.asc_nulls_first("product")).limit(top)
+    rank = F.row_number().over(Window.orderBy(F.desc("exact"), F.asc_nulls_first("product")))
     return best.select(rank.cast("int").alias("rank"), "product", "declined_amount", F.col("pairs").cast("bigint"))
 
 

@@ -38,6 +38,7 @@ def read_orders_csv(
         spark.read.schema(ORDER_FILE_SCHEMA)
         .option("header", header)
         .option("sep", sep)
+        .option("escape", '"')
         .option("mode", "FAILFAST")
         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss")
         .option("enforceSchema", not strict)

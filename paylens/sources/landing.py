@@ -117,7 +117,7 @@ def order_line_records(lines: DataFrame, *, header: bool = True, sep: str = ";")
         *LINE_COLUMNS,
         "role",
         "is_expected_header",
-        F.when(F.col("role") == "data", csv_problem(F.col("line"), F.col("fields"), sep)).alias("problem"),
+        F.when(F.col("role") == "data", csv_problem(F.col("fields"))).alias("problem"),
         *csv_order_columns(F.col("fields")),
     )
 

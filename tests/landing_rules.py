@@ -82,7 +82,7 @@ def json_malformed(line: str) -> bool:
             dt.datetime.fromisoformat(t)
         except ValueError:
             return True
-        if re.search(r"(Z|[+-]\d{2}:?\d{2})$", t):
+        if not re.match(r"\d{4}-\d\d-\d\d[T ]\d\d:", t):
             return True
     f = obj.get("avaliacao_fraude")
     if f is not None:

@@ -44,29 +44,31 @@ def payment_line(oid, method, amount, status, fraud=False, when="2025-01-10T10:0
 
 
 def landing(root, *, bad_payment=False, bad_header=False):
-    # Made-up landing files for the test: two January 2025 orders with one declined,
-    # non-fraud payment each (SP by card for 300, RJ by PIX for 570), plus noise.
+    # Made-up landing files for the test. "net" is declined twice and then paid, "jar" is
+    # declined once; "old" is of another year, "odd" is held as fraud, "nix" has no order.
     write_gz(
         f"{root}/pedidos/part-0.csv.gz",
         [
             HEADER,
-            "a1;Geladeira;300.00;1;2025-01-05T09:00:00;SP;1",
-            "a2;Fogão;285.00;2;2025-01-06T09:00:00;RJ;2",
-            "a3;Mesa;10.00;1;2024-01-06T09:00:00;MG;3",
+            "net;Rede de dormir;89.90;1;2025-08-14T21:07:33;PB;41",
+            "jar;Moringa;17.35;4;2025-11-02T06:40:00;AL;58",
+            "old;Pilão;23.00;1;2023-08-14T12:00:00;PB;41",
         ],
     )
     swapped = "id_pedido;uf;valor_unitario;quantidade;data_criacao;produto;id_cliente" if bad_header else HEADER
-    write_gz(f"{root}/pedidos/part-1.csv.gz", [swapped, "a4;Cama;50.00;1;2025-02-01T00:00:00;BA;4"])
+    write_gz(f"{root}/pedidos/part-1.csv.gz", [swapped, "odd;Lampião;61.20;1;2025-09-09T09:09:09;SE;77"])
     write_gz(f"{root}/pedidos/part-2.csv.gz", [HEADER])
     lines = [
-        payment_line("a1", "CARTAO_CREDITO", 300.0, False),
-        payment_line("a2", "PIX", 570.0, False),
-        payment_line("a3", "PIX", 10.0, False),
-        payment_line("a4", "BOLETO", 50.0, False, fraud=True),
-        payment_line("zz", "PIX", 1.0, False),
+        payment_line("net", "PIX", 89.9, False),
+        payment_line("net", "BOLETO", 89.9, False),
+        payment_line("net", "BOLETO", 89.9, True),
+        payment_line("jar", "CARTAO_CREDITO", 69.4, False),
+        payment_line("old", "PIX", 23.0, False),
+        payment_line("odd", "PIX", 61.2, False, fraud=True),
+        payment_line("nix", "PIX", 3.5, False),
     ]
     if bad_payment:
-        lines.append('{"id_pedido": "a4", "status": "false"}')
+        lines.append('{"id_pedido": "odd", "status": "false"}')
     write_gz(f"{root}/pagamentos/part-0.json.gz", lines)
     return JobSettings(
         orders_path=f"{root}/pedidos",
@@ -82,12 +84,13 @@ def test_job_writes_sorted_report(spark, tmp_dir):
     result = run_decline_report_job(spark, s)
     rows = read_report(spark, s.output_path).collect()
     assert [(r.order_id, r.state, r.payment_method, r.amount) for r in rows] == [
-        ("a2", "RJ", "PIX", 570.0),
-        ("a1", "SP", "CARTAO_CREDITO", 300.0),
+        ("jar", "AL", "CARTAO_CREDITO", 69.4),
+        ("net", "PB", "BOLETO", 89.9),
+        ("net", "PB", "PIX", 89.9),
     ]
-    assert rows[0].created_at == dt.datetime(2025, 1, 6, 9)
-    assert result["stages"] == {"joined": 4, "declined": 3, "flags_dropped": 3, "year_filtered": 2}
-    assert {c["source"]: c["parsed"] for c in result["sources"]} == {"orders": 4, "payments": 5}
+    assert rows[0].created_at == dt.datetime(2025, 11, 2, 6, 40)
+    assert result["stages"] == {"joined": 6, "declined": 4, "flags_dropped": 4, "year_filtered": 3}
+    assert {c["source"]: c["parsed"] for c in result["sources"]} == {"orders": 4, "payments": 7}
     # The written files are Snappy Parquet.
     names = [n for n in os.listdir(s.output_path) if n.endswith(".parquet")]
     assert names and all(".snappy." in n for n in names)
@@ -124,7 +127,7 @@ def test_settings_file_and_exit_codes(spark, tmp_dir):
             env=env, capture_output=True, timeout=600,
         )
         assert done.returncode == code, done.stderr[-2000:]
-    assert read_report(spark, ok.output_path).count() == 2
+    assert read_report(spark, ok.output_path).count() == 3
 
 
 @pytest.mark.parametrize("whole_files", [True, False])
@@ -132,16 +135,16 @@ def test_quarantine_job(spark, tmp_dir, whole_files):
     s = dataclasses.replace(landing(tmp_dir, bad_payment=True, bad_header=True), whole_files=whole_files)
     result = run_decline_report_job_with_quarantine(spark, s)
     rows = read_report(spark, s.output_path).collect()
-    assert [r.order_id for r in rows] == ["a2", "a1"]
+    assert [r.order_id for r in rows] == ["jar", "net", "net"]
     q = spark.read.parquet(s.quarantine_path).collect()
     assert sorted((r.source_file, r.line_no, r.reason) for r in q) == [
-        ("pagamentos/part-0.json.gz", 6, "bad_field_type"),
+        ("pagamentos/part-0.json.gz", 8, "bad_field_type"),
         ("pedidos/part-1.csv.gz", 1, "unexpected_header"),
         ("pedidos/part-1.csv.gz", 2, "unexpected_header"),
     ]
     counts = {r.source: (r.lines_read, r.parsed, r.quarantined) for r in spark.read.parquet(s.counts_path).collect()}
-    assert counts == {"orders": (7, 3, 2), "payments": (6, 5, 1)}
-    assert result["stages"]["year_filtered"] == 2
+    assert counts == {"orders": (7, 3, 2), "payments": (8, 7, 1)}
+    assert result["stages"]["year_filtered"] == 3
 
 
 def test_empty_sources_give_empty_report(spark, tmp_dir):
@@ -185,6 +188,23 @@ def test_source_names_on_write(spark, tmp_dir):
     assert spark.read.parquet(f"{tmp_dir}/pt").columns == ["id_pedido", "uf", "forma_pagamento", "valor_pagamento", "data_criacao"]
 
 
+def test_null_and_empty_states_share_one_sorted_folder(spark, tmp_dir):
+    from paylens.plans.report import decline_report_partitioned
+    from paylens.schemas import ORDERS_SCHEMA, PAYMENTS_SCHEMA
+
+    day = dt.datetime(2025, 7, 1)
+    orders = [(f"{s}{m}", "Bule", 1.0, 1, day, s, 1) for s in (None, "") for m in "ABC"]
+    payments = [(o[0], o[0][-1], 1.0, False, day, (False, 0.1)) for o in orders]
+    decline_report_partitioned(
+        spark.createDataFrame(orders, ORDERS_SCHEMA), spark.createDataFrame(payments, PAYMENTS_SCHEMA), f"{tmp_dir}/out"
+    )
+    assert [d for d in os.listdir(f"{tmp_dir}/out") if "=" in d] == ["state=__HIVE_DEFAULT_PARTITION__"]
+    for name in os.listdir(f"{tmp_dir}/out/state=__HIVE_DEFAULT_PARTITION__"):
+        if name.endswith(".parquet"):
+            rows = spark.read.parquet(f"{tmp_dir}/out/state=__HIVE_DEFAULT_PARTITION__/{name}").collect()
+            assert [r.payment_method for r in rows] == sorted(r.payment_method for r in rows)
+
+
 def test_partitioned_report_files_are_sorted(spark, small, tmp_dir):
     import glob
 

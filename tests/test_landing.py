@@ -104,6 +104,41 @@ def test_order_line_rules_on_built_lines(spark):
     assert (prof["o/b.csv.gz"].header_ok, prof["o/b.csv.gz"].data_lines) == (False, 1)
 
 
+def test_strict_payment_lines(spark):
+    # Made-up landing lines for the test, each broken in one way, and the last three good.
+    bad = [
+        '{"id_pedido":"a"}{"id_pedido":"b"}', '{"id_pedido":"a"},{"id_pedido":"b"}', '{"id_pedido":"a"}}', '{"id_pedido":"a"} x',
+        "{'id_pedido':'a'}", '{"valor_pagamento":"NaN"}', '{"valor_pagamento":NaN}', '{"avaliacao_fraude":{"score":"Infinity"}}',
+        '{"data_processamento":"2025"}', '{"data_processamento":"2025-01-02"}', '{"data_processamento":20250102}',
+    ]
+    good = ['{"data_processamento":"2025-01-02T03:04:05Z"}', ' {"data_processamento":"2025-01-02T03:04:05-03:00"} ', '{}']
+    df = spark.createDataFrame([("p/f.json.gz", i, line) for i, line in enumerate(bad + good, 1)], LINES)
+    times = {r.line_no: r.processed_at for r in parse_payment_lines(df).collect()}
+    assert times == {12: dt.datetime(2025, 1, 2, 3, 4, 5), 13: dt.datetime(2025, 1, 2, 3, 4, 5), 14: None}
+
+
+def test_quotes_in_order_lines(spark):
+    # Made-up landing lines for the test.
+    rest = "10.50;2;2025-01-01T00:00:00;SP;7"
+    names = {2: ('"back\\"', "back\\"), 3: ('"say ""oi"""', 'say "oi"'), 4: ('TV 42"', 'TV 42"'), 5: ('"a;b"', "a;b")}
+    lines = [("o/a.csv.gz", i, f"x{i};{raw};{rest}") for i, (raw, _) in names.items()]
+    lines += [("o/a.csv.gz", 6, f'x6" ;TV 42";{rest}'), ("o/a.csv.gz", 7, f'x7;"open;{rest}')]
+    got = {r.line_no: r["product"] for r in parse_order_lines(spark.createDataFrame(lines, LINES)).collect()}
+    assert got == {i: name for i, (_, name) in names.items()} | {6: 'TV 42"'}
+
+
+@pytest.mark.parametrize("folder_name", ["small", "odd"])
+def test_field_drift_matches_rules(spark, request, folder_name):
+    stored_lines = stored(request.getfixturevalue(folder_name), "payment_json_lines")
+    lines, files = {}, {}
+    for name, _, line in stored_lines:
+        for key in R.json_drift(line) or []:
+            lines[key] = lines.get(key, 0) + 1
+            files.setdefault(key, set()).add(name)
+    got = {(r.field, r.drift): (r.lines, r.files) for r in json_field_drift(spark.createDataFrame(stored_lines, LINES)).collect()}
+    assert got == {key: (n, len(files[key])) for key, n in lines.items()}
+
+
 def write_gz(path, text):
     os.makedirs(os.path.dirname(path), exist_ok=True)
     with gzip.open(path, "wt", encoding="utf-8", newline="") as fh:
