@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens import DEFAULT_YEAR
-from paylens.plans.report import decline_report, stage_row_counts
+from paylens.plans.report import decline_report, empty_state_as_null, stage_row_counts
 from paylens.schemas import ORDER_COLUMNS, PAYMENT_COLUMNS
 from paylens.sinks import write_report
 from paylens.sources.landing import (
@@ -65,6 +65,10 @@ class JobSettings:
     # Read each landing file as one value (one pass; files under 2 GB). Set to
     # False for very large or uncompressed files, read in parallel blocks.
     whole_files: bool = True
+    # Write the report under the field names of the source files.
+    source_names: bool = False
+    # Report columns to split the output into folders by, such as ("state",).
+    partition_by: tuple[str, ...] = ()
 
     @classmethod
     def from_dict(cls, d: dict) -> "JobSettings":
@@ -73,7 +77,8 @@ class JobSettings:
         Keys: ``paths.pedidos`` (orders folder), ``paths.pagamentos`` (payments
         folder), ``paths.output``, optional ``paths.quarantine`` and
         ``paths.counts``; ``file_options.pedidos_csv.header`` and ``.sep``;
-        ``year``; ``whole_files``. Missing required keys raise ``KeyError``.
+        ``year``; ``whole_files``; ``source_names``; ``partition_by`` (a list of
+        report columns). Missing required keys raise ``KeyError``.
         """
         paths = d["paths"]
         csv_opts = d.get("file_options", {}).get("pedidos_csv", {})
@@ -87,6 +92,8 @@ class JobSettings:
             quarantine_path=paths.get("quarantine"),
             counts_path=paths.get("counts"),
             whole_files=bool(d.get("whole_files", True)),
+            source_names=bool(d.get("source_names", False)),
+            partition_by=tuple(d.get("partition_by", ())),
         )
 
     @classmethod
@@ -150,6 +157,17 @@ def _valid_payments(records: DataFrame) -> DataFrame:
     return records.where((F.col("role") == "data") & F.col("problem").isNull()).select(*PAYMENT_COLUMNS)
 
 
+def _write(orders: DataFrame, payments: DataFrame, settings: JobSettings) -> None:
+    if "state" in settings.partition_by:
+        orders = empty_state_as_null(orders)
+    write_report(
+        decline_report(orders, payments, settings.year),
+        settings.output_path,
+        partition_by=settings.partition_by,
+        source_names=settings.source_names,
+    )
+
+
 def run_decline_report_job(spark: SparkSession, settings: JobSettings) -> dict:
     """Fail-fast job. Raises ``MalformedInputError`` (writing nothing) on any malformed line."""
     orders, payments = _read_sources(spark, settings)
@@ -169,7 +187,7 @@ def run_decline_report_job(spark: SparkSession, settings: JobSettings) -> dict:
         _log_sources(counts)
         o, p = _valid_orders(orders), _valid_payments(payments)
         stages = _log_stages(o, p, settings.year)
-        write_report(decline_report(o, p, settings.year), settings.output_path)
+        _write(o, p, settings)
         return {"sources": counts, "stages": stages}
     finally:
         orders.unpersist()
@@ -227,7 +245,7 @@ def run_decline_report_job_with_quarantine(spark: SparkSession, settings: JobSet
                 [(c["source"], c["lines"], c["parsed"], c["quarantined"]) for c in counts],
                 "source string, lines_read bigint, parsed bigint, quarantined bigint",
             ).write.mode("overwrite").parquet(settings.counts_path)
-        write_report(decline_report(o, p, settings.year), settings.output_path)
+        _write(o, p, settings)
         return {"sources": counts, "stages": stages}
     finally:
         orders.unpersist()

@@ -188,6 +188,11 @@ def read_report(spark: SparkSession, path: str, partition_column: str | None = N
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def empty_state_as_null(orders: DataFrame) -> DataFrame:
+    """For output partitioned by state: an empty state lands in the null folder, so it must sort as null."""
+    return orders.withColumn("state", F.when(F.col("state") != "", F.col("state")))
+
+
 def decline_report_partitioned(
     orders: DataFrame, payments: DataFrame, path: str, year: int = DEFAULT_YEAR
 ) -> DataFrame:
@@ -201,9 +206,7 @@ def decline_report_partitioned(
     # Sorted on the whole report key: the range partitioner splits a large
     # state (and a hot order within it) over several tasks, each writing
     # sorted files into the state's folder.
-    # An empty state lands in the null folder, so it must sort as null.
-    orders = orders.withColumn("state", F.when(F.col("state") != "", F.col("state")))
-    report = decline_report(orders, payments, year)
+    report = decline_report(empty_state_as_null(orders), payments, year)
     write_report(report, path, partition_by=["state"])
     return read_report(report.sparkSession, path)
 

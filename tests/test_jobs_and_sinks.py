@@ -99,6 +99,18 @@ def test_job_writes_sorted_report(spark, tmp_dir):
     assert read_report(spark, s.output_path).collect() == rows
 
 
+def test_job_output_names_and_folders(spark, tmp_dir):
+    s = dataclasses.replace(landing(tmp_dir), source_names=True)
+    run_decline_report_job(spark, s)
+    out = spark.read.parquet(s.output_path)
+    assert out.columns == ["id_pedido", "uf", "forma_pagamento", "valor_pagamento", "data_criacao"]
+    assert [tuple(r)[:4] for r in out.collect()] == [
+        ("jar", "AL", "CARTAO_CREDITO", 69.4), ("net", "PB", "BOLETO", 89.9), ("net", "PB", "PIX", 89.9)
+    ]
+    run_decline_report_job(spark, dataclasses.replace(s, source_names=False, partition_by=("state",)))
+    assert sorted(d for d in os.listdir(s.output_path) if "=" in d) == ["state=AL", "state=PB"]
+
+
 def test_job_fails_fast_and_keeps_previous_output(spark, tmp_dir):
     s = landing(tmp_dir, bad_payment=True)
     spark.createDataFrame([("old", "SP", "PIX", 1.0, None)], REPORT_SCHEMA).write.parquet(s.output_path)
