@@ -23,13 +23,12 @@ equal values, so which tied row sits at a position does not change the answer.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paylens.session import checkpoint_root
+from paylens.session import checkpoint_root, scratch_path
 
 
 def exact_quantiles(
@@ -41,14 +40,13 @@ def exact_quantiles(
     partitions: int | None = None,
     count_col: str = "n",
     sum_col: str = "sum",
-    broadcast_rows: int = 1_000_000,
 ) -> DataFrame:
     """One row per group: ``count_col`` and ``sum_col`` of the non-null values, and one column per quantile.
 
     Null values are ignored; groups without non-null values do not appear. A
     quantile of 0 gives the minimum and 1 the maximum. The wanted positions,
-    one row per group and quantile, are broadcast when there are at most
-    ``broadcast_rows`` of them (counted first), and shuffle-joined otherwise.
+    one row per group and quantile, are stored first, so Spark picks the join
+    from their measured size.
     """
     if not groups:
         raise ValueError("exact_quantiles needs at least one group column")
@@ -92,12 +90,10 @@ def exact_quantiles(
             (F.col("__first_id") + F.col("__rank") - F.col("__before") - F.lit(1)).alias("__target"),
         )
     )
-    # One row per (group, quantile). Up to ``broadcast_rows`` of them are
-    # broadcast, so the sorted rows are filtered in place; beyond that the ids
-    # are joined with a shuffle.
-    group_count = slices.select(*groups).distinct().count()
-    wanted_ids = F.broadcast(targets) if group_count * len(quantiles) <= broadcast_rows else targets
-    picked = tagged.join(wanted_ids, tagged["__id"] == targets["__target"]).select(*groups, "__name", "__v")
+    path = scratch_path(spark, "quantile-positions")
+    targets.write.parquet(path)
+    wanted_ids = spark.read.schema(targets.schema).parquet(path)
+    picked = tagged.join(wanted_ids, F.col("__id") == F.col("__target")).select(*groups, "__name", "__v")
     values = picked.groupBy(*groups).agg(
         *[F.max(F.when(F.col("__name") == k, F.col("__v"))).alias(k) for k in quantiles]
     )
@@ -113,8 +109,3 @@ def exact_quantiles(
         counts[sum_col],
         *[values[k] for k in quantiles],
     )
-
-
-def rank_of(q: float, n: int) -> int:
-    """1-based rank of the q-quantile in a group of n sorted values."""
-    return max(1, math.ceil(q * n - 1e-9))

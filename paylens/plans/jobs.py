@@ -62,9 +62,6 @@ class JobSettings:
     year: int = DEFAULT_YEAR
     quarantine_path: str | None = None
     counts_path: str | None = None
-    # Read each landing file as one value (one pass; files under 2 GB). Set to
-    # False for very large or uncompressed files, read in parallel blocks.
-    whole_files: bool = True
     # Write the report under the field names of the source files.
     source_names: bool = False
     # Report columns to split the output into folders by, such as ("state",).
@@ -77,7 +74,7 @@ class JobSettings:
         Keys: ``paths.pedidos`` (orders folder), ``paths.pagamentos`` (payments
         folder), ``paths.output``, optional ``paths.quarantine`` and
         ``paths.counts``; ``file_options.pedidos_csv.header`` and ``.sep``;
-        ``year``; ``whole_files``; ``source_names``; ``partition_by`` (a list of
+        ``year``; ``source_names``; ``partition_by`` (a list of
         report columns). Missing required keys raise ``KeyError``.
         """
         paths = d["paths"]
@@ -91,7 +88,6 @@ class JobSettings:
             year=int(d.get("year", DEFAULT_YEAR)),
             quarantine_path=paths.get("quarantine"),
             counts_path=paths.get("counts"),
-            whole_files=bool(d.get("whole_files", True)),
             source_names=bool(d.get("source_names", False)),
             partition_by=tuple(d.get("partition_by", ())),
         )
@@ -109,11 +105,11 @@ class JobSettings:
 
 def _read_sources(spark: SparkSession, settings: JobSettings) -> tuple[DataFrame, DataFrame]:
     orders = order_line_records(
-        read_landing_lines(spark, settings.orders_path, whole_files=settings.whole_files),
+        read_landing_lines(spark, settings.orders_path),
         header=settings.csv_header,
         sep=settings.csv_sep,
     )
-    payments = payment_line_records(read_landing_lines(spark, settings.payments_path, whole_files=settings.whole_files))
+    payments = payment_line_records(read_landing_lines(spark, settings.payments_path))
     # Parsed once, used by the validation pass, the stage counts and the write.
     return orders.persist(StorageLevel.MEMORY_AND_DISK), payments.persist(StorageLevel.MEMORY_AND_DISK)
 

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from paylens import DEFAULT_YEAR
 from paylens.functions.predicates import in_year, is_legit_decline
-from paylens.operators.weighted import order_weights
 from paylens.sources.tables import read_orders, read_payments
 
 
@@ -44,17 +43,10 @@ def approx_declined_amount_quantiles(
     quantile summary errs by at most ``pairs / accuracy`` ranks and is merged
     across tasks (map-side partial summaries).
     """
-    o = order_weights(orders.where(in_year("created_at", year)))
+    o = orders.where(in_year("created_at", year)).select("order_id")
     p = payments.where(is_legit_decline() & F.col("amount").isNotNull()).select("order_id", "payment_method", "amount")
-    # Payment rows stay rows (no pre-aggregation to be re-exploded in one task):
-    # the join spreads a hot order's rows over tasks, and each payment row is
-    # repeated once per order row of its id.
-    pairs = o.join(p, "order_id")
-    expanded = pairs.select(
-        "payment_method", "amount", F.explode(F.array_repeat(F.lit(1), F.col("order_rows").cast("int"))).alias("one")
-    )
     q = F.percentile_approx("amount", [0.5, 0.9, 0.99], accuracy)
-    return expanded.groupBy("payment_method").agg(F.count(F.lit(1)).alias("pairs"), q.alias("q")).select(
+    return o.join(p, "order_id").groupBy("payment_method").agg(F.count(F.lit(1)).alias("pairs"), q.alias("q")).select(
         "payment_method",
         F.col("pairs").cast("bigint"),
         F.col("q")[0].alias("p50"),

@@ -1,17 +1,17 @@
 """Landing files: gzip order CSV and payment JSON Lines, read line by line.
 
-A landing folder holds many small gzip files. Gzip cannot be split, so each
-file is read whole by one task anyway; reading it as one text value and
-exploding its lines keeps each line's number within its file, which the
-quarantine and the file profile need. Parsing then works on a table of
+Lines are read one per row, plain files in parallel parts, and then get their
+number within the file, which the quarantine and the file profile need. Parsing
+works on a table of
 ``(source_file, line_no, line)``, whether it came from files or from a stored
 table of lines.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from paylens.functions.landing import (
     csv_fields,
@@ -33,37 +33,24 @@ def _source_name(path_col: str = "_metadata.file_path"):
     return F.regexp_extract(F.col(path_col), r"([^/]+/[^/]+)$", 1)
 
 
-def read_landing_lines(spark: SparkSession, path: str, *, whole_files: bool = True) -> DataFrame:
+def text_rows(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """Lines one per row, with their file and where the part of the file they were read from begins."""
+    return reader.text(path, lineSep="\n").select(
+        _source_name().alias("source_file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
+    )
+
+
+def read_landing_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of every file under ``path``: source_file, line_no (1-based), line.
 
     ``source_file`` is the file's folder name and file name (``pedidos/part-1.csv.gz``).
-    The codec follows the file suffix. A final line terminator does not start
-    an extra line; an empty file has no lines. A missing path is an error.
-
-    With ``whole_files`` (the default, one pass) each file is read as one text
-    value and split into numbered lines; a file must then stay under Spark's
-    2 GB string limit, which suits landing files (gzip, one task per file
-    anyway). With ``whole_files=False`` lines are read one per row, so large
-    and splittable files are read in parallel blocks; line numbers come from a
-    per-block count table in a second, light pass (see :func:`number_file_lines`).
+    The codec follows the file suffix. Lines end at a line feed; a carriage return
+    before it is dropped, and one elsewhere is part of the line. A final line feed
+    does not start an extra line; an empty file has no lines. A missing path is an error.
     """
-    if not whole_files:
-        rows = spark.read.text(path).select(
-            _source_name().alias("source_file"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.col("value").alias("line"),
-        )
-        return number_file_lines(rows)
-    files = spark.read.text(path, wholetext=True).select(
-        _source_name().alias("source_file"),
-        F.regexp_replace("value", r"\r?\n$", "").alias("text"),
-        F.length("value").alias("size"),
-    )
-    lines = files.select(
-        "source_file",
-        F.posexplode(F.when(F.col("size") > 0, F.split("text", r"\r?\n")).otherwise(F.array())).alias("pos", "line"),
-    )
-    return lines.select("source_file", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    return number_file_lines(text_rows(spark.read, path))
 
 
 def number_file_lines(rows: DataFrame) -> DataFrame:

@@ -16,24 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paylens.schemas import PAYMENT_COLUMNS, PAYMENTS_SCHEMA
-from paylens.sources.landing import LINE_COLUMNS, PAYMENTS_KIND, payment_line_records
+from paylens.sources.landing import LINE_COLUMNS, PAYMENTS_KIND, number_file_lines, payment_line_records, text_rows
 
 
 def landing_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Lines of landing files arriving in ``folder``: source_file, line_no, line."""
+    """Lines of landing files arriving in ``folder``, to be numbered in each micro-batch."""
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.text(folder, wholetext=True).select(
-        F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+)$", 1).alias("source_file"),
-        F.regexp_replace("value", r"\r?\n$", "").alias("text"),
-        F.length("value").alias("size"),
-    )
-    lines = files.select(
-        "source_file",
-        F.posexplode(F.when(F.col("size") > 0, F.split("text", r"\r?\n")).otherwise(F.array())).alias("pos", "line"),
-    )
-    return lines.select("source_file", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    return text_rows(reader, folder)
 
 
 def start_payment_ingest(
@@ -49,7 +40,7 @@ def start_payment_ingest(
     """Stream landing files into a typed payments table and a quarantine table."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        records = payment_line_records(batch).persist()
+        records = payment_line_records(number_file_lines(batch)).persist()
         try:
             good = records.where((F.col("role") == "data") & F.col("problem").isNull()).select(
                 "source_file", "line_no", *PAYMENT_COLUMNS

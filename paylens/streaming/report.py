@@ -7,12 +7,13 @@ report. Late payments are kept: there is no watermark, nothing is dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paylens import DEFAULT_YEAR
 from paylens.functions.predicates import in_year, is_legit_decline
+from paylens.operators.weighted import order_weights, pair_count, pair_sum, payment_totals
 from paylens.schemas import REPORT_COLUMNS
 
 
@@ -34,14 +35,12 @@ def start_decline_report_stream(
     *,
     available_now: bool = True,
     processing_time: str | None = None,
-    broadcast_rows: int = 5_000_000,
 ) -> StreamingQuery:
     """Append report rows of every micro-batch to a Parquet table at ``output_path``.
 
     Each micro-batch is handled as a batch job: its legitimate declines are
-    counted, and when there are at most ``broadcast_rows`` of them they are
-    broadcast to the (year-filtered) orders, so the large static table is
-    scanned but not shuffled; a larger batch is joined with a shuffle. The
+    cached, so Spark knows their size and picks the join with the
+    (year-filtered) orders by it. The
     batch's rows replace the folder ``batch_id=<n>``, so a batch replayed after
     a restart from ``checkpoint_path`` rewrites the same rows: none lost, none
     written twice.
@@ -53,8 +52,8 @@ def start_decline_report_stream(
             "order_id", "payment_method", "amount"
         ).persist()
         try:
-            side = F.broadcast(declines) if declines.count() <= broadcast_rows else declines
-            rows = side.join(o, "order_id").select(*REPORT_COLUMNS)
+            declines.count()  # fills the cache
+            rows = declines.join(o, "order_id").select(*REPORT_COLUMNS)
             rows.write.mode("overwrite").parquet(f"{output_path}/batch_id={batch_id}")
         finally:
             declines.unpersist()
@@ -64,18 +63,6 @@ def start_decline_report_stream(
     return writer.start()
 
 
-def running_totals_by_state(payment_stream: DataFrame, orders: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
-    """Streaming aggregate: legitimate-decline pairs and amount per order state.
-
-    The stream side is reduced per order id within each micro-batch before the
-    join; the state store holds one row per state.
-    """
-    per_order = decline_rows(payment_stream, orders, year)
-    return per_order.groupBy("state").agg(
-        F.count(F.lit(1)).alias("pairs"), F.sum("amount").alias("declined_amount")
-    )
-
-
 def start_totals_by_state_stream(
     payment_stream: DataFrame,
     orders: DataFrame,
@@ -85,22 +72,31 @@ def start_totals_by_state_stream(
     *,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep a Parquet table of per-state totals current.
+    """Keep legitimate-decline totals per order state, for :func:`read_totals_by_state`.
 
-    Complete output mode hands every micro-batch the whole (small) result; the
-    batch replaces the table, which is idempotent, so a batch replayed after a
-    restart writes the same table again. Totals come from the checkpointed
-    state, so nothing is counted twice.
+    Every micro-batch adds its own totals in the folder ``batch_id=<n>``; a batch
+    replayed after a restart replaces its folder, so nothing is counted twice and
+    earlier totals stay readable meanwhile. Payments are reduced per order before
+    the join, so an order with very many attempts costs one row.
     """
+    o = order_weights(orders.where(in_year("created_at", year)), ["state"])
 
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.select("state", F.col("pairs").cast("bigint"), "declined_amount").write.mode("overwrite").parquet(output_path)
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        declines = payment_totals(batch.where(is_legit_decline()), declined_amount=F.sum("amount"))
+        totals = declines.join(o, "order_id").groupBy("state").agg(
+            pair_count().alias("pairs"), pair_sum("declined_amount").alias("declined_amount")
+        )
+        totals.write.mode("overwrite").parquet(f"{output_path}/batch_id={batch_id}")
 
     return (
-        running_totals_by_state(payment_stream, orders, year)
-        .writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(replace)
+        payment_stream.writeStream.option("checkpointLocation", checkpoint_path)
+        .foreachBatch(write_batch)
         .trigger(availableNow=available_now)
         .start()
     )
+
+
+def read_totals_by_state(spark: SparkSession, output_path: str) -> DataFrame:
+    """``state, pairs, declined_amount``, summed over all micro-batches written so far."""
+    batches = spark.read.schema("state string, pairs bigint, declined_amount double").parquet(output_path)
+    return batches.groupBy("state").agg(F.sum("pairs").alias("pairs"), F.sum("declined_amount").alias("declined_amount"))

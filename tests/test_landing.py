@@ -178,20 +178,19 @@ def test_profile_matches_line_counts(spark, small):
     assert got == expected
 
 
-def test_line_numbers_from_blocks_match_whole_files(spark, tmp_dir):
-    # Made-up landing files for the test: a gzip file, a plain file split into
-    # many small blocks, an empty file and one with blank and CRLF lines.
-    write_gz(f"{tmp_dir}/pedidos/part-1.csv.gz", "h\nl2\n\nl4\n")
+def test_line_numbers_of_files_read_in_parts(spark, tmp_dir):
+    # Made-up landing files for the test: blank last lines, a carriage return
+    # inside a line, an empty file, and a plain file read in many small parts.
+    write_gz(f"{tmp_dir}/pedidos/part-1.csv.gz", "h\nl2\n\n")
     write_gz(f"{tmp_dir}/pedidos/part-2.csv.gz", "")
-    write_gz(f"{tmp_dir}/pedidos/part-3.csv.gz", "h\r\nonly")
+    write_gz(f"{tmp_dir}/pedidos/part-3.csv.gz", "h\r\nx\ry")
+    long = [f"row {i:04d} " + "x" * (i % 17) for i in range(1, 401)]
     with open(f"{tmp_dir}/pedidos/part-4.csv", "w", encoding="utf-8") as fh:
-        fh.write("\n".join(f"row {i:04d} " + "x" * (i % 17) for i in range(1, 401)) + "\n")
+        fh.write("\n".join(long) + "\n")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
     try:
-        blocks = sorted(tuple(r) for r in read_landing_lines(spark, f"{tmp_dir}/pedidos", whole_files=False).collect())
+        rows = sorted(tuple(r) for r in read_landing_lines(spark, f"{tmp_dir}/pedidos").collect())
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    whole = sorted(tuple(r) for r in read_landing_lines(spark, f"{tmp_dir}/pedidos").collect())
-    assert blocks == whole
-    assert len([r for r in whole if r[0] == "pedidos/part-4.csv"]) == 400
-    assert ("pedidos/part-4.csv", 400, "row 0400 " + "x" * (400 % 17)) in whole
+    files = {"part-1.csv.gz": ["h", "l2", ""], "part-3.csv.gz": ["h", "x\ry"], "part-4.csv": long}
+    assert rows == [(f"pedidos/{name}", no, line) for name, lines in files.items() for no, line in enumerate(lines, 1)]

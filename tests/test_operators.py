@@ -29,7 +29,7 @@ def rows_with_hot_key(seed=7):
 SCHEMA = "key string, t timestamp_ntz, v double"
 
 
-@pytest.mark.parametrize("hot_rows", [1_000_000, 20])
+@pytest.mark.parametrize("hot_rows", [None, 1_000_000, 20])
 def test_numbering_laws(spark, hot_rows):
     df = spark.createDataFrame(rows_with_hot_key(), SCHEMA)
     out = number_rows(df, "key", "t", hot_rows=hot_rows, buckets=8).collect()
@@ -79,7 +79,7 @@ def test_exact_quantiles_two_group_columns_with_nulls(spark):
     assert {r.m for r in out} == {3.0}
 
 
-@pytest.mark.parametrize("hot_rows", [1_000_000, 20])
+@pytest.mark.parametrize("hot_rows", [None, 1_000_000, 20])
 def test_running_sums(spark, hot_rows):
     rows = [(k, t, float(t.second % 3 == 0)) for k, t, _ in rows_with_hot_key() if t is not None and k is not None]
     rows = list({(k, t): (k, t, v) for k, t, v in rows}.values())  # unique times per key
@@ -98,11 +98,26 @@ def test_running_sums(spark, hot_rows):
 
 
 def test_exact_quantiles_without_broadcast(spark):
-    rows = rows_with_hot_key()
-    df = spark.createDataFrame(rows, SCHEMA)
-    a = {r.key: tuple(r) for r in exact_quantiles(df, ["key"], "v", {"m": 0.5}).collect()}
-    b = {r.key: tuple(r) for r in exact_quantiles(df, ["key"], "v", {"m": 0.5}, broadcast_rows=0).collect()}
-    assert a == b
+    df = spark.createDataFrame(rows_with_hot_key(), SCHEMA)
+    found = []
+    for size in ("10m", "-1"):
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
+        found.append({r.key: tuple(r) for r in exact_quantiles(df, ["key"], "v", {"m": 0.5}).collect()})
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert found[0] == found[1]
+
+
+def test_numbering_splits_null_keys_and_shuffles_rows_once(spark):
+    base = dt.datetime(2025, 3, 14)
+    rows = [(None, base + dt.timedelta(seconds=i % 50), 1.0) for i in range(300)] + [("k", None, 1.0)] * 60 + [("one", base, 1.0)]
+    df = number_rows(spark.createDataFrame(rows, SCHEMA), "key", "t", buckets=4)
+    out = df.collect()
+    for key, n in ((None, 300), ("k", 60), ("one", 1)):
+        mine = sorted((r for r in out if r.key == key), key=lambda r: r.row_no)
+        assert [r.row_no for r in mine] == list(range(1, n + 1)) and {r.rows for r in mine} == {n}
+        assert [r.t for r in mine] == sorted((t for k, t, _ in rows if k == key), key=lambda t: t or base)
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join LeftOuter") >= 2 and "Join Inner" not in plan
 
 
 def test_numbering_splits_a_hot_group_of_copies(spark):

@@ -1,13 +1,15 @@
 """Streaming jobs over payment files built by the tests, stopped and restarted from checkpoints."""
 
 import datetime as dt
+import os
 
+import pytest
 
 from paylens.plans.report import decline_report, read_report
 from paylens.schemas import ORDERS_SCHEMA, PAYMENTS_SCHEMA
 from paylens.streaming.dedup import start_dedup_stream
 from paylens.streaming.ingest import read_ingested_payments, start_payment_ingest
-from paylens.streaming.report import start_decline_report_stream, start_totals_by_state_stream
+from paylens.streaming.report import read_totals_by_state, start_decline_report_stream, start_totals_by_state_stream
 from paylens.streaming.sources import read_payment_stream
 from paylens.streaming.windows import start_hourly_windows_stream
 from tests.test_jobs_and_sinks import payment_line, write_gz
@@ -56,7 +58,7 @@ def test_streaming_report_equals_batch_report(spark, tmp_dir):
 def test_streaming_totals(spark, tmp_dir):
     o = orders(spark)
     run_twice(spark, tmp_dir, lambda s: start_totals_by_state_stream(s, o, f"{tmp_dir}/out", f"{tmp_dir}/ck"))
-    got = {r.state: (r.pairs, r.declined_amount) for r in spark.read.parquet(f"{tmp_dir}/out").collect()}
+    got = {r.state: (r.pairs, r.declined_amount) for r in read_totals_by_state(spark, f"{tmp_dir}/out").collect()}
     assert got == {"SP": (8, 100.0), None: (2, 5.0)}
 
 
@@ -98,21 +100,23 @@ def test_landing_ingest_exactly_once(spark, tmp_dir):
     assert [(r.source_file, r.line_no, r.line) for r in q] == [("pagamentos/part-0.json.gz", 2, "{broken")]
 
 
-def test_streaming_report_replayed_batch_is_not_written_twice(spark, tmp_dir):
-    import os
+def forget_last_commit(checkpoint):
+    """As after a crash between writing a batch and committing it."""
+    last = max(int(n) for n in os.listdir(f"{checkpoint}/commits") if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(f"{checkpoint}/commits/{name}"):
+            os.remove(f"{checkpoint}/commits/{name}")
+
 
+@pytest.mark.parametrize("start, read, rows", [(start_decline_report_stream, read_report, 5), (start_totals_by_state_stream, read_totals_by_state, 2)])
+def test_replayed_batch_counts_once(spark, tmp_dir, start, read, rows):
     o = orders(spark)
-    first, _ = batches()
     src = f"{tmp_dir}/source"
-    spark.createDataFrame(first, PAYMENTS_SCHEMA).coalesce(1).write.parquet(src)
-    start = lambda: start_decline_report_stream(read_payment_stream(spark, src, 1), o, f"{tmp_dir}/out", f"{tmp_dir}/ck")
-    start().awaitTermination()
-    before = sorted(map(str, read_report(spark, f"{tmp_dir}/out").collect()))
-    # Simulate a crash after the batch was written but before it was committed.
-    last = max(int(n) for n in os.listdir(f"{tmp_dir}/ck/commits") if n.isdigit())
-    for name in (str(last), f".{last}.crc"):
-        if os.path.exists(f"{tmp_dir}/ck/commits/{name}"):
-            os.remove(f"{tmp_dir}/ck/commits/{name}")
-    start().awaitTermination()
-    assert sorted(map(str, read_report(spark, f"{tmp_dir}/out").collect())) == before
-    assert len(before) == 5
+    spark.createDataFrame(batches()[0], PAYMENTS_SCHEMA).coalesce(1).write.parquet(src)
+    run = lambda: start(read_payment_stream(spark, src, 1), o, f"{tmp_dir}/out", f"{tmp_dir}/ck").awaitTermination()
+    run()
+    before = sorted(map(str, read(spark, f"{tmp_dir}/out").collect()))
+    forget_last_commit(f"{tmp_dir}/ck")
+    run()
+    assert sorted(map(str, read(spark, f"{tmp_dir}/out").collect())) == before
+    assert len(before) == rows

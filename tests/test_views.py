@@ -30,7 +30,7 @@ def test_latest_payment_per_order(spark, request, folder_name):
         assert (r.processed_at, rank[r.approved]) == best[r.order_id]
 
 
-@pytest.mark.parametrize("hot_rows", [1_000_000, 50])
+@pytest.mark.parametrize("hot_rows", [None, 1_000_000, 50])
 def test_payment_attempt_numbers(spark, small, hot_rows):
     df = orders.payment_attempt_numbers(read_payments(spark, small), hot_rows=hot_rows, buckets=8)
     rows = df.collect()
