@@ -37,7 +37,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut passages that an earlier document holds; a document that was nothing else goes."""
     cut = repeats.without_spans(docs.withColumn("__length", F.length("text")), saved(repeats.repeated_spans(docs), "repeated-spans"))
     changed = F.length("text") != F.col("__length")
-    rest = cut.where(~F.coalesce(changed & (F.trim("text") == ""), F.lit(False)))
+    rest = cut.where(~F.coalesce(changed & ~F.col("text").rlike(r"\S"), F.lit(False)))
     return rest.withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars"))).drop("__length")
 
 

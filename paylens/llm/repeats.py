@@ -1,13 +1,16 @@
-"""Repeated passages: hash small paragraphs of every text, keep each one's earliest occurrence.
-
-Copied passages are often pasted into the middle of a line, so lines alone would
-miss them. Texts are cut at words that their content chooses instead: a new unit
-begins where the hash of two neighbouring words is the least within ``REACH``
-words on either side. A passage is then cut alike wherever it stands, into units
-of about seven words. Units are normalised (A-Z lower-cased, white space left out),
-hashed, and grouped over all texts; the occurrence in the lowest-ranked text
-stays. Common phrases repeat by chance, so only runs of adjacent repeated units with
-``min_words`` words or more are removed.
+"""Repeated passages: hash every line and paragraph, keep each one's earliest occurrence.
+
+Lines and paragraphs are normalised (A-Z lower-cased, white space between words
+alike), hashed, and grouped over all texts; the occurrence in the lowest-ranked text
+stays. Copied passages are often pasted into the middle of a line, so every sequence
+of ``min_words`` words is hashed and grouped as well. A passage of that length or
+longer is then found wherever it stands and up to its edges, and only if an earlier
+text has the same words in the same order.
+
+One row per word would be too many to group. Sequences are therefore filed under an
+anchor, the least hash of the half as long sequences in them, which neighbours mostly
+share. Equal sequences have equal anchors, so those under an anchor that comes up
+only once are dropped first.
 """
 
 from __future__ import annotations
@@ -23,93 +26,163 @@ from paylens.llm.storage import saved, slices
 from paylens.llm.words import mix, run_hashes, scan
 from paylens.sources.tables import read_table
 
-REACH = 3
-_SPAN = ["rank", "start", "end", "words", "first"]
-
-
-def _unit_starts(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Indexes of the words that begin a unit."""
-    new = np.ones(len(hashes), bool)
-    new[1:] = rows[1:] != rows[:-1]
-    pairs = mix(hashes + np.uint64(3) * np.roll(hashes, 1))
-    least = ~new
-    for step in range(1, REACH + 1):
-        same = rows[step:] == rows[:-step]
-        least[step:] &= ~same | (pairs[step:] < pairs[:-step])
-        least[:-step] &= ~same | (pairs[:-step] <= pairs[step:])
-    return np.flatnonzero(new | least)
-
-
-def _units(texts: list[str | None]) -> tuple[np.ndarray, ...]:
-    """Row, start, end (code points), words, hash and whether the text had the unit before."""
+_PLACE = np.uint64((1 << 24) - 1)
+#: A sequence under its anchor: 31 bits of its hash and whether the text had it before; steps from the previous one's start and end.
+_ITEM = np.dtype([("mark", "<u4"), ("start", "u1"), ("end", "u1")])
+_ANCHOR = "rank long, anchor long, at int, words int, start int, end int, items binary"
+_SPAN = ["rank", "start", "end", "at", "upto", "first"]
+
+
+def _again(rows: np.ndarray, digests: np.ndarray, at: np.ndarray, apart: int) -> np.ndarray:
+    """Whether the same text has an equal digest at least ``apart`` words earlier; ``at`` ascends."""
+    keys = mix(digests + mix(rows.astype(np.uint64)))
+    order = np.argsort(keys, kind="stable")
+    new = np.append(True, keys[order[1:]] != keys[order[:-1]])[: len(keys)]
+    begun = np.maximum.accumulate(np.where(new, np.arange(len(keys)), 0))
+    out = np.empty(len(keys), bool)
+    out[order] = ~new & (at[order] - at[order[begun]] >= apart)
+    return out
+
+
+def _anchors(hashes: np.ndarray, min_words: int) -> np.ndarray:
+    """For every sequence of ``min_words`` words the least hash of the half as long ones in it, with its place."""
+    half = max(1, min_words // 2)
+    at = np.arange(len(hashes) - half + 1)
+    least = run_hashes(hashes, at, at + half) & ~_PLACE | at.astype(np.uint64) & _PLACE
+    wide, width = 1, min_words - half + 1
+    while 2 * wide <= width:
+        least = np.minimum(least[:-wide], least[wide:])
+        wide *= 2
+    return np.minimum(least[: wide - width], least[width - wide :]) if width > wide else least
+
+
+def _filed(texts: list[str | None], min_words: int) -> tuple[np.ndarray, list[np.ndarray], np.ndarray, np.ndarray]:
+    """Lines, paragraphs and word sequences: text numbers, the columns of ``_ANCHOR`` up to ``end``, items and their bounds."""
     words = scan(texts)
-    rows = words.rows
-    at = _unit_starts(words.hashes, rows)
-    if not len(at):
-        return (np.empty(0, np.int64),) * 5 + (np.empty(0, bool),)
-    upto = np.append(at[1:], len(rows))
-    row = rows[at]
-    digest = run_hashes(words.hashes, at, upto).view(np.int64)
-    first = np.append(True, row[1:] != row[:-1])
-    start = np.where(first, 0, words.characters(row, words.starts[at]))
+    rows, n = words.rows, len(words.hashes)
+    if not n:
+        return np.empty(0, np.int64), [np.empty(0, np.int64)] * 5, np.empty(0, _ITEM), np.zeros(1, np.int64)
+    line = np.cumsum(words.data == 10)[words.offsets[rows] + words.starts]
     whole = words.characters(np.arange(len(texts)), np.diff(words.offsets) - 1)
-    end = np.where(np.append(first[1:], True), whole[row], np.append(start[1:], 0))
-    order = np.lexsort((start, digest, row))
-    again = np.zeros(len(at), bool)
-    again[order[1:]] = (row[order[1:]] == row[order[:-1]]) & (digest[order[1:]] == digest[order[:-1]])
-    return row, start, end, upto - at, digest, again
-
-
-def _runs(cells: list[np.ndarray], min_words: int) -> pa.RecordBatch:
-    """Join adjacent units to runs, and keep the long ones."""
-    rank, start, end, words, first = cells
-    new = np.append(True, (rank[1:] != rank[:-1]) | (start[1:] != end[:-1]))
-    at = np.flatnonzero(new)
-    upto = np.append(at[1:], len(rank))
-    total = np.add.reduceat(words, at)
-    keep = total >= min_words
-    a, b = at[keep], upto[keep]
+    other = np.append(rows[1:] != rows[:-1], True)  # the next word is in another text
+    start = np.where(np.append(True, other[:-1]), 0, words.characters(rows, words.starts))
+    end = np.where(other, whole[rows], np.append(start[1:], 0))
+    # A passage that ends with its line leaves the line break, a line takes it along.
+    stop = np.where(~other & (np.append(line[1:], 0) != line), words.characters(rows, words.ends), end)
+
+    turns = np.append(np.diff(line), 2)
+    last = np.flatnonzero(turns > 0)
+    ends = np.flatnonzero((turns > 1) | other)
+    begins = np.append(0, ends[:-1] + 1)
+    long = line[begins] != line[ends]
+    at = np.concatenate([np.append(0, last[:-1] + 1), begins[long]])
+    upto = np.concatenate([last, ends[long]]) + 1
+    order = np.argsort(at, kind="stable")
+    at, upto = at[order], upto[order]
+    digest = run_hashes(words.hashes, at, upto)
+    items = np.zeros(len(at), _ITEM)
+    items["mark"] = _again(rows[at], digest, at, 1)
+    table = [rows[at], digest.view(np.int64), at, upto - at, start[at], end[upto - 1]]
+    bounds = np.arange(len(at) + 1)
+
+    if n >= min_words:
+        at = np.flatnonzero(rows[: n - min_words + 1] == rows[min_words - 1 :])
+        if len(at):
+            anchor = _anchors(words.hashes, min_words)[at]
+            digest = run_hashes(words.hashes, at, at + min_words)
+            begin, close = start[at], stop[at + min_words - 1]
+            steps = [np.append(0, np.diff(x)) for x in (begin, close)]
+            new = np.append(True, (anchor[1:] != anchor[:-1]) | (np.diff(at) > 1) | (np.diff(rows[at]) > 0))
+            new |= (steps[0] > 255) | (steps[1] > 255)
+            more = np.zeros(len(at), _ITEM)
+            more["mark"] = (digest >> np.uint64(33) << np.uint64(1)).astype(np.uint32) | _again(rows[at], digest, at, min_words)
+            more["start"], more["end"] = (np.where(new, 0, s) for s in steps)
+            top = np.flatnonzero(new)
+            columns = [rows[at], (anchor & ~_PLACE).view(np.int64), at, np.full(len(at), min_words), begin, close]
+            table = [np.concatenate([a, b[top]]) for a, b in zip(table, columns)]
+            bounds = np.concatenate([bounds, len(items) + np.append(top[1:], len(at))])
+            items = np.concatenate([items, more])
+    table[2] = table[2] - words.first[table[0]]
+    return table[0], table[1:], items, bounds
+
+
+def _unfolded(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """One row per line, paragraph or sequence: ``rank, start, end, at, upto, digest, again``."""
+    rank, anchor, at, words, start, end = (batch.column(i).to_numpy() for i in range(6))
+    held = batch.column(6).to_pylist()
+    items = np.frombuffer(b"".join(held), _ITEM)
+    counts = np.array([len(h) for h in held], np.int64) // _ITEM.itemsize
+    begun = np.cumsum(counts) - counts
+    row = np.repeat(np.arange(len(held)), counts)
+
+    def places(first: np.ndarray, steps: np.ndarray) -> np.ndarray:
+        total = np.cumsum(steps, dtype=np.int64)
+        return first[row] + total - total[begun][row]
+
+    at = at[row].astype(np.int64) + np.arange(len(row)) - begun[row]
+    digest = mix(anchor.view(np.uint64)[row] + mix((items["mark"] >> 1).astype(np.uint64)))
+    columns = [rank[row], places(start, items["start"]), places(end, items["end"]), at, at + words[row], digest.view(np.int64), (items["mark"] & 1).astype(bool)]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [*_SPAN[:-1], "digest", "again"])
+
+
+def _runs(cells: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Join spans that overlap or touch: ``rank, start, end, at, upto`` of each run, and the texts that keep it."""
+    rank, start, end, at, upto, first = cells
+    text = np.cumsum(np.append(False, rank[1:] != rank[:-1])) << 40
+    reach = np.maximum.accumulate(text + end)
+    a = np.flatnonzero(np.append(True, (text + start)[1:] > reach[:-1]))
+    b = np.append(a[1:], len(rank))
     kept_in = [np.unique(first[x:y]) for x, y in zip(a.tolist(), b.tolist())]
-    columns = [pa.array(c) for c in (rank[a], start[a], end[b - 1], total[keep])]
-    names = ["rank", "start", "end", "words", "kept_in"]
-    return pa.RecordBatch.from_arrays([*columns, pa.array(kept_in, pa.list_(pa.int64()))], names)
+    return [rank[a], start[a], (reach - text)[b - 1], at[a], np.maximum.reduceat(upto, a)], kept_in
 
 
 def repeated_spans(docs: DataFrame, rank_column: str = "doc_id", text_column: str = "text", min_words: int = 20) -> DataFrame:
     """``rank, start, end, words, kept_in``: what to remove from which text.
 
-    ``start`` and ``end`` are offsets in the original text, in code points; ``kept_in``
-    lists the ranks of the texts that keep the passage. The lowest rank keeps it,
-    and of repeats within one text the first stays. Texts of equal rank keep theirs
-    alike; null ranks and null or empty texts take no part.
+    These are lines and paragraphs of any length, and passages within lines of
+    ``min_words`` words or more. ``start`` and ``end`` are offsets in the original text,
+    in code points; ``kept_in`` lists the ranks of the texts that keep the passage. The
+    lowest rank keeps it, and of repeats within one text the first stays. Texts of equal
+    rank keep theirs alike; null ranks and null or empty texts take no part.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                row, *rest = _units(part.column("text").to_pylist())
-                ranks = part.column("rank").to_numpy()[row]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (ranks, *rest)], ["rank", "start", "end", "words", "digest", "again"])
+                row, (anchor, *places), items, bounds = _filed(part.column("text").to_pylist(), min_words)
+                buffers = [None, pa.py_buffer((bounds * _ITEM.itemsize).astype(np.int32)), pa.py_buffer(items.tobytes())]
+                columns = [pa.array(part.column("rank").to_numpy()[row]), pa.array(anchor), *(pa.array(p.astype(np.int32)) for p in places)]
+                names = [c.split()[0] for c in _ANCHOR.split(", ")]
+                yield pa.RecordBatch.from_arrays([*columns, pa.Array.from_buffers(pa.binary(), len(row), buffers)], names)
+
+    def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield _unfolded(batch)
 
     source = docs.select(F.col(rank_column).cast("long").alias("rank"), F.col(text_column).alias("text"))
-    units = saved(
-        source.where("rank is not null").mapInArrow(cut, "rank long, start long, end long, words long, digest long, again boolean"),
-        "text-units",
-    )
+    filed = saved(source.where("rank is not null").mapInArrow(cut, _ANCHOR), "text-anchors")
+    common = filed.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select(F.col("anchor").alias("common"))
+    likely = filed.join(common, F.col("anchor") == F.col("common")).select(filed.columns)
+    units = saved(likely.mapInArrow(unfold, "rank long, start long, end long, at long, upto long, digest long, again boolean"), "text-units")
     firsts = units.groupBy("digest").agg(F.min("rank").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     spare = units.join(firsts, "digest").where("again or rank > first").select(*_SPAN)
 
+    def as_batch(runs: list[np.ndarray], kept_in: list[np.ndarray]) -> pa.RecordBatch:
+        rank, start, end, at, upto = runs
+        columns = [pa.array(c) for c in (rank, start, end, upto - at)]
+        return pa.RecordBatch.from_arrays([*columns, pa.array(kept_in, pa.list_(pa.int64()))], ["rank", "start", "end", "words", "kept_in"])
+
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [np.empty(0, np.int64)] * len(_SPAN)
         for batch in batches:
-            held = [np.concatenate([h, batch.column(i).to_numpy()]) for i, h in enumerate(held)]
-            if len(held[0]):
-                last = int(np.flatnonzero(np.append(True, (held[0][1:] != held[0][:-1]) | (held[1][1:] != held[2][:-1])))[-1])
-                if last:  # the last run may go on in the next batch
-                    yield _runs([h[:last] for h in held], min_words)
-                    held = [h[last:] for h in held]
+            cells = [np.concatenate([h, batch.column(i).to_numpy()]) for i, h in enumerate(held)]
+            if len(cells[0]):
+                runs, kept_in = _runs(cells)
+                yield as_batch([r[:-1] for r in runs], kept_in[:-1])
+                held = [*(np.repeat(r[-1:], len(kept_in[-1])) for r in runs), kept_in[-1]]  # the last run may go on in the next batch
         if len(held[0]):
-            yield _runs(held, min_words)
+            yield as_batch(*_runs(held))
 
     ordered = spare.repartition("rank").sortWithinPartitions("rank", "start")
     return ordered.mapInArrow(joined, "rank long, start long, end long, words long, kept_in array<long>")

@@ -242,6 +242,37 @@ def test_repeated_passage_pasted_into_a_line(spark, empty):
     assert repeats.repeated_spans(empty.select("doc_id", "text")).count() == 0
 
 
+def test_repeated_lines_and_exact_passages(spark):
+    r = random.Random(4)
+    fresh = lambda n: " ".join("".join(r.choice("abcdefghij") for _ in range(r.randint(2, 9))) for _ in range(n))
+    line, short, block = fresh(9), "Fin.", f"{fresh(6)}\n{fresh(7)}"
+    passages = [fresh(n) for n in (20, 25, 30) * 8]
+    texts = {1: f"{fresh(8)}\n{line}\n{short}\n\n{block}\n\n{fresh(5)}", 2: f"é{fresh(8)}\n {line.upper()} \n{fresh(4)}\n{short}"}
+    texts[3] = f"{fresh(5)}\n\n{block.replace(chr(10), ' ')}\n\n{fresh(5)}"  # the same paragraph on one line
+    texts |= {10 + i: f"{fresh(10)} {p} {fresh(10)}" for i, p in enumerate(passages)}
+    texts |= {50 + i: f"é {fresh(12)} {p}\n{fresh(9)}" for i, p in enumerate(passages)}
+    texts[90] = "the " * 100
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    found = {}
+    for x in repeats.repeated_spans(docs).collect():
+        cut = texts[x["rank"]][x["start"] : x["end"]]
+        assert len(cut.split()) == x["words"]
+        found.setdefault(x["rank"], []).append((" ".join(cut.lower().split()), x["kept_in"]))
+    assert sorted(found.pop(2)) == sorted([(line, [1]), (short.lower(), [1])])
+    assert found.pop(3) == [(" ".join(block.split()), [1])]
+    assert found.pop(90) == [(" ".join(["the"] * 80), [90])]
+    assert found == {50 + i: [(p, [10 + i])] for i, p in enumerate(passages)}
+
+
+def test_phrases_of_different_texts_are_no_repeated_passage(spark):
+    r = random.Random(6)
+    fresh = lambda n: " ".join("".join(r.choice("abcdefghij") for _ in range(r.randint(2, 9))) for _ in range(n))
+    whole = fresh(75).split()
+    phrases = [" ".join(whole[i : i + 19]) for i in range(0, 57, 4)]  # together they cover every word
+    texts = [(i, f"{fresh(20)} {p} {fresh(20)}") for i, p in enumerate(phrases)] + [(99, " ".join(whole))]
+    assert not [x for x in repeats.repeated_spans(spark.createDataFrame(texts, "doc_id long, text string")).collect() if x["rank"] == 99]
+
+
 def test_benchmark_leaks(spark, docs, empty):
     questions = [(1, "Which korra sleeps under the old bridge at night? The grey one."), (2, prose(30, 77)), (3, None), (4, "")]
     items = spark.createDataFrame(questions, "item_id long, text string")
