@@ -2,7 +2,8 @@
 
 Every run of ``GRAM`` code points is hashed, and of every ``WINDOW`` neighbouring
 hashes the least is kept (the rightmost of equal ones), with its position. Two texts
-that share ``GRAM + WINDOW - 1`` code points in a row share a kept hash.
+that share ``GRAM + WINDOW - 1`` code points in a row share a kept hash. That is 12, so
+texts from 20 on keep several, and share some with a copy whose last third was replaced.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ from paylens.llm.storage import slices
 from paylens.llm.words import mix, run_hashes
 from paylens.sources.tables import read_table
 
-GRAM = 24
-WINDOW = 40
+GRAM = 8
+WINDOW = 5
 _PLACE_BITS = np.uint64(20)
 _BLOCK = (1 << 20) - WINDOW
 _RESULT = (

@@ -124,6 +124,13 @@ def test_winnowing(docs, texts, empty):
     assert winnowing.fingerprints(empty).count() == 0
 
 
+def test_winnowing_finds_edited_copies_of_short_texts(spark):
+    r = random.Random(8)
+    rows = [(i, "".join(r.choice("abcdefghij é") for _ in range(20 + i % 81))) for i in range(405)]
+    found = winnowing.fingerprints(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == len(rows) and all(x.near_edited > 0 and len(x.positions) > 1 for x in found)
+
+
 def test_winnowing_keeps_the_least_hash_of_every_window(monkeypatch):
     monkeypatch.setattr(winnowing, "_BLOCK", 50)  # several blocks
     text = prose(60, 5)
