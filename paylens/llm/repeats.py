@@ -9,12 +9,16 @@ text has the same words in the same order.
 
 One row per word would be too many to group. Sequences are therefore filed under an
 anchor, the least hash of the half as long sequences in them, which neighbours mostly
-share. Equal sequences have equal anchors, so those under an anchor that comes up
-only once are dropped first.
+share. Equal sequences have equal anchors, so only those whose anchor comes up more
+than once are grouped. What is repeated is stored as files of sorted hashes, which
+tasks map into memory and look up text by text, so that no places are shuffled. These
+files grow with the number of repeated words and need that much page cache, nothing
+in the heap.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,15 +26,51 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.llm.storage import saved, slices
+from paylens.llm.storage import mapped, shared_folder, slices, write_array
 from paylens.llm.words import mix, run_hashes, scan
 from paylens.sources.tables import read_table
 
 _PLACE = np.uint64((1 << 24) - 1)
-#: A sequence under its anchor: 31 bits of its hash and whether the text had it before; steps from the previous one's start and end.
-_ITEM = np.dtype([("mark", "<u4"), ("start", "u1"), ("end", "u1")])
-_ANCHOR = "rank long, anchor long, at int, words int, start int, end int, items binary"
-_SPAN = ["rank", "start", "end", "at", "upto", "first"]
+
+
+class _Index:
+    """Sorted 64-bit keys with a value each, in files by ranges of the key."""
+
+    def __init__(self, table: DataFrame, name: str) -> None:
+        """Store ``table``: its columns are key and value."""
+        folder = shared_folder(table.sparkSession, name)
+        self.parts = parts = max(1, int(table.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+        def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held = [[c.to_numpy() for c in b.columns] for b in batches if b.num_rows]
+            if held:
+                keys, values = (np.concatenate(c) for c in list(zip(*held))[:2])
+                keys = keys.view(np.uint64)
+                order = np.argsort(keys)
+                file, part = uuid.uuid4().hex, int(held[0][2][0])
+                row = {"part": part, "keys": write_array(folder, f"{file}.keys", keys[order]), "ranks": write_array(folder, f"{file}.values", values[order])}
+                yield pa.RecordBatch.from_pylist([row], schema=pa.schema([("part", pa.int32()), ("keys", pa.string()), ("ranks", pa.string())]))
+
+        key, value = table.columns
+        part = F.shiftright(F.shiftrightunsigned(key, 48) * parts, 16).cast("int")
+        dealt = table.select(key, value, part.alias("part")).repartitionById(parts, F.col("part"))
+        self.files = {r.part: (r.keys, r.ranks) for r in dealt.mapInArrow(written, "part int, keys string, ranks string").collect()}  # one row per range
+
+    def opened(self) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+        return {part: (mapped(keys, "<u8"), mapped(values, "<i8")) for part, (keys, values) in self.files.items()}
+
+    def find(self, opened: dict[int, tuple[np.ndarray, np.ndarray]], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each key is there, and its value."""
+        found, out = np.zeros(len(keys), bool), np.zeros(len(keys), np.int64)
+        order = np.argsort(keys)
+        wanted = keys[order]
+        bounds = np.searchsorted((wanted >> np.uint64(48)) * np.uint64(self.parts) >> np.uint64(16), np.arange(self.parts + 1))
+        for part, (held, values) in opened.items():
+            mine = slice(bounds[part], bounds[part + 1])
+            at = np.minimum(np.searchsorted(held, wanted[mine]), len(held) - 1)
+            found[order[mine]] = held[at] == wanted[mine]
+            out[order[mine]] = values[at]
+        return found, out
 
 
 def _again(rows: np.ndarray, digests: np.ndarray, at: np.ndarray, apart: int) -> np.ndarray:
@@ -56,12 +96,12 @@ def _anchors(hashes: np.ndarray, min_words: int) -> np.ndarray:
     return np.minimum(least[: wide - width], least[width - wide :]) if width > wide else least
 
 
-def _filed(texts: list[str | None], min_words: int) -> tuple[np.ndarray, list[np.ndarray], np.ndarray, np.ndarray]:
-    """Lines, paragraphs and word sequences: text numbers, the columns of ``_ANCHOR`` up to ``end``, items and their bounds."""
+def _units(texts: list[str | None], min_words: int) -> list[np.ndarray]:
+    """Lines, paragraphs and word sequences: text, start, end, first word, word after the last, anchor, hash, whether the text had it before."""
     words = scan(texts)
     rows, n = words.rows, len(words.hashes)
     if not n:
-        return np.empty(0, np.int64), [np.empty(0, np.int64)] * 5, np.empty(0, _ITEM), np.zeros(1, np.int64)
+        return [np.empty(0, np.int64)] * 5 + [np.empty(0, np.uint64)] * 2 + [np.empty(0, bool)]
     line = np.cumsum(words.data == 10)[words.offsets[rows] + words.starts]
     whole = words.characters(np.arange(len(texts)), np.diff(words.offsets) - 1)
     other = np.append(rows[1:] != rows[:-1], True)  # the next word is in another text
@@ -80,60 +120,25 @@ def _filed(texts: list[str | None], min_words: int) -> tuple[np.ndarray, list[np
     order = np.argsort(at, kind="stable")
     at, upto = at[order], upto[order]
     digest = run_hashes(words.hashes, at, upto)
-    items = np.zeros(len(at), _ITEM)
-    items["mark"] = _again(rows[at], digest, at, 1)
-    table = [rows[at], digest.view(np.int64), at, upto - at, start[at], end[upto - 1]]
-    bounds = np.arange(len(at) + 1)
-
+    table = [rows[at], start[at], end[upto - 1], at, upto, digest, digest, _again(rows[at], digest, at, 1)]
     if n >= min_words:
         at = np.flatnonzero(rows[: n - min_words + 1] == rows[min_words - 1 :])
-        if len(at):
-            anchor = _anchors(words.hashes, min_words)[at]
-            digest = run_hashes(words.hashes, at, at + min_words)
-            begin, close = start[at], stop[at + min_words - 1]
-            steps = [np.append(0, np.diff(x)) for x in (begin, close)]
-            new = np.append(True, (anchor[1:] != anchor[:-1]) | (np.diff(at) > 1) | (np.diff(rows[at]) > 0))
-            new |= (steps[0] > 255) | (steps[1] > 255)
-            more = np.zeros(len(at), _ITEM)
-            more["mark"] = (digest >> np.uint64(33) << np.uint64(1)).astype(np.uint32) | _again(rows[at], digest, at, min_words)
-            more["start"], more["end"] = (np.where(new, 0, s) for s in steps)
-            top = np.flatnonzero(new)
-            columns = [rows[at], (anchor & ~_PLACE).view(np.int64), at, np.full(len(at), min_words), begin, close]
-            table = [np.concatenate([a, b[top]]) for a, b in zip(table, columns)]
-            bounds = np.concatenate([bounds, len(items) + np.append(top[1:], len(at))])
-            items = np.concatenate([items, more])
-    table[2] = table[2] - words.first[table[0]]
-    return table[0], table[1:], items, bounds
-
-
-def _unfolded(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """One row per line, paragraph or sequence: ``rank, start, end, at, upto, digest, again``."""
-    rank, anchor, at, words, start, end = (batch.column(i).to_numpy() for i in range(6))
-    held = batch.column(6).to_pylist()
-    items = np.frombuffer(b"".join(held), _ITEM)
-    counts = np.array([len(h) for h in held], np.int64) // _ITEM.itemsize
-    begun = np.cumsum(counts) - counts
-    row = np.repeat(np.arange(len(held)), counts)
-
-    def places(first: np.ndarray, steps: np.ndarray) -> np.ndarray:
-        total = np.cumsum(steps, dtype=np.int64)
-        return first[row] + total - total[begun][row]
-
-    at = at[row].astype(np.int64) + np.arange(len(row)) - begun[row]
-    digest = mix(anchor.view(np.uint64)[row] + mix((items["mark"] >> 1).astype(np.uint64)))
-    columns = [rank[row], places(start, items["start"]), places(end, items["end"]), at, at + words[row], digest.view(np.int64), (items["mark"] & 1).astype(bool)]
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [*_SPAN[:-1], "digest", "again"])
+        upto = at + min_words
+        digest = run_hashes(words.hashes, at, upto)
+        more = [rows[at], start[at], stop[upto - 1], at, upto, _anchors(words.hashes, min_words)[at], digest, _again(rows[at], digest, at, min_words)]
+        table = [np.concatenate(c) for c in zip(table, more)]
+    return table
 
 
 def _runs(cells: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """Join spans that overlap or touch: ``rank, start, end, at, upto`` of each run, and the texts that keep it."""
-    rank, start, end, at, upto, first = cells
-    text = np.cumsum(np.append(False, rank[1:] != rank[:-1])) << 40
+    """Join spans that overlap or touch: text, start, end, first word and word after the last of each run, and the texts that keep it."""
+    row, start, end, at, upto, first = cells
+    text = row << 40
     reach = np.maximum.accumulate(text + end)
     a = np.flatnonzero(np.append(True, (text + start)[1:] > reach[:-1]))
-    b = np.append(a[1:], len(rank))
+    b = np.append(a[1:], len(row))
     kept_in = [np.unique(first[x:y]) for x, y in zip(a.tolist(), b.tolist())]
-    return [rank[a], start[a], (reach - text)[b - 1], at[a], np.maximum.reduceat(upto, a)], kept_in
+    return [row[a], start[a], (reach - text)[b - 1], at[a], np.maximum.reduceat(upto, a)], kept_in
 
 
 def repeated_spans(docs: DataFrame, rank_column: str = "doc_id", text_column: str = "text", min_words: int = 20) -> DataFrame:
@@ -146,46 +151,45 @@ def repeated_spans(docs: DataFrame, rank_column: str = "doc_id", text_column: st
     rank keep theirs alike; null ranks and null or empty texts take no part.
     """
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def units(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+        """The units of some texts at a time, with ranks."""
         for batch in batches:
             for part in slices(batch, "text"):
-                row, (anchor, *places), items, bounds = _filed(part.column("text").to_pylist(), min_words)
-                buffers = [None, pa.py_buffer((bounds * _ITEM.itemsize).astype(np.int32)), pa.py_buffer(items.tobytes())]
-                columns = [pa.array(part.column("rank").to_numpy()[row]), pa.array(anchor), *(pa.array(p.astype(np.int32)) for p in places)]
-                names = [c.split()[0] for c in _ANCHOR.split(", ")]
-                yield pa.RecordBatch.from_arrays([*columns, pa.Array.from_buffers(pa.binary(), len(row), buffers)], names)
-
-    def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                yield _unfolded(batch)
-
-    source = docs.select(F.col(rank_column).cast("long").alias("rank"), F.col(text_column).alias("text"))
-    filed = saved(source.where("rank is not null").mapInArrow(cut, _ANCHOR), "text-anchors")
-    common = filed.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select(F.col("anchor").alias("common"))
-    likely = filed.join(common, F.col("anchor") == F.col("common")).select(filed.columns)
-    units = saved(likely.mapInArrow(unfold, "rank long, start long, end long, at long, upto long, digest long, again boolean"), "text-units")
-    firsts = units.groupBy("digest").agg(F.min("rank").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    spare = units.join(firsts, "digest").where("again or rank > first").select(*_SPAN)
-
-    def as_batch(runs: list[np.ndarray], kept_in: list[np.ndarray]) -> pa.RecordBatch:
-        rank, start, end, at, upto = runs
-        columns = [pa.array(c) for c in (rank, start, end, upto - at)]
-        return pa.RecordBatch.from_arrays([*columns, pa.array(kept_in, pa.list_(pa.int64()))], ["rank", "start", "end", "words", "kept_in"])
-
-    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [np.empty(0, np.int64)] * len(_SPAN)
-        for batch in batches:
-            cells = [np.concatenate([h, batch.column(i).to_numpy()]) for i, h in enumerate(held)]
-            if len(cells[0]):
-                runs, kept_in = _runs(cells)
-                yield as_batch([r[:-1] for r in runs], kept_in[:-1])
-                held = [*(np.repeat(r[-1:], len(kept_in[-1])) for r in runs), kept_in[-1]]  # the last run may go on in the next batch
-        if len(held[0]):
-            yield as_batch(*_runs(held))
-
-    ordered = spare.repartition("rank").sortWithinPartitions("rank", "start")
-    return ordered.mapInArrow(joined, "rank long, start long, end long, words long, kept_in array<long>")
+                found = _units(part.column("text").to_pylist(), min_words)
+                yield [part.column("rank").to_numpy()[found[0]], *found]
+
+    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, row, *_, anchor, _, _ in units(batches):
+            new = np.append(True, (anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1]))[: len(anchor)]
+            placed = anchor[new] & ~_PLACE
+            keys, n = np.unique(placed, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["anchor", "n"])
+
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files = common.opened()
+        for rank, *_, anchor, digest, _ in units(batches):
+            known = common.find(files, anchor & ~_PLACE)[0]
+            yield pa.RecordBatch.from_arrays([pa.array(digest[known].view(np.int64)), pa.array(rank[known])], ["digest", "rank"])
+
+    def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files = firsts.opened()
+        for rank, row, start, end, at, upto, _, digest, again in units(batches):
+            found, first = firsts.find(files, digest)
+            first = np.where(found, first, rank)
+            spare = np.flatnonzero(again | (first < rank))
+            if len(spare):
+                spare = spare[np.lexsort((start[spare], row[spare]))]
+                (text, *places, a, b), kept_in = _runs([c[spare] for c in (row, start, end, at, upto, first)])
+                ranks = rank[spare][np.searchsorted(row[spare], text)]
+                columns = [pa.array(c) for c in (ranks, *places, b - a)]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(kept_in, pa.list_(pa.int64()))], ["rank", "start", "end", "words", "kept_in"])
+
+    source = docs.select(F.col(rank_column).cast("long").alias("rank"), F.col(text_column).alias("text")).where("rank is not null")
+    counts = source.mapInArrow(anchors, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
+    common = _Index(counts.where("n > 1"), "common-anchors")
+    ranks = source.mapInArrow(likely, "digest long, rank long").groupBy("digest").agg(F.min("rank").alias("first"), F.max("rank").alias("last"))
+    firsts = _Index(ranks.where("first < last").drop("last"), "first-texts")
+    return source.mapInArrow(spans, "rank long, start long, end long, words long, kept_in array<long>")
 
 
 def without_spans(docs: DataFrame, spans: DataFrame, rank_column: str = "doc_id", text_column: str = "text") -> DataFrame:

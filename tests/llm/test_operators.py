@@ -258,8 +258,8 @@ def test_repeated_lines_and_exact_passages(spark):
     texts[3] = f"{fresh(5)}\n\n{block.replace(chr(10), ' ')}\n\n{fresh(5)}"  # the same paragraph on one line
     texts |= {10 + i: f"{fresh(10)} {p} {fresh(10)}" for i, p in enumerate(passages)}
     texts |= {50 + i: f"é {fresh(12)} {p}\n{fresh(9)}" for i, p in enumerate(passages)}
-    texts[90] = "the " * 100
-    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    texts |= {90: "the " * 100, 91: "Once more.", 92: "once  more."}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").coalesce(1)
     found = {}
     for x in repeats.repeated_spans(docs).collect():
         cut = texts[x["rank"]][x["start"] : x["end"]]
@@ -268,6 +268,7 @@ def test_repeated_lines_and_exact_passages(spark):
     assert sorted(found.pop(2)) == sorted([(line, [1]), (short.lower(), [1])])
     assert found.pop(3) == [(" ".join(block.split()), [1])]
     assert found.pop(90) == [(" ".join(["the"] * 80), [90])]
+    assert found.pop(92) == [("once more.", [91])]
     assert found == {50 + i: [(p, [10 + i])] for i, p in enumerate(passages)}
 
 
