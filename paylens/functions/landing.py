@@ -86,11 +86,11 @@ def csv_order_columns(fields: Column) -> list[Column]:
 
 # --------------------------------------------------------------------- JSON
 
-# The processing time is read as text, because the parser takes a bare year for a time.
-_JSON_SCHEMA = T.StructType(
+#: The processing time is read as text, because the parser takes a bare year for a time and rejects some offsets.
+PAYMENT_TEXT_SCHEMA = T.StructType(
     [T.StructField(f.name, T.StringType()) if f.name == "data_processamento" else f for f in PAYMENT_FILE_SCHEMA.fields]
-    + [T.StructField(CORRUPT, T.StringType())]
 )
+_JSON_SCHEMA = T.StructType([*PAYMENT_TEXT_SCHEMA.fields, T.StructField(CORRUPT, T.StringType())])
 _JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT,
@@ -109,15 +109,29 @@ def parse_iso_time(text: Column) -> Column:
     return F.regexp_extract(text, _ISO_TIME, 1).try_cast("timestamp_ntz")
 
 
+def _looks_like_object(line: Column) -> Column:
+    text = F.trim(line)
+    return text.startswith("{") & text.endswith("}")
+
+
+def is_one_object(line: Column) -> Column:
+    """Exactly one complete JSON object, with nothing before or after it but white space."""
+    # The functions stop reading where the first value ends. As an element of a list, a line with
+    # anything after its object gives another length, or no list; with an element after it, so
+    # does one that closes the list itself.
+    alone = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1
+    closed = F.json_array_length(F.concat(F.lit("["), line, F.lit(",0]"))) == 2
+    # They also take single quotes for double ones; the record parser can be told not to.
+    quoted = ~line.contains("'") | F.from_json(line, f"any string, {CORRUPT} string", _JSON_OPTIONS)[CORRUPT].isNull()
+    return _looks_like_object(line) & F.coalesce(alone & closed & quoted, F.lit(False))
+
+
 def json_problem(line: Column, record: Column) -> Column:
     """Why a JSON data line is malformed, or null when it is valid."""
-    text = F.trim(line)
     time = record.getField("data_processamento")
-    # Within brackets, a second object or trailing text makes another length or no array.
-    alone = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1
     return (
-        F.when(~(text.startswith("{") & text.endswith("}")), F.lit("not_an_object"))
-        .when(record.isNull() | ~F.coalesce(alone, F.lit(False)), F.lit("invalid_json"))
+        F.when(~_looks_like_object(line), F.lit("not_an_object"))
+        .when(record.isNull() | ~is_one_object(line), F.lit("invalid_json"))
         .when(record.getField(CORRUPT).isNotNull(), F.lit("bad_field_type"))
         .when(time.isNotNull() & parse_iso_time(time).isNull(), F.lit("bad_field_type"))
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.functions.landing import is_blank, json_field_drift as drift_of
+from paylens.functions.landing import is_blank, is_one_object, json_field_drift as drift_of
 from paylens.sources.landing import (
     ORDERS_KIND,
     PAYMENTS_KIND,
@@ -99,7 +99,7 @@ def json_field_drift(payment_lines: DataFrame) -> DataFrame:
     Over non-blank lines that are complete JSON objects (wrongly typed values allowed).
     """
     lines = payment_lines.where(~is_blank(F.col("line")))
-    objects = lines.where(F.json_object_keys("line").isNotNull() & F.trim("line").startswith("{") & F.trim("line").endswith("}"))
+    objects = lines.where(is_one_object(F.col("line")))
     drift = objects.select("source_file", F.explode(drift_of(F.col("line"))).alias("d"))
     return drift.groupBy(F.col("d.field").alias("field"), F.col("d.drift").alias("drift")).agg(
         F.count(F.lit(1)).alias("lines"), F.count_distinct("source_file").alias("files")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paylens.functions.predicates import is_legit_decline
@@ -151,3 +151,47 @@ def payment_method_variants(payments: DataFrame) -> DataFrame:
 
 def payment_method_variants_at(spark: SparkSession, folder: str) -> DataFrame:
     return payment_method_variants(read_payments(spark, folder))
+
+
+def decline_rate_vs_baseline(payments: DataFrame, days: int = 28) -> DataFrame:
+    """Each day's decline rate per canonical payment method beside that of the ``days`` calendar days before it.
+
+    The baseline pools the attempts of those days, so a day counts by its attempts and one
+    without any adds nothing. Copies of a message count once; spellings of a method share its rows.
+    """
+    known = payments.where(F.col("processed_at").isNotNull() & F.col("approved").isNotNull())
+    by_spelling = distinct_payments(known).groupBy("payment_method", F.to_date("processed_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("attempts"), F.count_if(~F.col("approved")).alias("declined")
+    )
+    daily = by_spelling.groupBy(canonical_method("payment_method").alias("payment_method"), "day").agg(
+        F.sum("attempts").alias("attempts"), F.sum("declined").alias("declined")
+    )
+    before = Window.partitionBy("payment_method").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
+    base = F.coalesce(F.sum("attempts").over(before), F.lit(0))
+    return daily.select(
+        "payment_method",
+        "day",
+        "attempts",
+        "declined",
+        (F.col("declined") / F.col("attempts")).alias("decline_rate"),
+        base.alias("baseline_attempts"),
+        F.when(base > 0, F.sum("declined").over(before) / base).alias("baseline_rate"),
+    )
+
+
+def decline_rate_vs_baseline_at(spark: SparkSession, folder: str, days: int = 28) -> DataFrame:
+    return decline_rate_vs_baseline(read_payments(spark, folder), days)
+
+
+DECLINE_RATE_VS_BASELINE_SQL = """
+WITH p AS (SELECT DISTINCT * FROM payment_attempts WHERE processed_at IS NOT NULL AND approved IS NOT NULL),
+d AS (SELECT replace(upper(strip_accents(trim(payment_method))) || '.', 'CARTAO.', 'CARTAO_CREDITO.') AS m,
+             CAST(processed_at AS DATE) AS day, approved FROM p),
+g AS (SELECT rtrim(m, '.') AS payment_method, day, count(*) AS attempts, count(*) FILTER (WHERE NOT approved) AS declined
+      FROM d GROUP BY m, day)
+SELECT payment_method, day, attempts, declined, declined / attempts AS decline_rate,
+       coalesce(sum(attempts) OVER w, 0)::BIGINT AS baseline_attempts,
+       sum(declined) OVER w / sum(attempts) OVER w AS baseline_rate
+FROM g
+WINDOW w AS (PARTITION BY payment_method ORDER BY day RANGE BETWEEN INTERVAL 28 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING)
+"""

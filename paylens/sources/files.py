@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paylens.schemas import ORDER_COLUMNS, ORDER_FILE_FIELDS, PAYMENT_COLUMNS, PAYMENT_FILE_SCHEMA
+from paylens.functions.landing import PAYMENT_TEXT_SCHEMA, parse_iso_time
+from paylens.schemas import ORDER_COLUMNS, ORDER_FILE_FIELDS, PAYMENT_COLUMNS
 
 ORDER_FILE_SCHEMA = T.StructType(
     [
@@ -48,15 +49,20 @@ def read_orders_csv(
 
 
 def read_payments_json(spark: SparkSession, path: str) -> DataFrame:
-    """Payment JSON Lines files at ``path``, fields bound by exact name."""
-    df = spark.read.schema(PAYMENT_FILE_SCHEMA).option("mode", "FAILFAST").json(path)
-    fraud = F.col("avaliacao_fraude")
+    """Payment JSON Lines files at ``path``, fields bound by exact name.
+
+    A processing time may end in an offset, which is left out: the clock time stays as written.
+    """
+    df = spark.read.schema(PAYMENT_TEXT_SCHEMA).option("mode", "FAILFAST").json(path)
+    fraud, text = F.col("avaliacao_fraude"), F.col("data_processamento")
+    time = parse_iso_time(text)
+    malformed = F.raise_error(F.concat(F.lit("Malformed processing time: "), text)).cast("timestamp_ntz")
     return df.select(
         F.col("id_pedido").alias("order_id"),
         F.col("forma_pagamento").alias("payment_method"),
         F.col("valor_pagamento").alias("amount"),
         F.col("status").alias("approved"),
-        F.col("data_processamento").alias("processed_at"),
+        F.when(text.isNotNull() & time.isNull(), malformed).otherwise(time).alias("processed_at"),
         F.when(fraud.isNotNull(), F.struct(fraud["fraude"].alias("is_fraud"), fraud["score"].alias("score"))).alias(
             "fraud_check"
         ),

@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 
 from paylens.schemas import ORDER_COLUMNS, PAYMENT_COLUMNS
 from paylens.sources.files import read_orders_csv, read_payments_json, validate
+from paylens.sources.landing import parse_payment_lines, read_landing_lines
 
 HEADER = "id_pedido;produto;valor_unitario;quantidade;data_criacao;uf;id_cliente"
 
@@ -65,6 +66,22 @@ def test_payments_json(spark, tmp_dir):
     assert rows["7"].approved is None and rows["7"].fraud_check is None
 
 
+@pytest.mark.parametrize("offset", ["", "Z", "-03:00", "+0530"])
+def test_offsets_of_payment_times_are_left_out(spark, tmp_dir, offset):
+    line = f'{{"id_pedido": "o1", "data_processamento": "2025-01-02T03:04:05{offset}"}}'
+    write_gz(f"{tmp_dir}/pagamentos/a.json.gz", [line])
+    assert read_payments_json(spark, f"{tmp_dir}/pagamentos").first().processed_at == dt.datetime(2025, 1, 2, 3, 4, 5)
+    lines = parse_payment_lines(read_landing_lines(spark, f"{tmp_dir}/pagamentos"))
+    assert lines.first().processed_at == dt.datetime(2025, 1, 2, 3, 4, 5)
+
+
+def test_payment_time_that_is_none_fails_the_read(spark, tmp_dir):
+    # Made-up malformed message for the test.
+    write_gz(f"{tmp_dir}/pagamentos/a.json.gz", ['{"id_pedido": "o1", "data_processamento": "ontem"}'])
+    with pytest.raises(Exception, match="Malformed processing time"):
+        validate(read_payments_json(spark, f"{tmp_dir}/pagamentos"))
+
+
 def test_payments_json_fails_fast(spark, tmp_dir):
     # Made-up malformed message for the test: a boolean sent as text.
     write_gz(f"{tmp_dir}/pagamentos/a.json.gz", ['{"id_pedido": "o1", "status": "false"}'])

@@ -73,6 +73,17 @@ def test_parsed_payments(spark):
     assert drift[("status", "missing")] == 4  # lines 2, 3, 7 and 8
 
 
+@pytest.mark.parametrize(
+    "line",
+    # Made-up corrupt lines for the test: more than one value, text after the object, quotes of the wrong kind.
+    ['{"id_pedido":"a"}{"id_pedido":"b"}', "{'id_pedido':'a'}", '{"id_pedido":"a"} x }', '{"id_pedido":"a"}}', '{"id_pedido":"a"}],{"x":1}', '{"id_pedido":"a"},{"x":1}'],
+)
+def test_only_one_complete_object_is_a_message(spark, line):
+    df = spark.createDataFrame([("p/f", 1, line), ("p/f", 2, '{"id_pedido": "it\'s", "canal": [{"a": 1}]} ')], LINES)
+    assert [r.order_id for r in parse_payment_lines(df).collect()] == ["it's"]
+    assert {r.lines for r in json_field_drift(df).collect()} == {1}
+
+
 def test_order_line_rules_on_built_lines(spark):
     # Made-up landing lines for the test, one per rule.
     header = R.HEADER

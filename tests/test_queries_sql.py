@@ -2,7 +2,7 @@
 
 import pytest
 
-from paylens.plans import customers, orders, payments, quality, report, revenue, states, steps
+from paylens.plans import customers, orders, payments, quality, report, retries, revenue, settlement, states, steps
 from tests.oracle import assert_matches_sql
 
 CASES = [
@@ -54,6 +54,11 @@ CASES = [
     (steps.sort_report_at, steps.SORT_REPORT_SQL),
     (steps.order_year_at, steps.ORDER_YEAR_SQL),
     (steps.decline_truth_table_at, steps.DECLINE_TRUTH_TABLE_SQL),
+    (retries.payment_velocity_at, retries.PAYMENT_VELOCITY_SQL),
+    (retries.retry_method_switches_at, retries.RETRY_METHOD_SWITCHES_SQL),
+    (payments.decline_rate_vs_baseline_at, payments.DECLINE_RATE_VS_BASELINE_SQL),
+    (settlement.order_settlement_at, settlement.ORDER_SETTLEMENT_SQL),
+    (settlement.lost_revenue_bridge_at, settlement.LOST_REVENUE_BRIDGE_SQL),
 ]
 
 
