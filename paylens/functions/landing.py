@@ -104,9 +104,21 @@ def json_record(line: Column) -> Column:
     return F.from_json(line, _JSON_SCHEMA, _JSON_OPTIONS)
 
 
-def parse_iso_time(text: Column) -> Column:
-    """An ISO date and time as TIMESTAMP_NTZ, its offset left out (null if the text is no such time)."""
-    return F.regexp_extract(text, _ISO_TIME, 1).try_cast("timestamp_ntz")
+def parse_iso_time(text: Column, zone: str | None = None) -> Column:
+    """An ISO date and time as TIMESTAMP_NTZ (null if the text is no such time).
+
+    Without a ``zone`` an offset is left out and the clock time stays as written. With one,
+    a time that has an offset becomes the same instant on that zone's wall clock.
+    """
+    clock = F.regexp_extract(text, _ISO_TIME, 1).try_cast("timestamp_ntz")
+    if zone is None:
+        return clock
+    offset = F.regexp_extract(text, _ISO_TIME, 4)
+    digits = F.regexp_replace(offset, "[^0-9]", "")
+    minutes = F.substring(digits, 1, 2).try_cast("int") * 60 + F.substring(digits, 3, 2).try_cast("int")
+    ahead = F.when(offset == "Z", 0).when(offset.startswith("-"), -minutes).otherwise(minutes)
+    utc = F.timestamp_add("MINUTE", -ahead, clock)
+    return F.when(offset == "", clock).otherwise(F.convert_timezone(F.lit("UTC"), F.lit(zone), utc))
 
 
 def _looks_like_object(line: Column) -> Column:
@@ -137,15 +149,15 @@ def json_problem(line: Column, record: Column) -> Column:
     )
 
 
-def json_payment_columns(record: Column) -> list[Column]:
-    """Typed payment columns from the parsed record."""
+def json_payment_columns(record: Column, zone: str | None = None) -> list[Column]:
+    """Typed payment columns from the parsed record; ``zone`` as in :func:`parse_iso_time`."""
     fraud = record.getField("avaliacao_fraude")
     return [
         record.getField("id_pedido").alias("order_id"),
         record.getField("forma_pagamento").alias("payment_method"),
         record.getField("valor_pagamento").alias("amount"),
         record.getField("status").alias("approved"),
-        parse_iso_time(record.getField("data_processamento")).alias("processed_at"),
+        parse_iso_time(record.getField("data_processamento"), zone).alias("processed_at"),
         F.when(
             fraud.isNotNull(),
             F.struct(fraud.getField("fraude").alias("is_fraud"), fraud.getField("score").alias("score")),

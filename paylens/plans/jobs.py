@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from paylens import DEFAULT_YEAR
 from paylens.plans.report import decline_report, empty_state_as_null, stage_row_counts
 from paylens.schemas import ORDER_COLUMNS, PAYMENT_COLUMNS
-from paylens.sinks import write_report
+from paylens.sinks import next_version, write_report
 from paylens.sources.landing import (
     LINE_COLUMNS,
     ORDERS_KIND,
@@ -66,6 +66,8 @@ class JobSettings:
     source_names: bool = False
     # Report columns to split the output into folders by, such as ("state",).
     partition_by: tuple[str, ...] = ()
+    # Write every run's output beside the earlier ones (see ``paylens.sinks``) instead of over the last.
+    versions: bool = False
 
     @classmethod
     def from_dict(cls, d: dict) -> "JobSettings":
@@ -75,7 +77,7 @@ class JobSettings:
         folder), ``paths.output``, optional ``paths.quarantine`` and
         ``paths.counts``; ``file_options.pedidos_csv.header`` and ``.sep``;
         ``year``; ``source_names``; ``partition_by`` (a list of
-        report columns). Missing required keys raise ``KeyError``.
+        report columns); ``versions``. Missing required keys raise ``KeyError``.
         """
         paths = d["paths"]
         csv_opts = d.get("file_options", {}).get("pedidos_csv", {})
@@ -90,6 +92,7 @@ class JobSettings:
             counts_path=paths.get("counts"),
             source_names=bool(d.get("source_names", False)),
             partition_by=tuple(d.get("partition_by", ())),
+            versions=bool(d.get("versions", False)),
         )
 
     @classmethod
@@ -103,13 +106,14 @@ class JobSettings:
         return cls.from_dict(yaml.safe_load(text))
 
 
-def _read_sources(spark: SparkSession, settings: JobSettings) -> tuple[DataFrame, DataFrame]:
+def read_sources(spark: SparkSession, settings: JobSettings, zone: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Classified and parsed order and payment lines, persisted; ``zone`` as in ``payment_line_records``."""
     orders = order_line_records(
         read_landing_lines(spark, settings.orders_path),
         header=settings.csv_header,
         sep=settings.csv_sep,
     )
-    payments = payment_line_records(read_landing_lines(spark, settings.payments_path))
+    payments = payment_line_records(read_landing_lines(spark, settings.payments_path), zone)
     # Parsed once, used by the validation pass, the stage counts and the write.
     return orders.persist(StorageLevel.MEMORY_AND_DISK), payments.persist(StorageLevel.MEMORY_AND_DISK)
 
@@ -149,16 +153,17 @@ def _valid_orders(records: DataFrame) -> DataFrame:
     return records.where((F.col("role") == "data") & F.col("problem").isNull()).select(*ORDER_COLUMNS)
 
 
-def _valid_payments(records: DataFrame) -> DataFrame:
+def valid_payments(records: DataFrame) -> DataFrame:
     return records.where((F.col("role") == "data") & F.col("problem").isNull()).select(*PAYMENT_COLUMNS)
 
 
 def _write(orders: DataFrame, payments: DataFrame, settings: JobSettings) -> None:
     if "state" in settings.partition_by:
         orders = empty_state_as_null(orders)
+    report = decline_report(orders, payments, settings.year)
     write_report(
-        decline_report(orders, payments, settings.year),
-        settings.output_path,
+        report,
+        next_version(report.sparkSession, settings.output_path) if settings.versions else settings.output_path,
         partition_by=settings.partition_by,
         source_names=settings.source_names,
     )
@@ -166,7 +171,7 @@ def _write(orders: DataFrame, payments: DataFrame, settings: JobSettings) -> Non
 
 def run_decline_report_job(spark: SparkSession, settings: JobSettings) -> dict:
     """Fail-fast job. Raises ``MalformedInputError`` (writing nothing) on any malformed line."""
-    orders, payments = _read_sources(spark, settings)
+    orders, payments = read_sources(spark, settings)
     try:
         counts = _source_counts(orders, payments)
         bad = sum(c["quarantined"] for c in counts)
@@ -181,7 +186,7 @@ def run_decline_report_job(spark: SparkSession, settings: JobSettings) -> dict:
                 f"{bad} malformed landing lines; first at {first.source_file}:{first.line_no} ({first.problem})"
             )
         _log_sources(counts)
-        o, p = _valid_orders(orders), _valid_payments(payments)
+        o, p = _valid_orders(orders), valid_payments(payments)
         stages = _log_stages(o, p, settings.year)
         _write(o, p, settings)
         return {"sources": counts, "stages": stages}
@@ -193,6 +198,37 @@ def run_decline_report_job(spark: SparkSession, settings: JobSettings) -> dict:
 EXPECTED_HEADER_REASON = "unexpected_header"
 
 
+def sorted_out(orders: DataFrame, payments: DataFrame, csv_header: bool) -> tuple[DataFrame, F.Column, DataFrame]:
+    """The order lines, a condition for those to set aside, and the quarantine of both sources.
+
+    Set aside are malformed lines and whole CSV files with an unexpected header.
+    """
+    if csv_header:
+        # Files whose first line is not the expected header, joined back by
+        # name: a join (split by adaptive execution if one file is huge)
+        # rather than a window that would hold a whole file in one task.
+        bad_files = (
+            orders.where((F.col("line_no") == 1) & ~F.col("is_expected_header"))
+            .select("source_file")
+            .distinct()
+            .withColumn("bad_header", F.lit(True))
+        )
+        orders = orders.join(bad_files, "source_file", "left").withColumn("file_ok", F.col("bad_header").isNull()).drop("bad_header")
+    else:
+        orders = orders.withColumn("file_ok", F.lit(True))
+    order_bad = ~F.col("file_ok") | F.col("problem").isNotNull()
+    quarantine = orders.where(order_bad).select(
+        *LINE_COLUMNS,
+        F.lit(ORDERS_KIND).alias("kind"),
+        F.when(~F.col("file_ok"), F.lit(EXPECTED_HEADER_REASON)).otherwise(F.col("problem")).alias("reason"),
+    ).unionByName(
+        payments.where(F.col("problem").isNotNull()).select(
+            *LINE_COLUMNS, F.lit(PAYMENTS_KIND).alias("kind"), F.col("problem").alias("reason")
+        )
+    )
+    return orders, order_bad, quarantine
+
+
 def run_decline_report_job_with_quarantine(spark: SparkSession, settings: JobSettings) -> dict:
     """Quarantining job: malformed lines and wrongly headed CSV files are set aside, the rest reported.
 
@@ -203,37 +239,13 @@ def run_decline_report_job_with_quarantine(spark: SparkSession, settings: JobSet
     """
     if not settings.quarantine_path:
         raise ValueError("the quarantine job needs settings.quarantine_path")
-    orders, payments = _read_sources(spark, settings)
+    orders, payments = read_sources(spark, settings)
     try:
-        if settings.csv_header:
-            # Files whose first line is not the expected header, joined back by
-            # name: a join (split by adaptive execution if one file is huge)
-            # rather than a window that would hold a whole file in one task.
-            bad_files = (
-                orders.where((F.col("line_no") == 1) & ~F.col("is_expected_header"))
-                .select("source_file")
-                .distinct()
-                .withColumn("bad_header", F.lit(True))
-            )
-            orders = orders.join(bad_files, "source_file", "left").withColumn(
-                "file_ok", F.col("bad_header").isNull()
-            ).drop("bad_header")
-        else:
-            orders = orders.withColumn("file_ok", F.lit(True))
-        order_bad = ~F.col("file_ok") | F.col("problem").isNotNull()
-        quarantine = orders.where(order_bad).select(
-            *LINE_COLUMNS,
-            F.lit(ORDERS_KIND).alias("kind"),
-            F.when(~F.col("file_ok"), F.lit(EXPECTED_HEADER_REASON)).otherwise(F.col("problem")).alias("reason"),
-        ).unionByName(
-            payments.where(F.col("problem").isNotNull()).select(
-                *LINE_COLUMNS, F.lit(PAYMENTS_KIND).alias("kind"), F.col("problem").alias("reason")
-            )
-        )
+        orders, order_bad, quarantine = sorted_out(orders, payments, settings.csv_header)
         counts = _source_counts(orders, payments, order_bad)
         _log_sources(counts)
         o = orders.where((F.col("role") == "data") & ~order_bad).select(*ORDER_COLUMNS)
-        p = _valid_payments(payments)
+        p = valid_payments(payments)
         stages = _log_stages(o, p, settings.year)
         quarantine.write.mode("overwrite").parquet(settings.quarantine_path)
         if settings.counts_path:

@@ -23,6 +23,7 @@ from paylens.functions.landing import (
     json_record,
 )
 from paylens.schemas import ORDER_COLUMNS, ORDER_FILE_HEADER, PAYMENT_COLUMNS
+from paylens.session import saved
 
 ORDERS_KIND = "orders_csv"
 PAYMENTS_KIND = "payments_json"
@@ -59,7 +60,9 @@ def number_file_lines(rows: DataFrame) -> DataFrame:
     Rows of one block (a file split) are consecutive within one partition and
     in file order, so ``monotonically_increasing_id`` counts them. A table of
     one row per block (its row count and first id) gives, by running sums over
-    the blocks of a file, the number of lines before each block. The text
+    the blocks of a file, the number of lines before each block. That table is
+    stored first, so Spark knows its size and sends it to the lines instead of
+    shuffling them, unless there are very many blocks. The text
     source reads the same files into the same partitions on every pass, so
     both passes see the same ids.
     """
@@ -68,11 +71,14 @@ def number_file_lines(rows: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("__rows"), F.min("__id").alias("__first")
     )
     before = Window.partitionBy("source_file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.select(
-        F.col("source_file").alias("__file"),
-        F.col("block").alias("__block"),
-        "__first",
-        F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__before"),
+    offsets = saved(
+        blocks.select(
+            F.col("source_file").alias("__file"),
+            F.col("block").alias("__block"),
+            "__first",
+            F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__before"),
+        ),
+        "file-parts",
     )
     joined = tagged.join(offsets, (F.col("source_file") == F.col("__file")) & (F.col("block") == F.col("__block")))
     return joined.select(
@@ -109,8 +115,11 @@ def order_line_records(lines: DataFrame, *, header: bool = True, sep: str = ";")
     )
 
 
-def payment_line_records(lines: DataFrame) -> DataFrame:
-    """Classify and parse payment JSON lines (``role`` is 'blank' or 'data')."""
+def payment_line_records(lines: DataFrame, zone: str | None = None) -> DataFrame:
+    """Classify and parse payment JSON lines (``role`` is 'blank' or 'data').
+
+    With a ``zone``, processing times that carry an offset are moved to its wall clock.
+    """
     record = json_record(F.col("line"))
     staged = lines.select(
         *LINE_COLUMNS,
@@ -121,7 +130,7 @@ def payment_line_records(lines: DataFrame) -> DataFrame:
         *LINE_COLUMNS,
         "role",
         F.when(F.col("role") == "data", json_problem(F.col("line"), F.col("record"))).alias("problem"),
-        *json_payment_columns(F.col("record")),
+        *json_payment_columns(F.col("record"), zone),
     )
 
 

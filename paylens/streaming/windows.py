@@ -37,6 +37,19 @@ def hourly_decline_windows(payment_stream: DataFrame, max_delay: str = "2 hours"
     )
 
 
+def with_late_attempts(windows: DataFrame, payments: DataFrame) -> DataFrame:
+    """Closed windows with ``late``: how many of ``payments`` came after their window had closed.
+
+    ``payments`` are all messages that the stream has taken in, so this tells whether the delay
+    that the windows wait for fits the way files really arrive.
+    """
+    hour = F.window(wall_clock_instant("processed_at"), "1 hour")
+    total = payments.where(F.col("processed_at").isNotNull()).groupBy(instant_wall_clock(hour["start"]).alias("window_start")).agg(
+        F.count(F.lit(1)).alias("all")
+    )
+    return windows.join(total, "window_start").select(*windows.columns, (F.col("all") - F.col("attempts")).alias("late"))
+
+
 def start_hourly_windows_stream(
     payment_stream: DataFrame,
     output_path: str,

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["purchase_orders", "payment_attempts", "br_states", "order_csv_lines", "payment_json_lines"]
+TABLES = ["purchase_orders", "payment_attempts", "br_states", "order_csv_lines", "payment_json_lines", "payment_arrivals"]
 
 
 def duck(sql: str, folder: str) -> pd.DataFrame:

@@ -16,9 +16,13 @@ from paylens.plans.jobs import (
     run_decline_report_job,
     run_decline_report_job_with_quarantine,
 )
-from paylens.plans.report import read_report
-from paylens.schemas import REPORT_SCHEMA
-from paylens.sinks import write_report
+from paylens.plans.ledger import run_payment_ledger_job
+from paylens.plans.lost_orders import lost_orders, refresh_lost_orders
+from paylens.plans.report import decline_report, read_report
+from paylens.schemas import ORDERS_SCHEMA, PAYMENTS_SCHEMA, REPORT_SCHEMA
+from paylens.sinks import latest_version, next_version, write_report
+from paylens.sources.landing import read_landing_lines
+from paylens.sources.stored import decline_report_stored, store_by_order
 
 HEADER = "id_pedido;produto;valor_unitario;quantidade;data_criacao;uf;id_cliente"
 
@@ -201,7 +205,6 @@ def test_source_names_on_write(spark, tmp_dir):
 
 def test_null_and_empty_states_share_one_sorted_folder(spark, tmp_dir):
     from paylens.plans.report import decline_report_partitioned
-    from paylens.schemas import ORDERS_SCHEMA, PAYMENTS_SCHEMA
 
     day = dt.datetime(2025, 7, 1)
     orders = [(f"{s}{m}", "Bule", 1.0, 1, day, s, 1) for s in (None, "") for m in "ABC"]
@@ -231,3 +234,98 @@ def test_partitioned_report_files_are_sorted(spark, small, tmp_dir):
         rows = pq.ParquetFile(f).read().to_pylist()
         keys = [((r["payment_method"] is not None, r["payment_method"] or ""), r["created_at"]) for r in rows]
         assert keys == sorted(keys), f
+
+
+def test_a_write_that_fails_leaves_the_old_version_readable(spark, tmp_dir):
+    path = f"{tmp_dir}/report"
+    assert latest_version(spark, path) is None
+    s = dataclasses.replace(landing(tmp_dir), output_path=path, versions=True)
+    run_decline_report_job(spark, s)
+    first = latest_version(spark, path)
+    rows = spark.range(0, 100, 1, 4).selectExpr("id", "if(id < 99, id, raise_error('lost')) AS value")
+    with pytest.raises(Exception, match="lost"):
+        write_report(rows, next_version(spark, path))
+    assert latest_version(spark, path) == first and read_report(spark, first).count() == 3
+    run_decline_report_job(spark, s)
+    assert latest_version(spark, path) > first and read_report(spark, first).count() == 3
+
+
+def test_ledger_in_local_time_whatever_the_order_of_lines(spark, tmp_dir):
+    # Made-up payment messages for the test; the first three are one instant, and the first is sent twice.
+    times = ["2025-07-01T12:00:00Z", "2025-07-01T09:00:00-03:00", "2025-07-01T09:00:00", "2025-07-01T01:30:00+0530", None]
+    lines = [payment_line(f"p{i}", "PIX", 1.0, i % 2 == 0, when=t) for i, t in enumerate(times)] + ["", "{broken"]
+    orders = ["p0;Bule;1.00;1;2025-06-01T10:00:00;SP;7", "p0;Bule;1.00;2;2025-06-02T10:00:00;RJ;8"]
+    written = []
+    for run, session_zone in enumerate(["UTC", "Asia/Tokyo"]):
+        root = f"{tmp_dir}/{run}"
+        write_gz(f"{root}/pedidos/a.csv.gz", [HEADER, *orders[:: 1 - 2 * run]])
+        write_gz(f"{root}/pagamentos/{run}.json.gz", lines[:: 1 - 2 * run])
+        write_gz(f"{root}/pagamentos/z{run}.json.gz", lines[:1])
+        spark.conf.set("spark.sql.session.timeZone", session_zone)
+        s = JobSettings(f"{root}/pedidos", f"{root}/pagamentos", f"{root}/ledger", quarantine_path=f"{root}/bad")
+        run_payment_ledger_job(spark, s)
+        run_payment_ledger_job(spark, s)
+        written.append({r.order_id: r for r in spark.read.parquet(s.output_path).collect()})
+        assert [r.line for r in spark.read.parquet(s.quarantine_path).collect()] == ["{broken"]
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert written[0] == written[1]
+    nine = dt.datetime(2025, 7, 1, 9)
+    assert [written[0][f"p{i}"].processed_at for i in range(5)] == [nine, nine, nine, dt.datetime(2025, 6, 30, 17), None]
+    p0, p1 = written[0]["p0"], written[0]["p1"]
+    assert (p0.copies, p0.known_order, p0.state, p0.created_at, p0.customer_id) == (2, True, "RJ", dt.datetime(2025, 6, 2, 10), 8)
+    assert (p1.copies, p1.known_order, p1.state) == (1, False, None)
+
+
+def test_lost_orders_by_file_together_or_again(spark, tmp_dir):
+    t = [dt.datetime(2025, 5, 1, h) for h in range(5)]
+    no, fraud = (False, 0.1), (True, 0.9)
+    # Arrival, order, amount, approved, fraud check.
+    messages = [
+        (t[0], "stays", 5.0, False, no), (t[1], "stays", 9.0, False, no), (t[2], "stays", 9.0, False, no),
+        (t[0], "paid", None, False, no), (t[3], "paid", 1.0, True, None), (t[4], "paid", 2.0, False, no),
+        (t[1], "same file", 1.0, False, no), (t[1], "same file", 1.0, True, no),
+        (t[0], "paid first", 1.0, True, no), (t[2], "paid first", 1.0, False, no),
+        (t[0], "fraud", 1.0, False, fraud), (t[0], "unknown", 1.0, None, no), (t[0], None, 1.0, False, no),
+    ]
+    df = spark.createDataFrame(
+        [(a, o, "PIX", m, ok, a, f) for a, o, m, ok, f in messages],
+        "arrived_at timestamp_ntz, order_id string, payment_method string, amount double, approved boolean, processed_at timestamp_ntz, fraud_check struct<is_fraud boolean, score double>",
+    )
+    expected = {("stays", t[0], None, 9.0), ("paid", t[0], t[3], 2.0)}
+    refresh_lost_orders(df, f"{tmp_dir}/at-once")
+    for last in t:
+        refresh_lost_orders(df.where(df.arrived_at <= last), f"{tmp_dir}/one-by-one")
+        refresh_lost_orders(df.where(df.arrived_at <= last), f"{tmp_dir}/one-by-one")
+    for store in ("at-once", "one-by-one"):
+        assert {tuple(r) for r in lost_orders(spark, f"{tmp_dir}/{store}").collect()} == expected
+    broken = df.withColumn("amount", df.amount / 0).withColumn("arrived_at", df.arrived_at + dt.timedelta(days=1))
+    with pytest.raises(Exception):
+        refresh_lost_orders(broken, f"{tmp_dir}/at-once")
+    assert {tuple(r) for r in lost_orders(spark, f"{tmp_dir}/at-once").collect()} == expected
+
+
+def test_stored_tables_join_without_a_shuffle(spark, tmp_dir):
+    day = dt.datetime(2025, 7, 1)
+    orders = [(f"o{i}", "Bule", 1.0, 1, day, "SP", i) for i in range(200)] + [(None, "Bule", 1.0, 1, day, "SP", 0)]
+    payments = [(f"o{i % 250}", "PIX", float(i), False, day, (False, 0.1)) for i in range(400)]
+    payments += [("o7", "PIX", float(i), False, day, (False, 0.1)) for i in range(300)] + [(None, "PIX", 1.0, False, day, (False, 0.1))]
+    o, p = spark.createDataFrame(orders, ORDERS_SCHEMA), spark.createDataFrame(payments, PAYMENTS_SCHEMA)
+    store_by_order(o, p, "by_order", 4)
+    assert {r.order_id for r in spark.table("by_order_payments_apart").collect()} == {"o7", None}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        from paylens.plans.report import decline_report_rows
+
+        plan = decline_report_rows(spark.table("by_order_orders"), spark.table("by_order_payments"))._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        assert decline_report_stored(spark, "by_order").collect() == decline_report(o, p).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_line_numbers_do_not_shuffle_the_lines(spark, tmp_dir):
+    write_gz(f"{tmp_dir}/pedidos/a.csv.gz", ["x", "", "y"])
+    lines = read_landing_lines(spark, f"{tmp_dir}/pedidos")
+    assert sorted((r.line_no, r.line) for r in lines.collect()) == [(1, "x"), (2, ""), (3, "y")]
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan

@@ -2,7 +2,7 @@
 
 import pytest
 
-from paylens.plans import customers, orders, payments, quality, report, retries, revenue, settlement, states, steps
+from paylens.plans import customers, lost_orders, orders, payments, quality, report, retries, revenue, settlement, states, steps
 from tests.oracle import assert_matches_sql
 
 CASES = [
@@ -58,6 +58,7 @@ CASES = [
     (retries.retry_method_switches_at, retries.RETRY_METHOD_SWITCHES_SQL),
     (payments.decline_rate_vs_baseline_at, payments.DECLINE_RATE_VS_BASELINE_SQL),
     (settlement.order_settlement_at, settlement.ORDER_SETTLEMENT_SQL),
+    (lost_orders.lost_orders_at, lost_orders.LOST_ORDERS_SQL),
     (settlement.lost_revenue_bridge_at, settlement.LOST_REVENUE_BRIDGE_SQL),
 ]
 

@@ -11,7 +11,7 @@ from paylens.streaming.dedup import start_dedup_stream
 from paylens.streaming.ingest import read_ingested_payments, start_payment_ingest
 from paylens.streaming.report import read_totals_by_state, start_decline_report_stream, start_totals_by_state_stream
 from paylens.streaming.sources import read_payment_stream
-from paylens.streaming.windows import start_hourly_windows_stream
+from paylens.streaming.windows import start_hourly_windows_stream, with_late_attempts
 from tests.test_jobs_and_sinks import payment_line, write_gz
 
 T = dt.datetime(2025, 3, 14, 10, 0)
@@ -81,6 +81,29 @@ def test_hourly_windows_close_and_drop_late_rows(spark, tmp_dir):
     assert rows[0].window_end == T + dt.timedelta(hours=1)
 
 
+def test_windows_close_as_files_really_arrive(spark, tmp_dir):
+    """Closed windows and late attempts against a plain model of the watermark."""
+    hour, delay = dt.timedelta(hours=1), dt.timedelta(hours=2)
+    # Minutes of each message, file by file: in time, late within the delay, late beyond it, on the hour.
+    files = [[1, 59, 60], [30, 61, 185], [5, 119, 180, 240], [62, 200, 241, 420], [100, 239, 300, 600], [601]]
+    counted, closed, seen = {}, {}, dt.datetime.min + delay
+    for minutes in files:
+        times = [T + dt.timedelta(minutes=m) for m in minutes]
+        for t in times:
+            start = t.replace(minute=0)
+            if start + hour > seen - delay:
+                counted[start] = counted.get(start, 0) + 1
+        seen = max(seen, *times)
+        closed.update({s: n for s, n in counted.items() if s + hour <= seen - delay})
+        rows = [("a", "PIX", 1.0, False, t, None) for t in times]
+        spark.createDataFrame(rows, PAYMENTS_SCHEMA).write.mode("append").parquet(f"{tmp_dir}/source")
+        start_hourly_windows_stream(read_payment_stream(spark, f"{tmp_dir}/source"), f"{tmp_dir}/out", f"{tmp_dir}/ck").awaitTermination()
+    every = [(T + dt.timedelta(minutes=m)).replace(minute=0) for minutes in files for m in minutes]
+    out = with_late_attempts(spark.read.parquet(f"{tmp_dir}/out"), spark.read.parquet(f"{tmp_dir}/source")).collect()
+    assert {r.window_start: (r.attempts, r.late) for r in out} == {s: (n, every.count(s) - n) for s, n in closed.items()}
+    assert sum(r.late for r in out) >= 3
+
+
 def test_landing_ingest_exactly_once(spark, tmp_dir):
     # Made-up landing files for the test.
     write_gz(f"{tmp_dir}/landing/pagamentos/part-0.json.gz", [payment_line("a", "PIX", 1.0, False), "{broken"])
