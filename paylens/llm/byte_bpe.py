@@ -27,39 +27,69 @@ from paylens.sources.tables import read_table
 #: How texts are split before merging; the pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK = 1 << 16
-#: Distinct pieces a worker remembers before it starts anew.
+#: Distinct pieces a worker remembers in each of two generations; those not seen for a whole one are forgotten.
 REMEMBERED = 400_000
 
 # Unicode white space, as \s means it in the split pattern.
 _WHITE = "\t-\r \x85\xa0  -     　"
-_AMID_BLANKS = re.compile(f"(?:^|[{_WHITE}]) (?:[{_WHITE}]|$)")
 _CUTS = re.compile(f"(?<![{_WHITE}]) | (?=[^{_WHITE}])")
 _RESYNC = re.compile(f"(?<=[^{_WHITE}]) (?=[^{_WHITE}])")
 
 
-class PieceEncoder:
-    """Encodes texts by way of their recurring pieces; ids come as little-endian uint32 bytes."""
+class _Memory:
+    """Ids of pieces seen before; those not seen for a whole generation are forgotten."""
 
     def __init__(self, encode: Callable[[list[str]], list[bytes]]):
         self._encode = encode
         self._known: dict[str, bytes] = {}
+        self._before: dict[str, bytes] = {}
+
+    def missing(self, split: list[list[str]]) -> set[str]:
+        """Pieces to learn before their texts can be joined."""
+        if len(self._known) > REMEMBERED:
+            self._known, self._before = {}, self._known
+        return set().union(*split).difference(self._known)
+
+    def learn(self, new: set[str]) -> None:
+        known, before = self._known, self._before
+        again = new.intersection(before)
+        known.update(zip(again, map(before.__getitem__, again)))
+        unseen = list(new - again)
+        known.update(zip(unseen, self._encode([" " + p for p in unseen])))
+
+    def joined(self, first: bytes, rest: list[str]) -> bytes:
+        return b"".join([first, *map(self._known.__getitem__, rest)])
+
+
+class PieceEncoder:
+    """Encodes texts by way of their recurring pieces; ids come as little-endian uint32 bytes.
+
+    Pieces after the first begin with the space they were cut at. Where blanks stand together
+    only some are places to cut; such texts are cut with more care, and their pieces kept apart.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
+        self._encode = encode
+        self._plain, self._careful = _Memory(encode), _Memory(encode)
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
-        split = []
-        for text in texts:
-            text = text or ""
-            first, *rest = _CUTS.split(text) if _AMID_BLANKS.search(text) else text.split(" ")
-            split.append((first, rest))
-        # Pieces after the first begin with the space they were cut at.
-        known = self._known
-        if len(known) > REMEMBERED:
-            known.clear()
-        new = {p for _, rest in split for p in rest if p not in known}
-        if new:
-            new = list(new)
-            known.update(zip(new, self._encode([" " + p for p in new])))
-        firsts = self._encode([f for f, _ in split])
-        return [b"".join([ids, *map(known.__getitem__, rest)]) for ids, (_, rest) in zip(firsts, split)]
+        firsts, plain, careful = [], {}, {}
+        for row, text in enumerate(texts):
+            first, *rest = (text or "").split(" ")
+            firsts.append(first)
+            plain[row] = rest
+        new = self._plain.missing(list(plain.values()))
+        edged = {p for p in new if p.strip() != p or not p}  # never learnt, so always among the new ones
+        for row, first in enumerate(firsts):
+            if (edged and not edged.isdisjoint(plain[row])) or first.strip() != first or (plain[row] and not first):
+                del plain[row]
+                firsts[row], *careful[row] = _CUTS.split(texts[row])
+        out = self._encode(firsts)
+        for memory, split in ((self._plain, plain), (self._careful, careful)):
+            memory.learn(new - edged if split is plain else memory.missing(list(split.values())))
+            for row, rest in split.items():
+                out[row] = memory.joined(out[row], rest)
+        return out
 
 
 def read_ranks(path: str) -> dict[bytes, int]:

@@ -22,10 +22,9 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from paylens.llm import simple8b
-from paylens.llm.byte_bpe import PieceEncoder
+from paylens.llm.recurring import piece_encoder
 from paylens.llm.storage import saved, shared_folder, slices
 from paylens.sources.tables import read_table
 
@@ -35,18 +34,6 @@ NO_ID = -(1 << 63)
 _READ_BLOCKS = 2048
 
 
-def piece_encoder(tokenizer_json: str) -> PieceEncoder:
-    """An encoder for the ``tokenizers`` library's JSON format; special tokens in a text are ordinary text."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one task, one core
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True
-
-    def encode(texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    return PieceEncoder(encode)
-
-
 class _Writer:
     """Writes ids to one file, block by block."""
 
