@@ -28,7 +28,7 @@ from paylens.sources.tables import read_table
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK = 1 << 16
 #: Distinct pieces a worker remembers in each of two generations; those not seen for a whole one are forgotten.
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 
 # Unicode white space, as \s means it in the split pattern.
 _WHITE = "\t-\r \x85\xa0  -     　"

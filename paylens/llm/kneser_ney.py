@@ -1,10 +1,10 @@
 """Interpolated modified Kneser-Ney bigram model, counted in Spark.
 
 Tasks count word pairs of their texts as sorted 64-bit hashes and deal them by ranges
-of the first word's hash, so no raw pair is shuffled and a frequent word costs one
-entry per task. Each range becomes files of sorted hashes and counts on shared
-storage; a second, smaller exchange by the second word gives word counts and the
-number of different words each follows. Workers map the files into memory and look
+of the pair's hash, so no raw pair is shuffled and the pairs of a frequent word are spread
+over all ranges. Each range becomes files of sorted hashes and counts on shared
+storage; a second, smaller exchange by word adds up what the ranges know of it: its
+count, how many different words it follows, and the pairs it begins. Workers map the files into memory and look
 up the words of many texts at once, in sorted order.
 
 The model file set is as large as the corpus is varied: scoring needs that much page
@@ -30,6 +30,8 @@ from paylens.sources.tables import read_table
 BEGIN, END = np.uint64(0x5BE6), np.uint64(0xE4D0)
 #: Words counted before a task sends on its counts.
 HELD = 3_000_000
+#: Most ranges that the model is cut into; every scoring task maps the files of all of them.
+RANGES = 4096
 _TOP = np.uint64(48)
 
 
@@ -44,8 +46,8 @@ def sequences(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarr
 
 
 def pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """One hash per pair; its top 16 bits are those of the first word."""
-    return before >> _TOP << _TOP | mix(before * np.uint64(3) + words) >> np.uint64(16)
+    """One hash per pair."""
+    return mix(before * np.uint64(3) + words)
 
 
 def _summed(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -107,7 +109,7 @@ def train(texts: DataFrame, text_column: str = "text") -> Model:
     spark = texts.sparkSession
     folder = shared_folder(spark, "language-model")
     rows = texts.select(F.col(text_column).alias("text"))
-    parts = min(1 << 16, max(1, rows.rdd.getNumPartitions()))
+    parts = min(RANGES, max(1, rows.rdd.getNumPartitions()))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -137,7 +139,7 @@ def train(texts: DataFrame, text_column: str = "text") -> Model:
         keys, at, n = _summed(pair_keys(before, words), n.astype(np.int64))
         before, words = before[at], words[at]
         name = uuid.uuid4().hex
-        files = {"keys": write_array(folder, f"{name}.pair-keys", keys), "counts": write_array(folder, f"{name}.pair-counts", np.minimum(n, 2**32 - 1).astype("<u4"))}
+        files = {"keys": write_array(folder, f"{name}.pair-keys", keys), "counts": write_array(folder, f"{name}.pair-counts", n.astype("<i8"))}
         sizes = [int((n == k).sum()) for k in (1, 2, 3, 4)]
         row = {"part": -1, "file": name, "first": int(keys[0] >> _TOP), "keys": files["keys"], "counts": files["counts"], "pairs": len(keys), "sizes": sizes}
         yield pa.RecordBatch.from_pylist([row], schema=schema)
@@ -231,7 +233,7 @@ def score(docs: DataFrame, model: Model, id_column: str = "doc_id", text_column:
     """
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, words = Lookup(model.pairs, "counts", "<u4"), Lookup(model.words, "table", "<i8", 6)
+        pairs, words = Lookup(model.pairs, "counts", "<i8"), Lookup(model.words, "table", "<i8", 6)
         d, e, total = model.pair_discounts, model.word_discounts, max(1, model.distinct_pairs)
         begin = words(np.array([BEGIN]))[0]
         for batch in batches:

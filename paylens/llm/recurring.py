@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -22,7 +23,7 @@ from paylens.llm.byte_bpe import PATTERN, PieceEncoder
 #: In these characters composing normal forms changes nothing and each one has its own lower case.
 _LATIN = regex.compile("[\\x00-\\x7f\\xa0-\\u024f]*")
 #: Distinct parts remembered in each of two generations.
-REMEMBERED = 300_000
+REMEMBERED = 500_000
 
 
 def _byte_letters() -> dict[int, int]:
@@ -32,6 +33,16 @@ def _byte_letters() -> dict[int, int]:
     return {b: b for b in plain} | {b: 256 + i for i, b in enumerate(others)}
 
 
+def _plainer(text: str | None) -> str:
+    """A text with the same ids, whose pieces recur more often, for tokenizers that ignore case and white space."""
+    text = (text or "").replace("\n\n", " ").replace("\n", " ")
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return text
+    return text.lower()
+
+
 def _split_pattern(settings: dict) -> tuple[regex.Pattern, bool] | None:
     """How a byte-level tokenizer splits Latin text and whether it lower-cases it first; None if it does anything else."""
     normal, before = settings.get("normalizer") or {}, settings.get("pre_tokenizer") or {}
@@ -50,7 +61,7 @@ def _split_pattern(settings: dict) -> tuple[regex.Pattern, bool] | None:
 
 
 @lru_cache(maxsize=2)  # a worker keeps what it has learnt for its next task
-def piece_encoder(tokenizer_json: str) -> PieceEncoder:
+def piece_encoder(tokenizer_json: str) -> Callable[[list[str | None]], list[bytes]]:
     """An encoder for the library's JSON format; special tokens in a text are ordinary text."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one task, one core
     tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -91,4 +102,7 @@ def piece_encoder(tokenizer_json: str) -> PieceEncoder:
             out[place] = ids
         return out
 
+    if lower and not pattern.match(" "):
+        pieces = PieceEncoder(encode)
+        return lambda texts: pieces([_plainer(t) for t in texts])
     return PieceEncoder(encode)

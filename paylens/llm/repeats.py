@@ -31,6 +31,8 @@ from paylens.llm.words import mix, run_hashes, scan
 from paylens.sources.tables import read_table
 
 _PLACE = np.uint64((1 << 24) - 1)
+#: Most ranges that an index is cut into; every task that looks something up maps the files of all of them.
+RANGES = 4096
 
 
 class _Index:
@@ -39,7 +41,7 @@ class _Index:
     def __init__(self, table: DataFrame, name: str) -> None:
         """Store ``table``: its columns are key and value."""
         folder = shared_folder(table.sparkSession, name)
-        self.parts = parts = max(1, int(table.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        self.parts = parts = min(RANGES, max(1, int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
 
         def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held = [[c.to_numpy() for c in b.columns] for b in batches if b.num_rows]
@@ -147,7 +149,8 @@ def repeated_spans(docs: DataFrame, rank_column: str = "doc_id", text_column: st
     These are lines and paragraphs of any length, and passages within lines of
     ``min_words`` words or more. ``start`` and ``end`` are offsets in the original text,
     in code points; ``kept_in`` lists the ranks of the texts that keep the passage. The
-    lowest rank keeps it, and of repeats within one text the first stays. Texts of equal
+    lowest rank keeps it, and of repeats within one text the first stays. Very short lines, down to a
+    single word, count like any other. Texts of equal
     rank keep theirs alike; null ranks and null or empty texts take no part.
     """
 
@@ -161,14 +164,14 @@ def repeated_spans(docs: DataFrame, rank_column: str = "doc_id", text_column: st
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, row, *_, anchor, _, _ in units(batches):
             new = np.append(True, (anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1]))[: len(anchor)]
-            placed = anchor[new] & ~_PLACE
+            placed = mix(anchor[new] & ~_PLACE)  # being minima, anchors would crowd the low ranges
             keys, n = np.unique(placed, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["anchor", "n"])
 
     def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files = common.opened()
         for rank, *_, anchor, digest, _ in units(batches):
-            known = common.find(files, anchor & ~_PLACE)[0]
+            known = common.find(files, mix(anchor & ~_PLACE))[0]
             yield pa.RecordBatch.from_arrays([pa.array(digest[known].view(np.int64)), pa.array(rank[known])], ["digest", "rank"])
 
     def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,7 +196,10 @@ def repeated_spans(docs: DataFrame, rank_column: str = "doc_id", text_column: st
 
 
 def without_spans(docs: DataFrame, spans: DataFrame, rank_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` with ``spans`` cut out of the text; texts without spans stay as they are."""
+    """``docs`` with ``spans`` cut out of the text; texts without spans stay as they are.
+
+    Spans belong to texts by rank, so ranks must differ between texts.
+    """
     cuts = spans.groupBy(F.col("rank").alias("__rank")).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("__cuts"))
     text, size = F.col(text_column), F.size("__cuts")
 

@@ -10,20 +10,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from paylens.session import scratch_path
+from paylens.session import saved, scratch_path
 
-
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once as Parquet under the shared checkpoint folder and read back.
-
-    Cuts the lineage: a lost executor costs only the tasks it was running, and a
-    table that several later steps read is computed once.
-    """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["mapped", "saved", "shared_folder", "slices", "write_array"]
 
 
 def shared_folder(spark: SparkSession, name: str) -> str:
@@ -56,17 +47,25 @@ def write_array(folder: str, name: str, values: np.ndarray) -> str:
     return f"{folder}/{name}"
 
 
-def mapped(uri: str, dtype: str) -> np.ndarray:
+def mapped(uri: str, dtype: str | np.dtype) -> np.ndarray:
     """An array file as mapped memory, so that all workers of a machine share its pages.
 
-    A file on mounted storage is mapped where it is. One in an object store is first
-    fetched to an unnamed local file, which goes away with the mapping.
+    No file stays open, so a task can map as many as it likes. A file on mounted storage is
+    mapped where it is. One in an object store is first fetched to a local file,
+    which is unlinked at once and goes away with the mapping.
     """
     files, path = fs.FileSystem.from_uri(uri)
     if isinstance(files, fs.LocalFileSystem):
-        return np.memmap(path, dtype, "r") if os.path.getsize(path) else np.empty(0, dtype)
-    with tempfile.TemporaryFile() as local, files.open_input_stream(path) as source:
+        return _memory(path, dtype)
+    with tempfile.NamedTemporaryFile() as local, files.open_input_stream(path) as source:
         while piece := source.read(1 << 24):
             local.write(piece)
         local.flush()
-        return np.memmap(local, dtype, "r") if local.tell() else np.empty(0, dtype)
+        return _memory(local.name, dtype)
+
+
+def _memory(path: str, dtype: str | np.dtype) -> np.ndarray:
+    if not os.path.getsize(path):
+        return np.empty(0, dtype)
+    with pa.memory_map(path) as file:
+        return np.frombuffer(file.read_buffer(), dtype)

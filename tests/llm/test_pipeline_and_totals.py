@@ -35,3 +35,19 @@ def test_stages_take_empty_tables(spark, odd):
     docs = spark.read.parquet(f"{odd}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, odd).count() == 0
+
+
+def test_rows_with_equal_or_missing_ids_are_documents_of_their_own(spark, odd):
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    passage = " ".join(f"word{i}" for i in range(30))
+    copies = " ".join(f"same{i}" for i in range(40))
+    first, second = (" ".join(f"{w}{i}" for i in range(200)) for w in ("one", "two"))
+    rows = [(5, f"{passage} {first}", "en", "a", 1), (5, f"{second} {passage}", "en", "a", 1), (None, "quite another text", "en", "a", 1)]
+    rows += [(i, copies, "en", "b", 1) for i in (1, 1, None, None, 7)]
+    stages = dict(corpus_pipeline.STAGES)
+    docs = saved(spark.createDataFrame(rows, schema).coalesce(1), "repeated-ids")
+    docs = saved(stages["near duplicates"](spark, docs, odd), "repeated-ids")
+    assert sorted(r.text for r in docs.collect()) == sorted([r[1] for r in rows[:3]] + [copies])
+    texts = [r.text for r in stages["repeated passages"](spark, docs, odd).collect()]
+    assert "quite another text" in texts and copies in texts
+    assert sum(passage in t for t in texts) == 1 and len(texts) == 4
