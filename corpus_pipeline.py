@@ -1,7 +1,8 @@
 """From raw documents to token ids: the stages of a training corpus, each stored before the next begins.
 
 A stage takes the documents that its predecessor kept and returns those it keeps, with
-the same columns; the last returns their token ids.
+the same columns; the last returns their token ids. Rows count as documents of their own,
+also where ids repeat or are missing: stages tell them apart by their place in the stored table.
 """
 
 from __future__ import annotations
@@ -16,9 +17,14 @@ from paylens.llm.storage import saved
 from paylens.sources.tables import read_table
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` without those whose id is in the single column of ``ids``; null ids stay."""
-    return docs.join(ids.toDF("__dropped"), F.col("doc_id") == F.col("__dropped"), "left_anti")
+def _with_place(docs: DataFrame) -> DataFrame:
+    """A stored table with a number for each row, the same on every reading."""
+    return docs.withColumn("__place", F.monotonically_increasing_id())
+
+
+def _without(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose place is in the single column of ``places``."""
+    return docs.join(places.toDF("__dropped"), F.col("__place") == F.col("__dropped"), "left_anti").drop("__place")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,14 +34,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs)
+    """Keep the first document of each group of near duplicates."""
+    docs = _with_place(docs)
+    groups = simhash.near_duplicates(docs, "__place")
     return _without(docs, groups.where("doc_id != component_id").select("doc_id"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds; a document that was nothing else goes."""
-    cut = repeats.without_spans(docs.withColumn("__length", F.length("text")), saved(repeats.repeated_spans(docs), "repeated-spans"))
+    docs = _with_place(docs)
+    spans = saved(repeats.repeated_spans(docs, "__place"), "repeated-spans")
+    cut = repeats.without_spans(docs.withColumn("__length", F.length("text")), spans, "__place").drop("__place")
     changed = F.length("text") != F.col("__length")
     rest = cut.where(~F.coalesce(changed & ~F.col("text").rlike(r"\S"), F.lit(False)))
     return rest.withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars"))).drop("__length")
@@ -43,7 +52,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    found = decontamination.leaks(docs, read_table(spark, sf_dir, "benchmark"))
+    docs = _with_place(docs)
+    found = decontamination.leaks(docs, read_table(spark, sf_dir, "benchmark"), "__place")
     return _without(docs, saved(found.select("doc_id").distinct(), "leaked-documents"))
 
 
