@@ -11,6 +11,7 @@ each distinct piece is encoded once per worker. Decoding joins the tokens' raw b
 from __future__ import annotations
 
 import base64
+import gc
 import os
 import re
 from collections.abc import Callable, Iterator
@@ -27,8 +28,8 @@ from paylens.sources.tables import read_table
 #: How texts are split before merging; the pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK = 1 << 16
-#: Distinct pieces a worker remembers in each of two generations; those not seen for a whole one are forgotten.
-REMEMBERED = 800_000
+#: Distinct pieces a worker remembers.
+REMEMBERED = 600_000
 
 # Unicode white space, as \s means it in the split pattern.
 _WHITE = "\t-\r \x85\xa0  -     　"
@@ -37,25 +38,27 @@ _RESYNC = re.compile(f"(?<=[^{_WHITE}]) (?=[^{_WHITE}])")
 
 
 class _Memory:
-    """Ids of pieces seen before; those not seen for a whole generation are forgotten."""
+    """Ids of pieces seen before. When it is full, those that did not come up again are forgotten."""
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
-        self._encode = encode
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], lines: bool):
+        """With ``lines``, a piece that begins with a line feed was cut there and not at a space."""
+        self._encode, self._lines = encode, lines
         self._known: dict[str, bytes] = {}
-        self._before: dict[str, bytes] = {}
+        self._once: set[str] = set()
 
     def missing(self, split: list[list[str]]) -> set[str]:
         """Pieces to learn before their texts can be joined."""
         if len(self._known) > REMEMBERED:
-            self._known, self._before = {}, self._known
-        return set().union(*split).difference(self._known)
+            self._known = {p: ids for p, ids in self._known.items() if p not in self._once}
+            self._once = set(self._known)
+        pieces = set().union(*split)
+        self._once -= pieces
+        return pieces.difference(self._known)
 
     def learn(self, new: set[str]) -> None:
-        known, before = self._known, self._before
-        again = new.intersection(before)
-        known.update(zip(again, map(before.__getitem__, again)))
-        unseen = list(new - again)
-        known.update(zip(unseen, self._encode([" " + p for p in unseen])))
+        pieces = list(new)
+        self._known.update(zip(pieces, self._encode([p if self._lines and p[0] == "\n" else " " + p for p in pieces])))
+        self._once |= new
 
     def joined(self, first: bytes, rest: list[str]) -> bytes:
         return b"".join([first, *map(self._known.__getitem__, rest)])
@@ -64,22 +67,31 @@ class _Memory:
 class PieceEncoder:
     """Encodes texts by way of their recurring pieces; ids come as little-endian uint32 bytes.
 
-    Pieces after the first begin with the space they were cut at. Where blanks stand together
-    only some are places to cut; such texts are cut with more care, and their pieces kept apart.
+    Pieces after the first begin with the space or the line feeds they were cut at. Where other blanks
+    stand together only some are places to cut; such texts are cut with more care, and their pieces kept apart.
     """
 
     def __init__(self, encode: Callable[[list[str]], list[bytes]]):
         self._encode = encode
-        self._plain, self._careful = _Memory(encode), _Memory(encode)
+        self._plain, self._careful = _Memory(encode, True), _Memory(encode, False)
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
+        collects = gc.isenabled()
+        gc.disable()  # among the many short-lived pieces it would look for cycles that cannot be there
+        try:
+            return self._encoded(texts)
+        finally:
+            if collects:
+                gc.enable()
+
+    def _encoded(self, texts: list[str | None]) -> list[bytes]:
         firsts, plain, careful = [], {}, {}
         for row, text in enumerate(texts):
-            first, *rest = (text or "").split(" ")
+            first, *rest = (text or "").replace("\n", " \n").replace("\n \n", "\n\n").split(" ")
             firsts.append(first)
             plain[row] = rest
         new = self._plain.missing(list(plain.values()))
-        edged = {p for p in new if p.strip() != p or not p}  # never learnt, so always among the new ones
+        edged = {p for p in new if not (word := p.lstrip("\n")) or word.strip() != word}  # never learnt, so always among the new ones
         for row, first in enumerate(firsts):
             if (edged and not edged.isdisjoint(plain[row])) or first.strip() != first or (plain[row] and not first):
                 del plain[row]

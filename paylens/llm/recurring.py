@@ -13,6 +13,7 @@ import json
 import os
 from collections.abc import Callable
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import regex
@@ -23,7 +24,7 @@ from paylens.llm.byte_bpe import PATTERN, PieceEncoder
 #: In these characters composing normal forms changes nothing and each one has its own lower case.
 _LATIN = regex.compile("[\\x00-\\x7f\\xa0-\\u024f]*")
 #: Distinct parts remembered in each of two generations.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 
 
 def _byte_letters() -> dict[int, int]:
@@ -83,7 +84,8 @@ def piece_encoder(tokenizer_json: str) -> Callable[[list[str | None]], list[byte
         if ids is None:
             plain = part.isascii() and part.isprintable()  # then only spaces have another letter
             spelt = part.replace(" ", space) if plain else part.encode().decode("latin-1").translate(letters)
-            ids = b"".join([t.id.to_bytes(4, "little") for t in model.tokenize(spelt)])
+            tokens = [t.id for t in model.tokenize(spelt)]
+            ids = pack(f"<{len(tokens)}I", *tokens)
         generations[0][part] = ids
         return ids
 
