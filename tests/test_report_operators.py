@@ -19,7 +19,7 @@ from paylens.plans.report import decline_report, stage_row_counts
 from paylens.plans.revenue import method_rank_within_state, top_products_lost_revenue
 from paylens.schemas import ORDERS_SCHEMA, PAYMENTS_SCHEMA, REPORT_COLUMNS
 
-T0 = dt.time(10, 30)
+T0 = dt.time(17, 5)
 
 
 def ts(d: str, t: dt.time = T0) -> dt.datetime:
@@ -34,12 +34,12 @@ def payments_df(spark, rows):
     return spark.createDataFrame(rows, PAYMENTS_SCHEMA)
 
 
-def order(oid, created, state="SP", product="Camiseta", price=100.5, qty=1, customer=1):
+def order(oid, created, state="SP", product="Chaleira", price=64.25, qty=1, customer=1):
     return (oid, product, price, qty, created, state, customer)
 
 
-def payment(oid, method="PIX", amount=100.5, approved=False, processed=None, fraud=(False, 10.5)):
-    return (oid, method, amount, approved, processed or ts("2025-06-26"), fraud)
+def payment(oid, method="PIX", amount=64.25, approved=False, processed=None, fraud=(False, 0.17)):
+    return (oid, method, amount, approved, processed or ts("2025-10-03"), fraud)
 
 
 def joined_df(spark, rows):
