@@ -1,8 +1,8 @@
 """Interpolated modified Kneser-Ney bigram model, counted in Spark.
 
 Tasks count word pairs of their texts as sorted 64-bit hashes and deal them by ranges
-of the pair's hash, so no raw pair is shuffled and the pairs of a frequent word are spread
-over all ranges. Each range becomes files of sorted hashes and counts on shared
+of the first word's hash, so no raw pair is shuffled and a frequent word costs one entry
+per different pair and task. Each range becomes files of sorted hashes and counts on shared
 storage; a second, smaller exchange by word adds up what the ranges know of it: its
 count, how many different words it follows, and the pairs it begins. Workers map the files into memory and look
 up the words of many texts at once, in sorted order.
@@ -46,8 +46,8 @@ def sequences(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarr
 
 
 def pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """One hash per pair."""
-    return mix(before * np.uint64(3) + words)
+    """One hash per pair; its top 16 bits are those of the first word, so that pairs compress well on the way."""
+    return before >> _TOP << _TOP | mix(before * np.uint64(3) + words) >> np.uint64(16)
 
 
 def _summed(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
