@@ -1,4 +1,4 @@
-"""Customer-level views: lifetime summary, cohorts and decline streaks.
+"""Customer-level views: lifetime summary, cohorts, decline streaks and return after the first order.
 
 A few customers own several percent of all orders, so nothing here partitions
 whole customers into one task over raw rows: per-order partial aggregates are
@@ -11,9 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.functions.predicates import is_legit_decline, month_start
+from paylens.functions.predicates import is_legit_decline, month_start, wall_clock_micros
 from paylens.operators.numbering import number_rows
 from paylens.operators.weighted import pair_count, pair_sum, payment_totals
+from paylens.plans.quality import order_current_version
+from paylens.plans.settlement import CURRENT_ORDERS
+from paylens.session import saved
 from paylens.sources.tables import read_orders, read_payments
 
 
@@ -174,3 +177,61 @@ runs AS (SELECT customer_id, island, count(*) AS run, any_value(steps) AS steps,
 SELECT customer_id, max(run) AS longest_streak, any_value(decline_steps) AS decline_steps, any_value(steps) AS steps
 FROM runs GROUP BY customer_id
 """
+
+
+def return_after_first_order(orders: DataFrame, payments: DataFrame, days: int = 180) -> DataFrame:
+    """Whether new customers come back within ``days``, by what happened to the payment of their first order.
+
+    The first order was ``paid`` without a legitimate decline, ``recovered`` after one, ``lost`` to
+    one, or ``other`` if neither was seen. Only customers whose first order is at least
+    ``days`` older than the newest order count, so all are watched equally long.
+
+    Customers are reduced to their first order before their other orders are joined to it;
+    adaptive execution splits the orders of a large customer.
+    """
+    known = F.col("customer_id").isNotNull() & F.col("created_at").isNotNull()
+    current = saved(
+        order_current_version(orders).where(known).select("customer_id", "order_id", wall_clock_micros("created_at").alias("t")),
+        "customer-orders",
+    )
+    span = days * 86_400_000_000  # microseconds
+    newest = current.agg(F.max("t")).first()[0] or 0
+    first = current.groupBy("customer_id").agg(F.min(F.struct("t", "order_id")).alias("first")).where(F.col("first.t") <= newest - span)
+    first = saved(first.select("customer_id", F.col("first.t").alias("first_t"), F.col("first.order_id").alias("order_id")), "first-orders")
+    later = F.col("t") - F.col("first_t")
+    returned = (
+        current.select("customer_id", "t").join(first, "customer_id").where((later > 0) & (later <= span))
+        .select("customer_id", F.lit(1).alias("back")).distinct()
+    )
+    outcomes = payments.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        F.coalesce(F.bool_or("approved"), F.lit(False)).alias("approved"), F.coalesce(F.bool_or(is_legit_decline()), F.lit(False)).alias("declined")
+    )
+    outcome = (
+        F.when(F.col("approved") & F.col("declined"), "recovered").when(F.col("approved"), "paid").when(F.col("declined"), "lost").otherwise("other")
+    )
+    judged = first.join(outcomes, "order_id", "left").join(returned, "customer_id", "left")
+    counts = judged.groupBy(outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("customers"), F.count("back").alias("returned"))
+    return counts.withColumn("return_rate", F.col("returned") / F.col("customers"))
+
+
+def return_after_first_order_at(spark: SparkSession, folder: str, days: int = 180) -> DataFrame:
+    return return_after_first_order(read_orders(spark, folder), read_payments(spark, folder), days)
+
+
+RETURN_AFTER_FIRST_ORDER_SQL = f"""
+WITH {CURRENT_ORDERS},
+o AS (SELECT customer_id, order_id, created_at FROM current_orders WHERE customer_id IS NOT NULL AND created_at IS NOT NULL),
+f AS (SELECT customer_id, min(created_at) AS first_at, first(order_id ORDER BY created_at, order_id) AS order_id
+      FROM o GROUP BY customer_id
+      HAVING min(created_at) <= (SELECT max(created_at) FROM o) - INTERVAL 180 DAY),
+p AS (SELECT order_id, count(*) FILTER (WHERE approved) > 0 AS approved,
+             count(*) FILTER (WHERE approved = false AND fraud_check.is_fraud = false) > 0 AS declined
+      FROM payment_attempts GROUP BY order_id),
+c AS (SELECT CASE WHEN approved AND declined THEN 'recovered' WHEN approved THEN 'paid' WHEN declined THEN 'lost' ELSE 'other' END AS outcome,
+             EXISTS (SELECT 1 FROM o WHERE o.customer_id = f.customer_id AND o.created_at > f.first_at
+                                       AND o.created_at <= f.first_at + INTERVAL 180 DAY) AS returned
+      FROM f LEFT JOIN p ON p.order_id = f.order_id)
+SELECT outcome, count(*) AS customers, count(*) FILTER (WHERE returned) AS returned,
+       count(*) FILTER (WHERE returned) / count(*) AS return_rate
+FROM c GROUP BY outcome
+"""

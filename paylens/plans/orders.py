@@ -250,14 +250,17 @@ FROM g JOIN c ON g.order_id = c.order_id WHERE g.declines > 0 AND g.approvals =
 
 def recovered_declines(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Orders whose first legitimate decline was followed by an approved attempt, with the delay."""
-    known = payments.where(F.col("processed_at").isNotNull()).join(_order_ids(orders), "order_id", "left_semi")
-    first = known.where(is_legit_decline()).groupBy("order_id").agg(F.min("processed_at").alias("first_decline_at"))
-    approvals = known.where(F.col("approved")).select("order_id", F.col("processed_at").alias("approved_at"))
+    # One row per order and time, so a hot order's attempts are reduced before they meet anything.
+    times = payments.where(F.col("order_id").isNotNull() & F.col("processed_at").isNotNull()).groupBy("order_id", "processed_at").agg(
+        F.bool_or("approved").alias("approved"), F.bool_or(is_legit_decline()).alias("declined")
+    )
+    first = times.where("declined").groupBy("order_id").agg(F.min("processed_at").alias("first_decline_at"))
     recovered = (
-        approvals.join(first, "order_id")
-        .where(F.col("approved_at") > F.col("first_decline_at"))
+        times.where("approved").join(first, "order_id")
+        .where(F.col("processed_at") > F.col("first_decline_at"))
         .groupBy("order_id", "first_decline_at")
-        .agg(F.min("approved_at").alias("recovered_at"))
+        .agg(F.min("processed_at").alias("recovered_at"))
+        .join(_order_ids(orders), "order_id", "left_semi")
     )
     return recovered.select(
         "order_id",

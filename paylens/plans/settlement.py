@@ -56,7 +56,8 @@ def order_settlement_at(spark: SparkSession, folder: str) -> DataFrame:
     return order_settlement(read_orders(spark, folder), read_payments(spark, folder))
 
 
-_CURRENT_ORDERS = """
+#: Common table expression ``current_orders``: the orders that ``order_current_version`` gives.
+CURRENT_ORDERS = """
 current_orders AS (
   SELECT * EXCLUDE (version) FROM (
     SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY created_at DESC NULLS LAST,
@@ -68,7 +69,7 @@ current_orders AS (
   WHERE version = 1)"""
 
 ORDER_SETTLEMENT_SQL = f"""
-WITH {_CURRENT_ORDERS},
+WITH {CURRENT_ORDERS},
 c AS (SELECT order_id, count(*) AS charges, sum(amount::DECIMAL(28, 8)) AS paid
       FROM (SELECT DISTINCT * FROM payment_attempts WHERE approved) GROUP BY order_id),
 j AS (SELECT o.order_id, round((unit_price * quantity)::DECIMAL(28, 8), 2) AS due,
@@ -126,7 +127,7 @@ def lost_revenue_bridge_at(spark: SparkSession, folder: str, year: int = DEFAULT
 
 
 LOST_REVENUE_BRIDGE_SQL = f"""
-WITH {_CURRENT_ORDERS},
+WITH {CURRENT_ORDERS},
 report AS (SELECT o.state, sum(p.amount::DECIMAL(28, 8)) AS amount
            FROM purchase_orders o JOIN payment_attempts p ON o.order_id = p.order_id
            WHERE p.approved = false AND p.fraud_check.is_fraud = false AND year(o.created_at) = 2025 GROUP BY o.state),

@@ -2,7 +2,7 @@
 
 import pytest
 
-from paylens.plans import customers, lost_orders, orders, payments, quality, report, retries, revenue, settlement, states, steps
+from paylens.plans import customers, lost_orders, orders, payments, quality, repair, report, retries, revenue, settlement, states, steps
 from tests.oracle import assert_matches_sql
 
 CASES = [
@@ -60,6 +60,8 @@ CASES = [
     (settlement.order_settlement_at, settlement.ORDER_SETTLEMENT_SQL),
     (lost_orders.lost_orders_at, lost_orders.LOST_ORDERS_SQL),
     (settlement.lost_revenue_bridge_at, settlement.LOST_REVENUE_BRIDGE_SQL),
+    (repair.orphan_payment_repair_at, repair.ORPHAN_PAYMENT_REPAIR_SQL),
+    (customers.return_after_first_order_at, customers.RETURN_AFTER_FIRST_ORDER_SQL),
 ]
 
 
