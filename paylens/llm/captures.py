@@ -31,6 +31,9 @@ from paylens.sources.tables import read_table
 
 #: Captures in a block of the index.
 BLOCK = 1000
+#: Bytes of records that a task reads, as long as there are no more than ``READERS`` tasks.
+READ_BYTES = 8 << 20
+READERS = 50_000
 _TAIL = "<QQ"
 _CAPTURE = "key string, page long, file string, offset long, length long"
 _RECORD = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
@@ -213,7 +216,11 @@ def _parsed(record: bytes) -> tuple:
 
 
 def read_records(captures: DataFrame) -> DataFrame:
-    """Read records by their offsets, those of a file in order; checks the stored payloads against their digests."""
+    """Read records by their offsets, those of a file in order; checks the stored payloads against their digests.
+
+    Tasks share the records by the bytes to read, so their number grows with the archives and not
+    with the much smaller list of captures.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         types = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64()]
@@ -231,8 +238,11 @@ def read_records(captures: DataFrame) -> DataFrame:
             columns = list(zip(*rows)) or [()] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
-    run = F.floor(F.col("offset") / (8 << 20))  # a long file is shared out by stretches of 8 MB
-    ordered = captures.select("file", "offset", "length").repartition(F.col("file"), run).sortWithinPartitions("file", "offset")
+    wanted = saved(captures.select("file", "offset", "length"), "wanted-records")
+    size = wanted.agg(F.sum("length")).first()[0] or 0
+    stretch = max(READ_BYTES, size // READERS)
+    run = F.floor(F.col("offset") * 8 / stretch)  # several per task, so that tasks are alike
+    ordered = wanted.repartition(1 + size // stretch, F.col("file"), run).sortWithinPartitions("file", "offset")
     return ordered.mapInArrow(read, _RECORD)
 
 

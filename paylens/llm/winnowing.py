@@ -12,6 +12,7 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,17 +95,20 @@ def with_successors(docs: DataFrame, id_column: str = "doc_id", text_column: str
     order = F.coalesce(F.col(id_column).cast("long"), F.lit(-(1 << 63)))
     rows = docs.select(order.alias("order"), F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     parts = max(1, rows.rdd.getNumPartitions())
-    cuts = rows.agg(F.percentile_approx("order", [i / parts for i in range(1, parts)] or [0.5], 10_000)).first()[0] or []
-    cuts = sorted(set(cuts))
-    part = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda c: c < F.col("order"))) if cuts else F.lit(0)
-    tops = sorted(tuple(r) for r in rows.groupBy(part.alias("part")).agg(F.max("order")).collect())
+    cuts = np.unique(np.array(rows.stat.approxQuantile("order", [i / parts for i in range(1, parts)] or [0.5], 1e-4)))
+
+    @F.pandas_udf("int")
+    def part(order: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(cuts, order.to_numpy().astype(float)))
+
+    rows = rows.withColumn("part", part("order"))
+    tops = sorted(tuple(r) for r in rows.groupBy("part").agg(F.max("order")).collect())
     spark = docs.sparkSession
     guests = spark.createDataFrame(
         [(top, tops[(k + 1) % len(tops)][0]) for k, (_, top) in enumerate(tops)], "top long, host int"
     )  # one row per range
     return (
-        rows.withColumn("part", part.cast("int"))
-        .join(F.broadcast(guests), F.col("order") == F.col("top"), "left")
+        rows.join(F.broadcast(guests), F.col("order") == F.col("top"), "left")
         .withColumn("copy", F.explode(F.array_compact(F.array(F.struct(F.lit(0).alias("guest"), F.col("part").alias("to")), F.when(F.col("host").isNotNull(), F.struct(F.lit(1).alias("guest"), F.col("host").alias("to")))))))
         .select("id", "order", "text", "copy.guest", "copy.to")
         .repartitionById(max(1, len(cuts) + 1), F.col("to"))

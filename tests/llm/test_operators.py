@@ -124,6 +124,33 @@ def test_winnowing(docs, texts, empty):
     assert winnowing.fingerprints(empty).count() == 0
 
 
+def plainly_kept(text):
+    """The hashes that stay, window by window; of a window's equal hashes the rightmost."""
+    grams = winnowing.winnow(text, window=1)[0].tolist()
+    width = min(winnowing.WINDOW, len(grams))
+    places = {min(range(i, i + width), key=lambda k: (grams[k], -k)) for i in range(len(grams) - width + 1)} if grams else set()
+    return [grams[k] for k in sorted(places)], sorted(places)
+
+
+def test_winnowing_against_every_window(docs, texts):
+    def alike(a, b):
+        a, b = set(plainly_kept(a)[0]), set(plainly_kept(b)[0])
+        return len(a & b) / len(a | b) if a | b else 1.0
+
+    order = sorted(texts, reverse=True)
+    follower = {i: texts[order[(place + 1) % len(order)]] or "" for place, i in enumerate(order)}
+    for parts in (1, 40):
+        rows = winnowing.fingerprints(docs.repartition(parts)).collect()
+        assert len(rows) == len(texts)
+        for x in rows:
+            own = texts[x.doc_id] or ""
+            cut = len(own) // 3
+            hashes, places = plainly_kept(own)
+            assert (x.fingerprint, x.positions) == ("".join(f"{h:08x}" for h in hashes), places)
+            assert x.near_next == pytest.approx(alike(own, follower[x.doc_id]))
+            assert x.near_edited == pytest.approx(alike(own, own[: len(own) - cut] + follower[x.doc_id][:cut]))
+
+
 def test_winnowing_finds_edited_copies_of_short_texts(spark):
     r = random.Random(8)
     rows = [(i, "".join(r.choice("abcdefghij é") for _ in range(20 + i % 81))) for i in range(405)]
