@@ -16,6 +16,9 @@ i.e. the value at rank ceil(q * n) -- is found by position instead:
    partition and the id of the row holding it;
 4. join those few ids back to the tagged rows.
 
+Values that repeat a lot can be counted first. Each row then stands for several
+equal values, so positions are running sums of the counts within a slice.
+
 The tagged rows are checkpointed to the shared checkpoint folder, so the data
 is shuffled and sorted once and steps 2 and 4 see the same ids. Ties hold
 equal values, so which tied row sits at a position does not change the answer.
@@ -37,6 +40,7 @@ def exact_quantiles(
     value: str,
     quantiles: Mapping[str, float],
     *,
+    weight: str | None = None,
     partitions: int | None = None,
     count_col: str = "n",
     sum_col: str = "sum",
@@ -44,7 +48,8 @@ def exact_quantiles(
     """One row per group: ``count_col`` and ``sum_col`` of the non-null values, and one column per quantile.
 
     Null values are ignored; groups without non-null values do not appear. A
-    quantile of 0 gives the minimum and 1 the maximum. The wanted positions,
+    quantile of 0 gives the minimum and 1 the maximum. ``weight`` names a column that
+    says how many equal values a row stands for, at least one. The wanted positions,
     one row per group and quantile, are stored first, so Spark picks the join
     from their measured size.
     """
@@ -53,7 +58,8 @@ def exact_quantiles(
     spark = df.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     groups = list(groups)
-    vals = df.select(*groups, F.col(value).alias("__v")).where(F.col("__v").isNotNull())
+    copies = (F.col(weight) if weight else F.lit(1)).cast("bigint").alias("__copies")
+    vals = df.select(*groups, F.col(value).alias("__v"), copies).where(F.col("__v").isNotNull())
     order = [F.asc_nulls_first(g) for g in groups] + [F.asc("__v")]
     checkpoint_root(spark)
     # Checkpointed: both uses below see the same ids, the values are sorted
@@ -63,12 +69,17 @@ def exact_quantiles(
         .sortWithinPartitions(*order)
         .withColumn("__pid", F.spark_partition_id())
         .withColumn("__id", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
+    if weight:
+        in_slice = Window.partitionBy(*groups, "__pid")
+        tagged = tagged.select(
+            "*", F.min("__id").over(in_slice).alias("__slice"), F.sum("__copies").over(in_slice.orderBy("__id")).alias("__upto")
+        )
+    tagged = tagged.checkpoint(eager=True)
     # At most partitions + groups rows; materialised so that its size is known.
     slices = (
         tagged.groupBy(*groups, "__pid")
-        .agg(F.count(F.lit(1)).alias("__rows"), F.min("__id").alias("__first_id"), F.sum("__v").alias("__sum"))
+        .agg(F.sum("__copies").alias("__rows"), F.min("__id").alias("__first_id"), F.sum(F.col("__v") * F.col("__copies")).alias("__sum"))
         .checkpoint(eager=True)
     )
     by_group = Window.partitionBy(*groups)
@@ -87,13 +98,19 @@ def exact_quantiles(
         .where((F.col("__rank") > F.col("__before")) & (F.col("__rank") <= F.col("__before") + F.col("__rows")))
         .select(
             F.col("__w.name").alias("__name"),
-            (F.col("__first_id") + F.col("__rank") - F.col("__before") - F.lit(1)).alias("__target"),
+            "__first_id",
+            (F.col("__rank") - F.col("__before")).alias("__place"),
         )
     )
     path = scratch_path(spark, "quantile-positions")
     targets.write.parquet(path)
     wanted_ids = spark.read.schema(targets.schema).parquet(path)
-    picked = tagged.join(wanted_ids, F.col("__id") == F.col("__target")).select(*groups, "__name", "__v")
+    if weight:
+        behind = F.col("__upto") - F.col("__place")
+        here = (F.col("__slice") == F.col("__first_id")) & (behind >= 0) & (behind < F.col("__copies"))
+    else:
+        here = F.col("__id") == F.col("__first_id") + F.col("__place") - 1
+    picked = tagged.join(wanted_ids, here).select(*groups, "__name", "__v")
     values = picked.groupBy(*groups).agg(
         *[F.max(F.when(F.col("__name") == k, F.col("__v"))).alias(k) for k in quantiles]
     )

@@ -73,18 +73,20 @@ FROM payment_attempts GROUP BY payment_method
 def fraud_score_by_outcome(payments: DataFrame) -> DataFrame:
     """Score statistics per (approved, is_fraud) combination, nulls as their own values.
 
-    The median and 90th percentile are exact (rank ceil(q n)). All statistics
-    come from one range-partitioned sort (the distributed quantile operator)
-    rather than an in-memory percentile.
+    The median and 90th percentile are exact (rank ceil(q n)). Scores have few
+    decimals, so equal ones are counted first and only the counts are sorted.
     """
-    scored = payments.where(F.col("fraud_check.score").isNotNull()).select(
-        "approved", F.col("fraud_check.is_fraud").alias("is_fraud"), F.col("fraud_check.score").alias("score")
+    scored = (
+        payments.where(F.col("fraud_check.score").isNotNull())
+        .groupBy("approved", F.col("fraud_check.is_fraud").alias("is_fraud"), F.col("fraud_check.score").alias("score"))
+        .agg(F.count(F.lit(1)).alias("copies"))
     )
     qs = exact_quantiles(
         scored,
         ["approved", "is_fraud"],
         "score",
         {"min_score": 0.0, "max_score": 1.0, "p50_score": 0.5, "p90_score": 0.9},
+        weight="copies",
     )
     return qs.select(
         "approved",

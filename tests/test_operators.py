@@ -71,6 +71,20 @@ def test_exact_quantiles_match_brute_force(spark, partitions):
             assert out[k][name] == brute_quantile(vals, q), (k, name)
 
 
+def test_exact_quantiles_of_counted_values_equal_those_of_single_rows(spark):
+    """Values with many copies span slices of several groups and lie next to rare ones."""
+    counted = [(key, float(v), 1 + (v * 7 + len(key or "")) % 50) for key in ("a", "bb", None) for v in range(-20, 60)]
+    counted += [("hot", 1.0, 100_000), ("hot", 2.0, 1), ("one", 5.0, 1), ("none", None, 3)]
+    df = spark.createDataFrame(counted, "key string, v double, copies long")
+    qs = {"low": 0.0, "p10": 0.1, "mid": 0.5, "p90": 0.9, "high": 1.0}
+    out = {r.key: r for r in exact_quantiles(df, ["key"], "v", qs, weight="copies", partitions=7).collect()}
+    assert set(out) == {"a", "bb", None, "hot", "one"}
+    for key, row in out.items():
+        values = [v for k, v, n in counted if k == key for _ in range(n)]
+        assert (row["n"], row["sum"]) == (len(values), sum(values))
+        assert {name: row[name] for name in qs} == {name: brute_quantile(values, q) for name, q in qs.items()}
+
+
 def test_exact_quantiles_two_group_columns_with_nulls(spark):
     rows = [(a, b, float(v)) for a in (True, False, None) for b in (True, None) for v in range(7)]
     df = spark.createDataFrame(rows, "a boolean, b boolean, v double")
