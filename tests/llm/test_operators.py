@@ -299,6 +299,50 @@ def test_repeated_lines_and_exact_passages(spark):
     assert found == {50 + i: [(p, [10 + i])] for i, p in enumerate(passages)}
 
 
+def plainly_repeated(texts, min_words):
+    """Places of the words to remove from each text, by comparing all lines, paragraphs and word sequences."""
+    units = []  # rank, first word, word after the last, words, how far behind an equal one of the same text must lie
+    for rank, text in texts.items():
+        words = text.lower().split()
+        at = 0
+        for paragraph in re.split(r"\n\s*\n", text):
+            lines = [len(line.split()) for line in paragraph.split("\n")]
+            begin = at
+            for size in filter(None, lines):
+                units.append((rank, at, at + size, tuple(words[at : at + size]), 1))
+                at += size
+            if sum(map(bool, lines)) > 1:
+                units.append((rank, begin, at, tuple(words[begin:at]), 1))
+        units += [(rank, i, i + min_words, tuple(words[i : i + min_words]), min_words) for i in range(len(words) - min_words + 1)]
+    lowest, earliest = {}, {}
+    for rank, at, _, words, apart in units:
+        lowest[words] = min(rank, lowest.get(words, rank))
+        key = rank, words, apart
+        earliest[key] = min(at, earliest.get(key, at))
+    gone = {rank: set() for rank in texts}
+    for rank, at, upto, words, apart in units:
+        if lowest[words] < rank or at - earliest[rank, words, apart] >= apart:
+            gone[rank] |= set(range(at, upto))
+    return gone
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_repeated_spans_against_all_units(spark, seed):
+    r = random.Random(seed)
+    breaks = [" "] * 9 + ["  ", "\n", "\n", "\n\n", " \n \n"]
+    some = ["ab", "Ab", "é", "c", "dd", "e.", "ff", "gh", "i", "jk"]
+    texts = {i: "".join(r.choice(some[: 3 + i % 8]) + r.choice(breaks) for _ in range(r.randint(1, 60))) for i in range(60)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
+    removed = {rank: set() for rank in texts}
+    for span in repeats.repeated_spans(docs, min_words=7).collect():
+        places = [m.span() for m in re.finditer(r"\S+", texts[span["rank"]])]
+        inside = {k for k, (a, b) in enumerate(places) if span["start"] <= a and b <= span["end"]}
+        assert inside == {k for k, (a, b) in enumerate(places) if a < span["end"] and b > span["start"]}  # no word is cut
+        assert len(inside) == span["words"]
+        removed[span["rank"]] |= inside
+    assert removed == plainly_repeated(texts, 7)
+
+
 def test_phrases_of_different_texts_are_no_repeated_passage(spark):
     r = random.Random(6)
     fresh = lambda n: " ".join("".join(r.choice("abcdefghij") for _ in range(r.randint(2, 9))) for _ in range(n))
