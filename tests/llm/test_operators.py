@@ -365,6 +365,56 @@ def test_benchmark_leaks(spark, docs, empty):
     assert decontamination.leaks(texts, items.limit(0)).count() == 0
 
 
+def plainly_leaked(texts, items, threshold=0.6, overlap=0.6):
+    """For each text and item the matches by BM25 and word runs, from the definitions: (score, question, answer)."""
+    split = {i: [re.findall(r"\w+", part.lower()) for part in decontamination.split_answer(t)] for i, t in items.items()}
+    words = {i: question + answer for i, (question, answer) in split.items()}
+    mean = sum(map(len, words.values())) / len(words)
+    weight = {}
+    for i, own in words.items():
+        for w in set(own):
+            held = sum(w in other for other in words.values())
+            norm = 1.2 * (0.25 + 0.75 * len(own) / mean)
+            weight[i, w] = math.log(1 + (len(words) - held + 0.5) / (held + 0.5)) * own.count(w) * 2.2 / (own.count(w) + norm)
+    longest, found = max(map(len, words.values())), {}
+
+    def shared(part, passage):
+        n = min(3, len(part))
+        runs = [{tuple(x[k : k + n]) for k in range(len(x) - n + 1)} for x in (part, passage)]
+        return len(runs[0] & runs[1]) / len(runs[0]) if n else 1.0
+
+    for doc, text in texts.items():
+        own = re.findall(r"\w+", text.lower())
+        for at in range(0, max(1, len(own) - longest), longest):
+            passage = own[at : at + 2 * longest]
+            for i in items:
+                score = sum(weight[i, w] for w in set(words[i]) & set(passage)) / sum(weight[i, w] for w in set(words[i]))
+                parts = [shared(part, passage) for part in split[i]]
+                if score >= threshold and min(parts) >= overlap:
+                    found.setdefault((doc, i), []).append((score, *parts))
+    return found
+
+
+def test_benchmark_leaks_against_plain_scores(spark):
+    """Items are pasted whole, with words replaced, and without their answer."""
+    r = random.Random(12)
+    some = [a + b + c for a in "bdfgk" for b in "aeiou" for c in "lmnrst"]
+    fresh = lambda n: [r.choice(some) for _ in range(n)]
+    items = {i: f"{' '.join(fresh(r.randint(6, 14)))}? {' '.join(fresh(r.randint(1, 6)))}." for i in range(30)}
+    texts = {}
+    for doc in range(120):
+        pasted = items[r.randrange(30)].split()
+        pasted = [r.choice(some) if r.random() < doc % 5 / 30 else w for w in pasted[: len(pasted) - doc % 4 // 2]]
+        texts[doc] = " ".join(fresh(r.randint(0, 60)) + pasted + fresh(r.randint(0, 60)))
+    tables = [spark.createDataFrame(list(t.items()), f"{c} long, text string") for c, t in (("doc_id", texts), ("item_id", items))]
+    found = {(x.doc_id, x.item_id): (x.score, x.question_overlap, x.answer_overlap) for x in decontamination.leaks(*tables).collect()}
+    expected = plainly_leaked(texts, items)
+    assert found.keys() == expected.keys() and 30 < len(found) < 120
+    for key, match in found.items():
+        assert match[0] == pytest.approx(max(expected[key])[0])
+        assert any(match == pytest.approx(x) for x in expected[key])
+
+
 def test_block_bounds_drop_no_match():
     items = [prose(12 + i % 9, 200 + i) for i in range(40)]
     index = decontamination.build_index(list(range(40)), items)
