@@ -1,4 +1,4 @@
-"""What happens around a payment attempt: how busy the customer was before it, what they try after a decline.
+"""What happens around a payment attempt: how busy the customer was before it, what they try after a decline, and when.
 
 Re-delivered copies of a payment message count once.
 """
@@ -16,6 +16,8 @@ from paylens.session import saved
 from paylens.sources.tables import read_orders, read_payments
 
 HOUR, DAY = 3_600_000_000, 86_400_000_000  # microseconds
+#: Upper ends of the waiting times told apart, in minutes: moments, an hour, six, a day, three days, a week.
+WAITS = (5, 60, 360, 1440, 4320, 10080)
 _COUNTS = ["attempts_last_hour", "declines_last_day", "orders_last_day"]
 
 
@@ -140,3 +142,57 @@ SELECT from_method, retried, to_method, count(*) AS cases, count(*) FILTER (WHER
        CASE WHEN count(approved) > 0 THEN count(*) FILTER (WHERE approved) / count(approved) END AS approval_rate
 FROM cases GROUP BY from_method, retried, to_method
 """
+
+
+def retry_timing(payments: DataFrame, waits: tuple[int, ...] = WAITS, **numbering) -> DataFrame:
+    """How often the next try after a legitimate decline is approved, by declined method and time until that try.
+
+    It tells when to remind a customer to pay again. ``within_minutes`` is the least of ``waits``
+    that the time doesn't exceed, null for longer ones. A decline counts as approved if any
+    attempt at the order's next time is; one without a next attempt takes no part. Methods are as stored.
+
+    An order's attempts are first counted per time and method, so that a time is one row; large
+    orders are followed in time ranges side by side.
+    """
+    known = payments.where(F.col("order_id").isNotNull() & F.col("processed_at").isNotNull())
+    by_method = distinct_payments(known).groupBy("order_id", "processed_at", "payment_method").agg(
+        F.count_if(F.col("approved")).alias("approved"), F.count_if(is_legit_decline()).alias("declines")
+    )
+    methods = F.collect_list(F.struct("payment_method", "declines"))
+    times = saved(
+        by_method.groupBy("order_id", "processed_at").agg(
+            methods.alias("methods"), (F.sum("approved") > 0).alias("paid"), wall_clock_micros(F.col("processed_at")).alias("t")
+        ),
+        "attempts-by-time",
+    )
+    followed = with_following(times, "order_id", "t", {"next": "t", "then_paid": "paid"}, **numbering).where("next is not null")
+    waited = F.col("next") - F.col("t")
+    within = F.coalesce(*[F.when(waited <= minutes * 60_000_000, F.lit(minutes).cast("long")) for minutes in sorted(waits)])
+    sums = (
+        followed.select(within.alias("within_minutes"), "then_paid", F.explode("methods").alias("d"))
+        .where("d.declines > 0")
+        .groupBy(F.col("d.payment_method").alias("payment_method"), "within_minutes")
+        .agg(F.sum("d.declines").alias("retried"), F.sum(F.when(F.col("then_paid"), F.col("d.declines")).otherwise(0)).alias("approved"))
+    )
+    return sums.withColumn("approval_rate", F.col("approved") / F.col("retried"))
+
+
+def retry_timing_at(spark: SparkSession, folder: str) -> DataFrame:
+    return retry_timing(read_payments(spark, folder))
+
+
+RETRY_TIMING_SQL = """
+WITH p AS (SELECT DISTINCT * FROM payment_attempts WHERE order_id IS NOT NULL AND processed_at IS NOT NULL),
+times AS (SELECT order_id, processed_at, count(*) FILTER (WHERE approved) > 0 AS paid FROM p GROUP BY ALL),
+followed AS (SELECT order_id, processed_at, lead(processed_at) OVER w - processed_at AS waited, lead(paid) OVER w AS then_paid
+             FROM times WINDOW w AS (PARTITION BY order_id ORDER BY processed_at)),
+cases AS (SELECT payment_method, then_paid,
+                 CASE WHEN waited <= INTERVAL 5 MINUTE THEN 5 WHEN waited <= INTERVAL 1 HOUR THEN 60
+                      WHEN waited <= INTERVAL 6 HOUR THEN 360 WHEN waited <= INTERVAL 1 DAY THEN 1440
+                      WHEN waited <= INTERVAL 3 DAY THEN 4320 WHEN waited <= INTERVAL 7 DAY THEN 10080 END AS within_minutes
+          FROM p JOIN followed USING (order_id, processed_at)
+          WHERE approved = false AND fraud_check.is_fraud = false AND waited IS NOT NULL)
+SELECT payment_method, within_minutes::BIGINT AS within_minutes, count(*) AS retried,
+       count(*) FILTER (WHERE then_paid) AS approved, count(*) FILTER (WHERE then_paid) / count(*) AS approval_rate
+FROM cases GROUP BY payment_method, within_minutes
+"""

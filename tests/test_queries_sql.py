@@ -56,6 +56,7 @@ CASES = [
     (steps.decline_truth_table_at, steps.DECLINE_TRUTH_TABLE_SQL),
     (retries.payment_velocity_at, retries.PAYMENT_VELOCITY_SQL),
     (retries.retry_method_switches_at, retries.RETRY_METHOD_SWITCHES_SQL),
+    (retries.retry_timing_at, retries.RETRY_TIMING_SQL),
     (payments.decline_rate_vs_baseline_at, payments.DECLINE_RATE_VS_BASELINE_SQL),
     (settlement.order_settlement_at, settlement.ORDER_SETTLEMENT_SQL),
     (lost_orders.lost_orders_at, lost_orders.LOST_ORDERS_SQL),

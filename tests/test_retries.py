@@ -8,7 +8,7 @@ import pytest
 
 from paylens.operators.numbering import with_following
 from paylens.plans.payments import decline_rate_vs_baseline
-from paylens.plans.retries import payment_velocity, retry_method_switches
+from paylens.plans.retries import payment_velocity, retry_method_switches, retry_timing
 from paylens.plans.settlement import order_settlement
 from paylens.schemas import ORDERS_SCHEMA, PAYMENTS_SCHEMA
 
@@ -65,6 +65,22 @@ def test_retries_with_ties_and_last_declines(spark, hot_rows):
         assert r.approval_rate == (pytest.approx(decided.count(True) / len(decided)) if decided else None)
 
 
+@pytest.mark.parametrize("hot_rows", [None, 20])
+def test_approval_by_time_until_the_next_try(spark, hot_rows):
+    _, payments = storm(7)
+    out = retry_timing(spark.createDataFrame(payments, PAYMENTS_SCHEMA), (30, 90, 600), hot_rows=hot_rows, buckets=8)
+    rows = [p for p in set(payments) if p[0] is not None and p[4] is not None]
+    expected = collections.defaultdict(list)
+    for order, method, _, approved, at, fraud in rows:
+        later = [r for r in rows if r[0] == order and r[4] > at]
+        if approved is False and fraud is not None and fraud[0] is False and later:
+            then = min(r[4] for r in later)
+            within = next((m for m in (30, 90, 600) if then - at <= dt.timedelta(minutes=m)), None)
+            expected[method, within].append(any(r[3] for r in later if r[4] == then))
+    assert {k[1] for k in expected} == {30, 90, 600, None}
+    assert {tuple(r) for r in out.collect()} == {(*k, len(v), sum(v), sum(v) / len(v)) for k, v in expected.items()}
+
+
 @pytest.mark.parametrize("hot_rows", [None, 5])
 def test_following_row(spark, hot_rows):
     rows = [("a", i * 7 % 101, f"a{i}") for i in range(101)] + [("b", 1, "b1"), ("b", 9, "b9"), ("c", 4, "c4"), (None, 2, "n2"), (None, 3, "n3")]
