@@ -7,6 +7,9 @@ typed payment rows, malformed lines go to a quarantine table. Both tables are
 written per micro-batch into a folder named after the batch id, replacing that
 folder; a batch replayed after a crash rewrites the same folder, so no row is
 written twice.
+
+Every micro-batch costs a second or more before it reads a line. Landing files are
+small and many, so bound a batch by bytes rather than by files.
 """
 
 from __future__ import annotations
@@ -19,11 +22,18 @@ from paylens.schemas import PAYMENT_COLUMNS, PAYMENTS_SCHEMA
 from paylens.sources.landing import LINE_COLUMNS, PAYMENTS_KIND, number_file_lines, payment_line_records, text_rows
 
 
-def landing_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Lines of landing files arriving in ``folder``, to be numbered in each micro-batch."""
+def landing_line_stream(
+    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None
+) -> DataFrame:
+    """Lines of landing files arriving in ``folder``, to be numbered in each micro-batch.
+
+    A micro-batch takes all files that wait, or as many as one of the limits allows (Spark accepts only one).
+    """
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return text_rows(reader, folder)
 
 
@@ -35,6 +45,7 @@ def start_payment_ingest(
     checkpoint_path: str,
     *,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Stream landing files into a typed payments table and a quarantine table."""
@@ -54,7 +65,7 @@ def start_payment_ingest(
             records.unpersist()
 
     return (
-        landing_line_stream(spark, landing_folder, max_files_per_trigger)
+        landing_line_stream(spark, landing_folder, max_files_per_trigger, max_bytes_per_trigger)
         .writeStream.option("checkpointLocation", checkpoint_path)
         .foreachBatch(write_batch)
         .trigger(availableNow=available_now)

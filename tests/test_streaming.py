@@ -123,6 +123,19 @@ def test_landing_ingest_exactly_once(spark, tmp_dir):
     assert [(r.source_file, r.line_no, r.line) for r in q] == [("pagamentos/part-0.json.gz", 2, "{broken")]
 
 
+def test_landing_ingest_takes_small_files_together(spark, tmp_dir):
+    # Made-up landing files for the test.
+    for i in range(12):
+        write_gz(f"{tmp_dir}/landing/pagamentos/part-{i:02}.json.gz", ["", payment_line(f"a{i}", "PIX", 1.0, False), "{broken"])
+    start_payment_ingest(
+        spark, f"{tmp_dir}/landing/pagamentos", f"{tmp_dir}/typed", f"{tmp_dir}/quarantine", f"{tmp_dir}/ck", max_bytes_per_trigger=1 << 20
+    ).awaitTermination()
+    assert [f for f in os.listdir(f"{tmp_dir}/typed") if f.startswith("batch_id=")] == ["batch_id=0"]
+    typed = read_ingested_payments(spark, f"{tmp_dir}/typed").collect()
+    assert sorted((r.source_file, r.line_no, r.order_id) for r in typed) == [(f"pagamentos/part-{i:02}.json.gz", 2, f"a{i}") for i in range(12)]
+    assert {r.line_no for r in spark.read.parquet(f"{tmp_dir}/quarantine").collect()} == {3}
+
+
 def forget_last_commit(checkpoint):
     """As after a crash between writing a batch and committing it."""
     last = max(int(n) for n in os.listdir(f"{checkpoint}/commits") if n.isdigit())
