@@ -31,15 +31,17 @@ LINE_COLUMNS = ["source_file", "line_no", "line"]
 
 
 def _source_name(path_col: str = "_metadata.file_path"):
-    return F.regexp_extract(F.col(path_col), r"([^/]+/[^/]+)$", 1)
+    return F.substring_index(F.col(path_col), "/", -2)
 
 
 def text_rows(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """Lines one per row, with their file and where the part of the file they were read from begins."""
+    # No regular expressions: they took longer than reading the lines.
+    value = F.col("value")
     return reader.text(path, lineSep="\n").select(
         _source_name().alias("source_file"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.regexp_replace("value", r"\r\z", "").alias("line"),
+        F.when(value.endswith("\r"), F.substr(value, F.lit(1), F.length(value) - 1)).otherwise(value).alias("line"),
     )
 
 

@@ -12,7 +12,7 @@ from paylens.plans.landing import (
     landing_file_profile,
     quarantine_malformed_lines,
 )
-from paylens.sources.landing import parse_order_lines, parse_payment_lines, read_landing_lines
+from paylens.sources.landing import parse_order_lines, parse_payment_lines, read_landing_lines, text_rows
 from tests import landing_rules as R
 
 LINES = "source_file string, line_no bigint, line string"
@@ -205,3 +205,14 @@ def test_line_numbers_of_files_read_in_parts(spark, tmp_dir):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     files = {"part-1.csv.gz": ["h", "l2", ""], "part-3.csv.gz": ["h", "x\ry"], "part-4.csv": long}
     assert rows == [(f"pedidos/{name}", no, line) for name, lines in files.items() for no, line in enumerate(lines, 1)]
+
+
+def test_lines_are_read_without_regular_expressions(spark, tmp_dir, capsys):
+    # Made-up lines for the test.
+    with open(f"{tmp_dir}/part-0.csv", "wb") as f:
+        f.write(b"a\r\nb\rc\n\r\r\n\r\nlast")
+    rows = text_rows(spark.read, tmp_dir)
+    folder = os.path.basename(tmp_dir)
+    assert [(r.source_file, r.line) for r in rows.collect()] == [(f"{folder}/part-0.csv", l) for l in ("a", "b\rc", "\r", "", "last")]
+    rows.explain()
+    assert "regexp" not in capsys.readouterr().out
