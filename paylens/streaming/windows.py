@@ -57,13 +57,27 @@ def start_hourly_windows_stream(
     *,
     max_delay: str = "2 hours",
     available_now: bool = True,
+    state_partitions: int = 8,
 ) -> StreamingQuery:
-    """Append each closed hourly window to a Parquet table."""
-    return (
+    """Append each closed hourly window to a Parquet table.
+
+    Attempts are summed up per hour before they are shuffled, so the state is one row per open
+    window at any volume. It is kept in at most ``state_partitions`` partitions: every micro-batch
+    writes a file for each, and every restart reads those files again. A stream goes on with
+    the number that its checkpoint was begun with.
+    """
+    conf = payment_stream.sparkSession.conf
+    partitions = conf.get("spark.sql.shuffle.partitions")
+    writer = (
         hourly_decline_windows(payment_stream, max_delay)
         .writeStream.format("parquet")
         .option("checkpointLocation", checkpoint_path)
         .outputMode("append")
         .trigger(availableNow=available_now)
-        .start(output_path)
     )
+    # A stream takes its settings over when it starts and has no option of its own for this one.
+    conf.set("spark.sql.shuffle.partitions", str(min(int(partitions), state_partitions)))
+    try:
+        return writer.start(output_path)
+    finally:
+        conf.set("spark.sql.shuffle.partitions", partitions)

@@ -104,6 +104,17 @@ def test_windows_close_as_files_really_arrive(spark, tmp_dir):
     assert sum(r.late for r in out) >= 3
 
 
+def test_hourly_windows_keep_their_state_in_few_partitions(spark, tmp_dir):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "24")
+    try:
+        run_twice(spark, tmp_dir, lambda s: start_hourly_windows_stream(s, f"{tmp_dir}/out", f"{tmp_dir}/ck"))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "24"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sum(name.isdigit() for name in os.listdir(f"{tmp_dir}/ck/state/0")) == 8
+
+
 def test_landing_ingest_exactly_once(spark, tmp_dir):
     # Made-up landing files for the test.
     write_gz(f"{tmp_dir}/landing/pagamentos/part-0.json.gz", [payment_line("a", "PIX", 1.0, False), "{broken"])
