@@ -31,11 +31,18 @@ def pack(values: np.ndarray) -> list[tuple[np.ndarray, int, int]]:
     bits = np.frexp(grid.astype(np.float64))[1].astype(np.int16)
     place = np.arange(BLOCK, dtype=np.int16)
     choice = np.full(grid.shape, ESCAPE, np.int8)
+    widest, left = int(bits.max()), np.arange(rows)
     for selector in range(len(MODES) - 1, -1, -1):  # the densest that fits wins
+        if selector and MODES[selector - 1][1] >= widest:
+            continue  # the next denser one fits everywhere
         n, width = MODES[selector]
         wide = np.where(bits > width, place, np.int16(BLOCK + 60))
-        ahead = np.minimum.accumulate(wide[:, ::-1], axis=1)[:, ::-1]
-        choice[ahead - place >= n] = selector
+        fits = np.minimum.accumulate(wide[:, ::-1], axis=1)[:, ::-1] - place >= n
+        choice[left] = np.where(fits, np.int8(selector), choice[left])
+        some = fits.any(axis=1)  # a denser one fits only where this one does
+        left, bits = left[some], bits[some]
+        if not len(left):
+            break
     counts = np.clip(len(values) - BLOCK * np.arange(rows), 0, BLOCK)
     row, at, steps = np.arange(rows), np.zeros(rows, np.int64), []
     while len(row):
@@ -66,7 +73,7 @@ def pack(values: np.ndarray) -> list[tuple[np.ndarray, int, int]]:
     out = []
     for r in range(rows):
         own = words[r, : used[r]]
-        escaped = grid[r][choice[r] == ESCAPE] if (own >> np.uint64(60) == ESCAPE).any() else own[:0]
+        escaped = grid[r][choice[r] == ESCAPE] if widest > 60 and (own >> np.uint64(60) == ESCAPE).any() else own[:0]
         out.append((np.concatenate([own, escaped]), int(used[r]), int(counts[r])))
     return out
 
