@@ -18,6 +18,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,9 @@ REMEMBERED = 600_000
 # Unicode white space, as \s means it in the split pattern.
 _WHITE = "\t-\r \x85\xa0  -     　"
 _CUTS = re.compile(f"(?<![{_WHITE}]) | (?=[^{_WHITE}])")
+#: A letter before a comma or full stop, where ``PATTERN`` always splits; the mark stands for a cut without a space.
+_SIGN = "([A-Za-zÀ-ÖØ-öø-ɏ])([,.])"
+_MARK = "\0"
 _RESYNC = re.compile(f"(?<=[^{_WHITE}]) (?=[^{_WHITE}])")
 
 
@@ -41,27 +45,51 @@ class _Memory:
     """Ids of pieces seen before. When it is full, those that did not come up again are forgotten."""
 
     def __init__(self, encode: Callable[[list[str]], list[bytes]], lines: bool):
-        """With ``lines``, a piece that begins with a line feed was cut there and not at a space."""
+        """With ``lines``, a piece that begins with a line feed or the mark was cut there and not at a space."""
         self._encode, self._lines = encode, lines
         self._known: dict[str, bytes] = {}
         self._once: set[str] = set()
 
-    def missing(self, split: list[list[str]]) -> set[str]:
-        """Pieces to learn before their texts can be joined."""
+    def _learn(self, new: list[str]) -> list[bytes]:
+        ids = self._encode([p.lstrip(_MARK) if self._lines and p[0] in f"\n{_MARK}" else " " + p for p in new])
+        self._known.update(zip(new, ids))
+        self._once.update(new)
+        return ids
+
+    def joined(self, split: pa.ListArray) -> list[bytes | None]:
+        """The ids of texts given as pieces; None for a text whose pieces have blanks at their edges, if cut at ``lines``.
+
+        Only distinct pieces become Python strings; the ids of all pieces are put together by Arrow.
+        """
         if len(self._known) > REMEMBERED:
             self._known = {p: ids for p, ids in self._known.items() if p not in self._once}
             self._once = set(self._known)
-        pieces = set().union(*split)
-        self._once -= pieces
-        return pieces.difference(self._known)
-
-    def learn(self, new: set[str]) -> None:
-        pieces = list(new)
-        self._known.update(zip(pieces, self._encode([p if self._lines and p[0] == "\n" else " " + p for p in pieces])))
-        self._once |= new
-
-    def joined(self, first: bytes, rest: list[str]) -> bytes:
-        return b"".join([first, *map(self._known.__getitem__, rest)])
+        begins = split.offsets.to_numpy()
+        coded = split.values.dictionary_encode()
+        pieces = coded.dictionary.to_numpy(zero_copy_only=False)
+        at = coded.indices.to_numpy().copy()
+        ids = np.empty(len(pieces) + len(split), object)  # of distinct pieces, then of each text's first
+        ids[: len(pieces)] = list(map(self._known.get, pieces))
+        self._once.difference_update(pieces)
+        new = np.equal(ids[: len(pieces)], None)
+
+        fine = np.ones(len(split), bool)
+        if self._lines:  # pieces with blanks at their edges are never learnt, so always among the new ones
+            edged = np.zeros(len(pieces), bool)
+            edged[new] = [not (word := p.lstrip("\n")) or word.strip() != word for p in pieces[new]]
+            fine = ~np.logical_or.reduceat(edged[at], begins[:-1])
+        first = at[begins[:-1]]
+        at[begins[:-1]] = len(pieces) + np.arange(len(split))
+        needed = np.zeros(len(ids), bool)
+        needed[at if fine.all() else at[np.repeat(fine, np.diff(begins))]] = True
+        new = np.flatnonzero(needed[: len(pieces)] & new)
+        ids[new] = self._learn(pieces[new].tolist())
+        ids[len(pieces) :][fine] = self._encode(pieces[first[fine]].tolist())
+
+        found = pa.array(ids, pa.large_binary()).take(pa.array(at))
+        ends = np.frombuffer(found.buffers()[1], np.int64)[begins].tolist()
+        data = memoryview(found.buffers()[2] or b"")
+        return [bytes(data[a:b]) if ok else None for a, b, ok in zip(ends, ends[1:], fine.tolist())]
 
 
 class PieceEncoder:
@@ -69,38 +97,34 @@ class PieceEncoder:
 
     Pieces after the first begin with the space or the line feeds they were cut at. Where other blanks
     stand together only some are places to cut; such texts are cut with more care, and their pieces kept apart.
+    With ``signs``, for encoders that split by ``PATTERN``, words are also cut from a comma or full stop after them.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
-        self._encode = encode
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], signs: bool = False):
+        self._signs = signs
         self._plain, self._careful = _Memory(encode, True), _Memory(encode, False)
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         collects = gc.isenabled()
         gc.disable()  # among the many short-lived pieces it would look for cycles that cannot be there
         try:
-            return self._encoded(texts)
+            return self._encoded(texts) if texts else []
         finally:
             if collects:
                 gc.enable()
 
     def _encoded(self, texts: list[str | None]) -> list[bytes]:
-        firsts, plain, careful = [], {}, {}
-        for row, text in enumerate(texts):
-            first, *rest = (text or "").replace("\n", " \n").replace("\n \n", "\n\n").split(" ")
-            firsts.append(first)
-            plain[row] = rest
-        new = self._plain.missing(list(plain.values()))
-        edged = {p for p in new if not (word := p.lstrip("\n")) or word.strip() != word}  # never learnt, so always among the new ones
-        for row, first in enumerate(firsts):
-            if (edged and not edged.isdisjoint(plain[row])) or first.strip() != first or (plain[row] and not first):
-                del plain[row]
-                firsts[row], *careful[row] = _CUTS.split(texts[row])
-        out = self._encode(firsts)
-        for memory, split in ((self._plain, plain), (self._careful, careful)):
-            memory.learn(new - edged if split is plain else memory.missing(list(split.values())))
-            for row, rest in split.items():
-                out[row] = memory.joined(out[row], rest)
+        spaced = pa.array([t or "" for t in texts], pa.large_string())
+        spaced = pc.replace_substring(spaced, _MARK, "  ")  # texts that hold the mark themselves are cut with care
+        if self._signs:
+            spaced = pc.replace_substring_regex(spaced, _SIGN, f"\\1 {_MARK}\\2")
+        spaced = pc.replace_substring(spaced, "\n", " \n")
+        out = self._plain.joined(pc.split_pattern(pc.replace_substring(spaced, "\n \n", "\n\n"), " "))
+        left = [row for row, ids in enumerate(out) if ids is None]
+        if left:
+            split = pa.array([_CUTS.split(texts[row] or "") for row in left], pa.list_(pa.large_string()))
+            for row, ids in zip(left, self._careful.joined(split)):
+                out[row] = ids
         return out
 
 
@@ -113,7 +137,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 def _ranked(ranks: dict[bytes, int]) -> PieceEncoder:
     encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
     encode = encoding.encode_ordinary
-    return PieceEncoder(lambda texts: [np.array(encode(t), "<u4").tobytes() for t in texts])
+    return PieceEncoder(lambda texts: [np.array(encode(t), "<u4").tobytes() for t in texts], signs=True)
 
 
 def chunks(text: str, size: int = CHUNK) -> list[str]:

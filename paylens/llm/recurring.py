@@ -78,14 +78,18 @@ def piece_encoder(tokenizer_json: str) -> Callable[[list[str | None]], list[byte
     if found is None:
         return PieceEncoder(whole)
     pattern, lower = found
+    signs = pattern.pattern == PATTERN
+
+    def model_ids(part: str) -> bytes:
+        plain = part.isascii() and part.isprintable()  # then only spaces have another letter
+        spelt = part.replace(" ", space) if plain else part.encode().decode("latin-1").translate(letters)
+        tokens = [t.id for t in model.tokenize(spelt)]
+        return pack(f"<{len(tokens)}I", *tokens)
 
     def part_ids(part: str) -> bytes:
         ids = generations[1].get(part)
         if ids is None:
-            plain = part.isascii() and part.isprintable()  # then only spaces have another letter
-            spelt = part.replace(" ", space) if plain else part.encode().decode("latin-1").translate(letters)
-            tokens = [t.id for t in model.tokenize(spelt)]
-            ids = pack(f"<{len(tokens)}I", *tokens)
+            ids = model_ids(part)
         generations[0][part] = ids
         return ids
 
@@ -96,7 +100,10 @@ def piece_encoder(tokenizer_json: str) -> Callable[[list[str | None]], list[byte
         for place, text in enumerate(texts):
             if text.isascii() or _LATIN.fullmatch(text):
                 parts = pattern.findall(text.lower() if lower else text)
-                out.append(b"".join([known.get(p) or part_ids(p) for p in parts]))
+                if signs and len(parts) == 1:  # cut from its signs, a word is remembered as a piece
+                    out.append(model_ids(parts[0]))
+                else:
+                    out.append(b"".join([known.get(p) or part_ids(p) for p in parts]))
             else:
                 out.append(b"")
                 others.append(place)
@@ -107,4 +114,4 @@ def piece_encoder(tokenizer_json: str) -> Callable[[list[str | None]], list[byte
     if lower and not pattern.match(" "):
         pieces = PieceEncoder(encode)
         return lambda texts: pieces([_plainer(t) for t in texts])
-    return PieceEncoder(encode)
+    return PieceEncoder(encode, signs)

@@ -151,14 +151,33 @@ def test_recurring_pieces_encode_as_the_library_does(name, monkeypatch):
         settings = f.read()
     tokenizer, rnd = Tokenizer.from_str(settings), random.Random(8)
     tokenizer.encode_special_tokens = True
-    texts = ["", " ", "a  b", " \n y", "İstanbul Σας ΑΣ", "it's  I'LL   x", "ﬁ é 日本 12 34", "tab\tx\x85y\x1cz", "<|endoftext|> a<|startoftext|>", "e\u0301 \u0301"]
+    texts = ["", " ", "a  b", " \n y", "İstanbul Σας ΑΣ", "it's  I'LL   x", "ﬁ é 日本 12 34", "tab\tx\x85y\x1cz", "<|endoftext|> a<|startoftext|>", "e\u0301 \u0301", "one, two.three,,four. \"five.\", it's, \0,six\0. a, ,b é, 1,5 x."]
     texts += ["".join(rnd.choices(" \n\tabÉé'sS12$.日 \xa0", k=30)) for _ in range(600)]
+    texts += [" ".join("".join(rnd.choices("abÉé's1.,,\"日\0"[: rnd.choice([9, 13])], k=4)) for _ in range(6)) for _ in range(600)]
     encode = piece_encoder.__wrapped__(settings)
     for at in range(0, len(texts), 40):
         some = texts[at : at + 40]
         assert encode(some) == [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch(some, add_special_tokens=False)]
 
 
+def test_each_distinct_piece_is_encoded_once():
+    """Also those of texts that have to be cut with more care, as they hold blanks side by side."""
+    from paylens.llm.byte_bpe import PieceEncoder
+
+    seen = collections.Counter()
+
+    def encode(texts):
+        seen.update(texts)
+        return [np.frombuffer(t.encode(), np.uint8).astype("<u4").tobytes() for t in texts]
+
+    encoder = PieceEncoder(encode)
+    texts = ["A few words\nand  more of them", "B  few other words ", None, "", "C plain text\nof plain words"]
+    for _ in range(2):
+        assert encoder(texts) == [np.frombuffer((t or "").encode(), np.uint8).astype("<u4").tobytes() for t in texts]
+    assert {p: n for p, n in seen.items() if p[:1] in (" ", "\n") and n > 1} == {" words": 2}  # cut with and without care
+    assert encoder([]) == []
+
+
 def test_mapped_files_take_no_handles(spark):
     folder = shared_folder(spark, "many-files")
     limit = resource.getrlimit(resource.RLIMIT_NOFILE)
